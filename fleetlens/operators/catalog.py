@@ -19,7 +19,9 @@ SERVICE_KEY = ["project", "service"]
 MODULE_KEY = ["project", "service", "module"]
 KEYS = {"project": PROJECT_KEY, "service": SERVICE_KEY, "module": MODULE_KEY}
 
-EMPTY_LIST = F.array().cast("array<string>")
+def empty_list():
+    """An empty instance list."""
+    return F.array().cast("array<string>")
 
 
 def changes_of(changes: DataFrame, level: str, op: str) -> DataFrame:
@@ -86,7 +88,7 @@ def upsert_services(services: DataFrame, changes: DataFrame, projects: DataFrame
 def _latest_lists(rows: DataFrame) -> DataFrame:
     """Per module, the instances of the row with the greatest ``seq`` (NULL as [])."""
     best = rows.groupBy(*MODULE_KEY).agg(
-        F.max(F.struct(F.col("seq"), F.coalesce(F.col("instances"), EMPTY_LIST).alias("instances")))
+        F.max(F.struct(F.col("seq"), F.coalesce(F.col("instances"), empty_list()).alias("instances")))
         .alias("_best"))
     return best.select(*MODULE_KEY, F.col("_best.instances").alias("instances"))
 
@@ -215,9 +217,9 @@ def apply_instance_changes(modules: DataFrame, mods: DataFrame) -> DataFrame:
     follow in the order of their adds.  Only each module's resulting list is
     gathered into one row.
     """
-    base = modules.select(*MODULE_KEY, F.coalesce(F.col("instances"), EMPTY_LIST).alias("instances"))
+    base = modules.select(*MODULE_KEY, F.coalesce(F.col("instances"), empty_list()).alias("instances"))
     changed = mods.select(*MODULE_KEY, "seq", "op",
-                          F.posexplode(F.coalesce(F.col("instances"), EMPTY_LIST)).alias("pos", "x"))
+                          F.posexplode(F.coalesce(F.col("instances"), empty_list())).alias("pos", "x"))
     last_remove = (changed.where(F.col("op") == F.lit("remove_instances"))
                    .groupBy(*MODULE_KEY, "x").agg(F.max("seq").alias("_removed")))
     adds = (changed.where(F.col("op") == F.lit("add_instances"))
@@ -236,7 +238,7 @@ def apply_instance_changes(modules: DataFrame, mods: DataFrame) -> DataFrame:
              .agg(F.array_sort(F.collect_list(F.struct("_o", "x"))).alias("_l"))
              .select(*MODULE_KEY, F.transform("_l", lambda e: e["x"]).alias("_new")))
     return (base.join(lists, MODULE_KEY, "left")
-            .select(*MODULE_KEY, F.coalesce(F.col("_new"), EMPTY_LIST).alias("instances")))
+            .select(*MODULE_KEY, F.coalesce(F.col("_new"), empty_list()).alias("instances")))
 
 
 def _instance_change(modules: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,15 +20,16 @@ need services).  Instance lists are folded last, per (module, element).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.names import WILDCARD
+from fleetlens.session import shared_dir
 from fleetlens.operators.catalog import (
-    EMPTY_LIST,
+    empty_list,
     KEYS,
     MODULE_KEY,
     PROJECT_KEY,
@@ -62,36 +63,46 @@ class Replayed:
     rejects: DataFrame
 
 
-def seq_blocks(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``_block``: equal seq ranges holding about ``rows_per_block`` rows each."""
+def seq_blocks(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, int]:
+    """Add ``_block``: equal seq ranges holding about ``rows_per_block`` rows each.
+
+    Returns the frame and the number of blocks.
+    """
     stats = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                         F.count(F.lit(1)).alias("n")).first()
     if not stats or not stats["n"]:
-        return changes.withColumn("_block", F.lit(0).cast("long"))
+        return changes.withColumn("_block", F.lit(0).cast("long")), 1
     span = int(stats["hi"]) - int(stats["lo"]) + 1
     width = max(1, math.ceil(span * rows_per_block / int(stats["n"])))
+    blocks = (span + width - 1) // width
     return changes.withColumn("_block", F.floor((F.col("seq") - F.lit(int(stats["lo"]))) / F.lit(width))
-                              .cast("long"))
+                              .cast("long")), blocks
 
 
-def prior_max(rows: DataFrame, group_cols: list[str], mark: Column, out_col: str) -> DataFrame:
-    """``out_col``: greatest ``mark`` among rows of the same group with a smaller seq.
+def prior_max(rows: DataFrame, base: DataFrame, group_cols: list[str], mark_col: str,
+              out_col: str, single_block: bool = False) -> DataFrame:
+    """``out_col``: greatest ``mark_col`` among rows of the same group with a smaller seq.
 
-    ``mark`` is NULL on rows that mark nothing.  Rows need ``seq`` and ``_block``.
+    ``mark_col`` is NULL on rows that mark nothing.  ``rows`` extends ``base`` with
+    columns only; the per-block aggregate is taken from ``base`` so chained lookups
+    grow the plan linearly.  Rows need ``seq`` and ``_block``.  When the whole log
+    is one block, nothing comes from earlier blocks and the window alone answers.
     """
-    rows = rows.withColumn("_mark", mark)
     within = (Window.partitionBy(*group_cols, "_block").orderBy("seq")
               .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_in_block", F.max("_mark").over(within))
-    per_block = rows.groupBy(*group_cols, "_block").agg(F.max("_mark").alias("_block_max"))
+    if single_block:
+        return rows.withColumn(out_col, F.max(mark_col).over(within))
+    rows = rows.withColumn("_in_block", F.max(mark_col).over(within))
+    per_block = base.groupBy(*group_cols, "_block").agg(F.max(mark_col).alias("_block_max"))
     earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     per_block = (per_block.withColumn("_before", F.max("_block_max").over(earlier))
-                 .drop("_block_max"))
-    cond = [rows["_block"] == per_block["_block"]]
-    cond += [rows[c].eqNullSafe(per_block[c]) for c in group_cols]
-    joined = rows.join(per_block, cond, "left").select(rows["*"], per_block["_before"])
+                 .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
+                         F.col("_block").alias("_b"), "_before"))
+    cond = [rows["_block"] == per_block["_b"]]
+    cond += [rows[c].eqNullSafe(per_block[f"_g{i}"]) for i, c in enumerate(group_cols)]
+    joined = rows.join(per_block, cond, "left").drop("_b", *[f"_g{i}" for i in range(len(group_cols))])
     return (joined.withColumn(out_col, F.greatest("_in_block", "_before"))
-            .drop("_mark", "_in_block", "_before"))
+            .drop("_in_block", "_before"))
 
 
 def _later(up: Column, deletes: list[Column]) -> Column:
@@ -113,17 +124,24 @@ def _deletes_in(key: list[str], named: tuple[str, ...]) -> Column:
 
 
 def _existence(rows: DataFrame, level: str, key: list[str], upsert_ok: Column,
-               out_col: str) -> DataFrame:
-    """``out_col``: whether the ``level`` row named by each row's key exists before it."""
-    rows = prior_max(rows, key, F.when(_is(level, "upsert") & upsert_ok, F.col("seq")), "_up")
-    dels = []
+               out_col: str, single_block: bool = False) -> DataFrame:
+    """``out_col``: whether the ``level`` row named by each row's key exists before it.
+
+    The marker columns are computed once and checkpointed, and so is the result:
+    later levels and every output of the replay start from stored rows.
+    """
+    marks = {"_m_up": (list(key), F.when(_is(level, "upsert") & upsert_ok, F.col("seq")))}
     for i, named in enumerate(pattern_classes(key)):
-        name = f"_del{i}"
-        mark = F.when(_is(level, "delete") & _deletes_in(key, named), F.col("seq"))
-        rows = prior_max(rows, list(named), mark, name)
-        dels.append(name)
-    rows = rows.withColumn(out_col, _later(F.col("_up"), [F.col(d) for d in dels]))
-    return rows.drop("_up", *dels)
+        marks[f"_m_del{i}"] = (list(named),
+                               F.when(_is(level, "delete") & _deletes_in(key, named), F.col("seq")))
+    shared_dir(rows.sparkSession)
+    base = rows.select("*", *[m.alias(name) for name, (_, m) in marks.items()]).checkpoint()
+    cur = base
+    for name, (group, _) in marks.items():
+        cur = prior_max(cur, base, group, name, f"{name}_prior", single_block)
+    deletes = [F.col(f"{n}_prior") for n in marks if n != "_m_up"]
+    cur = cur.withColumn(out_col, _later(F.col("_m_up_prior"), deletes))
+    return cur.drop(*marks, *[f"{n}_prior" for n in marks]).checkpoint()
 
 
 def _alive_at_end(upserts: DataFrame, deletes: DataFrame, key: list[str]) -> DataFrame:
@@ -163,12 +181,13 @@ def replay_catalog(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS)
     static = (F.when(~op_ok, F.lit("invalid_op"))
               .when(~names_ok, F.lit("invalid_name"))
               .when(~list_ok, F.lit("empty_instances")))
-    log = seq_blocks(log.withColumn("_static", static), rows_per_block)
+    log, blocks = seq_blocks(log.withColumn("_static", static), rows_per_block)
+    one = blocks == 1
     ok = log.where(F.col("_static").isNull())
 
     # Projects: exist before a change when upserted later than deleted (by name or all).
     p_rows = ok.where((F.col("level") == F.lit("project")) | _is("service", "upsert"))
-    p_rows = _existence(p_rows, "project", PROJECT_KEY, F.lit(True), "_p_exists")
+    p_rows = _existence(p_rows, "project", PROJECT_KEY, F.lit(True), "_p_exists", one)
     service_upserts = p_rows.where(_is("service", "upsert")).select(
         "seq", "_block", *SERVICE_KEY, F.col("_p_exists").alias("_accepted"))
     p_rejects = p_rows.where(
@@ -186,7 +205,7 @@ def replay_catalog(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS)
         "seq", "_block", F.lit("upsert").alias("op"), F.lit("service").alias("level"),
         *SERVICE_KEY, "_accepted"))
     s_rows = _existence(s_rows, "service", SERVICE_KEY, F.coalesce(F.col("_accepted"), F.lit(False)),
-                        "_s_exists")
+                        "_s_exists", one)
     module_upsert_ok = s_rows.where(_is("module", "upsert")).select(
         "seq", F.col("_s_exists").alias("_accepted"))
     s_rejects = s_rows.where(_is("service", "update") & ~F.col("_s_exists")).select(
@@ -197,7 +216,7 @@ def replay_catalog(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS)
     # Modules.
     m_rows = ok.where(F.col("level") == F.lit("module")).join(module_upsert_ok, "seq", "left")
     m_rows = _existence(m_rows, "module", MODULE_KEY, F.coalesce(F.col("_accepted"), F.lit(False)),
-                        "_m_exists")
+                        "_m_exists", one)
     m_changes = F.col("op").isin("update", "add_instances", "remove_instances")
     m_rejects = m_rows.where(m_changes & ~F.col("_m_exists")).select(
         "seq", F.lit("missing_row").alias("reason"))
@@ -214,7 +233,7 @@ def replay_catalog(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS)
     replaces = m_rows.where((_is("module", "upsert") & F.col("_accepted"))
                             | (_is("module", "update") & F.col("_m_exists")))
     base = (replaces.groupBy(*MODULE_KEY)
-            .agg(F.max(F.struct(F.col("seq"), F.coalesce(F.col("instances"), EMPTY_LIST)
+            .agg(F.max(F.struct(F.col("seq"), F.coalesce(F.col("instances"), empty_list())
                                 .alias("instances"))).alias("_b"))
             .select(*MODULE_KEY, F.col("_b.seq").alias("_base_seq"), F.col("_b.instances").alias("instances"))
             .join(alive_modules, MODULE_KEY, "left_semi"))

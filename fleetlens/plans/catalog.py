@@ -154,3 +154,66 @@ def module_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     elements = modules.select(*cat.MODULE_KEY, F.explode(F.array_distinct("instances")).alias("instance"))
     return (elements.join(mapping.select("instance", "node_ip"), "instance", "inner")
             .select(*cat.MODULE_KEY, "instance", "node_ip"))
+
+
+# DuckDB statements of the single-kind catalog jobs over the change log, kept as test oracles.
+_VALID = "({c} <> '' AND {c} <> 'all')"
+
+
+def _valid(*cols: str) -> str:
+    return " AND ".join(_VALID.format(c=c) for c in cols)
+
+
+PROJECTS_UPSERTED_SQL = f"""
+SELECT DISTINCT project FROM view_changes
+WHERE level = 'project' AND op = 'upsert' AND {_valid('project')}
+"""
+PLATFORM_PROJECT_SQL = f"SELECT * FROM ({PROJECTS_UPSERTED_SQL}) WHERE project = 'platform'"
+PROJECT_UPDATE_CHECKS_SQL = f"""
+SELECT seq, reason IS NULL AS accepted, reason FROM (
+  SELECT seq, CASE WHEN NOT coalesce({_valid('project')}, false) THEN 'invalid_name'
+                   WHEN project NOT IN (SELECT project FROM ({PROJECTS_UPSERTED_SQL})) THEN 'missing_row' END AS reason
+  FROM view_changes WHERE level = 'project' AND op = 'update')
+"""
+SERVICES_UPSERTED_SQL = f"""
+SELECT DISTINCT project, service FROM view_changes
+WHERE level = 'service' AND op = 'upsert' AND {_valid('project', 'service')}
+  AND project IN (SELECT project FROM ({PROJECTS_UPSERTED_SQL}))
+"""
+SERVICES_NAMED_SVC1_SQL = f"SELECT * FROM ({SERVICES_UPSERTED_SQL}) WHERE service = 'svc-1'"
+SERVICE_UPDATE_CHECKS_SQL = f"""
+SELECT seq, reason IS NULL AS accepted, reason FROM (
+  SELECT c.seq, CASE WHEN NOT coalesce({_valid('c.project', 'c.service')}, false) THEN 'invalid_name'
+                     WHEN s.project IS NULL THEN 'missing_row' END AS reason
+  FROM view_changes c LEFT JOIN ({SERVICES_UPSERTED_SQL}) s ON c.project = s.project AND c.service = s.service
+  WHERE c.level = 'service' AND c.op = 'update')
+"""
+SERVICES_AFTER_DELETES_SQL = f"""
+SELECT * FROM ({SERVICES_UPSERTED_SQL}) s
+WHERE NOT EXISTS (
+  SELECT 1 FROM view_changes d WHERE d.level = 'service' AND d.op = 'delete'
+    AND (d.project = 'all' OR d.project = s.project) AND (d.service = 'all' OR d.service = s.service))
+"""
+MODULES_UPSERTED_SQL = f"""
+SELECT project, service, module, arg_max(coalesce(instances, []::VARCHAR[]), seq) AS instances
+FROM view_changes
+WHERE level = 'module' AND op = 'upsert' AND {_valid('project', 'service', 'module')}
+  AND (project, service) IN (SELECT (project, service) FROM ({SERVICES_UPSERTED_SQL}))
+GROUP BY project, service, module
+"""
+PLATFORM_MOD1_MODULES_SQL = f"SELECT * FROM ({MODULES_UPSERTED_SQL}) WHERE project = 'platform' AND module = 'mod-1'"
+MODULES_UPDATED_SQL = f"""
+SELECT m.project, m.service, m.module, coalesce(u.instances, m.instances) AS instances
+FROM ({MODULES_UPSERTED_SQL}) m LEFT JOIN (
+  SELECT project, service, module, arg_max(coalesce(instances, []::VARCHAR[]), seq) AS instances
+  FROM view_changes WHERE level = 'module' AND op = 'update' AND {_valid('project', 'service', 'module')}
+  GROUP BY ALL) u
+ON m.project = u.project AND m.service = u.service AND m.module = u.module
+"""
+MODULES_AFTER_DELETES_SQL = f"""
+SELECT * FROM ({MODULES_UPSERTED_SQL}) m
+WHERE NOT EXISTS (
+  SELECT 1 FROM view_changes d WHERE d.level = 'module' AND d.op = 'delete'
+    AND (d.project = 'all' OR d.project = m.project) AND (d.service = 'all' OR d.service = m.service)
+    AND (d.module = 'all' OR d.module = m.module))
+"""

@@ -152,3 +152,20 @@ def envelopes_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     read = read_envelopes(table(spark, tables_dir, "envelopes"), METRICS_TOPIC, dedupe=False)
     write_points(distinct_points(records_to_points(read.records)), f"{out}/points")
     return read_points(spark, f"{out}/points")
+
+
+# DuckDB statement of the counter tick sums over the landed lines, kept as a test oracle.
+COUNTER_TICK_SUMS_SQL = """
+WITH v AS (
+  SELECT time, node_name, node_ip, split_part(line, '|', 1) AS counter,
+         TRY_CAST(split_part(line, '|', 2) AS BIGINT) AS increment
+  FROM counter_lines
+  WHERE length(line) - length(replace(line, '|', '')) = 1
+    AND strlen(line) <= 4096
+    AND regexp_full_match(split_part(line, '|', 2), '[+-]?[0-9]+')
+)
+SELECT node_ip, to_timestamp((epoch_us(time) - epoch_us(time) % 10000000) // 1000000) AS time, counter,
+       max(node_name) AS node_name, sum(CAST(increment AS DECIMAL(38,0))) AS value
+FROM v WHERE increment IS NOT NULL
+GROUP BY ALL
+"""

@@ -107,3 +107,55 @@ def hub_counter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter keys the hub node 10.200.0.10 ever reported."""
     prepare(spark)
     return inv.list_application_instances(points(spark, tables_dir, "application"), "10.200.0.10")
+
+
+# DuckDB statements of the inventory jobs over the landed points, kept as test oracles.
+_NEWEST_HEARTBEATS = """
+SELECT node_name, node_ip, host_name, platform, os, os_version, os_release, max_cpus, ncpus, bitwidth, time
+FROM (
+  SELECT node_name, node_ip, tags['host_name'] AS host_name, tags['platform'] AS platform, tags['os'] AS os,
+         tags['os_version'] AS os_version, tags['os_release'] AS os_release, tags['max_cpus'] AS max_cpus,
+         tags['ncpus'] AS ncpus, tags['bitwidth'] AS bitwidth, time,
+         row_number() OVER (PARTITION BY node_ip ORDER BY time DESC, node_name DESC NULLS LAST,
+           tags['host_name'] DESC NULLS LAST, tags['platform'] DESC NULLS LAST, tags['os'] DESC NULLS LAST,
+           tags['os_version'] DESC NULLS LAST, tags['os_release'] DESC NULLS LAST,
+           tags['max_cpus'] DESC NULLS LAST, tags['ncpus'] DESC NULLS LAST,
+           tags['bitwidth'] DESC NULLS LAST) AS rn
+  FROM points WHERE measurement = 'node' AND node_ip <> ''
+) WHERE rn = 1
+"""
+SYNCED_NODES_SQL = _NEWEST_HEARTBEATS
+ALL_NODES_SQL = f"SELECT *, '2024-01-31T00:00:00.000000000Z' AS server_time FROM ({_NEWEST_HEARTBEATS})"
+NODES_AFTER_DELETES_SQL = f"SELECT * FROM ({_NEWEST_HEARTBEATS}) WHERE node_ip <> '10.200.0.10'"
+_APPLICATION_PAIRS = """
+SELECT DISTINCT instance, node_ip FROM points
+WHERE measurement = 'application' AND time <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
+  AND instance <> '' AND node_ip <> ''
+"""
+SYNCED_APPLICATIONS_SQL = f"SELECT DISTINCT instance AS name FROM ({_APPLICATION_PAIRS})"
+APPLICATION_NAMED_SQL = f"SELECT * FROM ({SYNCED_APPLICATIONS_SQL}) WHERE name = 'Orders.Created'"
+APPLICATIONS_AFTER_DELETES_SQL = f"SELECT * FROM ({SYNCED_APPLICATIONS_SQL}) WHERE name <> 'orders.created'"
+APPLICATIONS_MATCHING_SQL = f"SELECT * FROM ({SYNCED_APPLICATIONS_SQL}) WHERE regexp_matches(name, 'rders.c')"
+SYNCED_MAPPING_SQL = f"""
+SELECT key, instance, node_ip FROM (
+  SELECT instance || '@' || node_ip AS key, instance, node_ip,
+         row_number() OVER (PARTITION BY instance || '@' || node_ip ORDER BY node_ip DESC, instance DESC) AS rn
+  FROM ({_APPLICATION_PAIRS})
+) WHERE rn = 1
+"""
+HUB_APPLICATIONS_SQL = f"SELECT * FROM ({SYNCED_MAPPING_SQL}) WHERE node_ip = '10.200.0.10'"
+API_REQUEST_NODES_SQL = f"SELECT * FROM ({SYNCED_MAPPING_SQL}) WHERE instance = 'api.request'"
+RECENT_PLACEMENTS_SQL = """
+SELECT DISTINCT node_ip, instance FROM points
+WHERE measurement = 'application' AND time > TIMESTAMPTZ '2024-01-30 23:59:00+00'
+  AND time <= TIMESTAMPTZ '2024-01-31 00:00:00+00' AND instance <> '' AND node_ip <> ''
+"""
+HOST_MEASUREMENTS_SQL = "SELECT DISTINCT measurement FROM points WHERE measurement <> 'application'"
+FLEET_FIELD_NAMES_SQL = """
+SELECT measurement, list_sort(list(DISTINCT instance)) AS instances
+FROM points WHERE measurement <> 'application' GROUP BY measurement
+"""
+HUB_COUNTER_KEYS_SQL = """
+SELECT DISTINCT instance FROM points
+WHERE measurement = 'application' AND node_ip = '10.200.0.10' AND instance <> ''
+"""

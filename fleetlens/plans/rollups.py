@@ -64,3 +64,56 @@ def orders_created_on_hub_month(spark: SparkSession, tables_dir: str) -> DataFra
     prepare(spark)
     return application_rollup(points(spark, tables_dir, "application"), "10.200.0.10",
                               "orders.created", "30d", REPORT_TIME)
+
+
+def _rollup_sql(measurement: str, aggregate: str, tags: tuple[str, ...], start: str, end_bucket: str,
+                first_bucket: str, width_seconds: int, filters: str = "",
+                series: tuple[str, ...] = ("node_ip", "instance")) -> str:
+    """DuckDB SQL of a gap-filled rollup over the ``points`` view (used as a test oracle)."""
+    tag_cols = "".join(f", tags['{t}'] AS {t}" for t in tags)
+    keys = ", ".join([*series, *tags])
+    join = " AND ".join(f"g.{k} IS NOT DISTINCT FROM a.{k}" for k in [*series, *tags])
+    width_us = width_seconds * 1_000_000
+    return f"""
+WITH p AS (
+  SELECT DISTINCT time, node_name, node_ip, instance, tags, value FROM points
+  WHERE measurement = '{measurement}' AND value IS NOT NULL
+    AND time > TIMESTAMPTZ '{start}' AND time <= TIMESTAMPTZ '2024-01-31 00:00:00+00' {filters}
+), a AS (
+  SELECT {keys}, to_timestamp((epoch_us(time) - epoch_us(time) % {width_us}) // 1000000) AS bucket,
+         {aggregate}(value) AS value
+  FROM (SELECT *{tag_cols} FROM p) GROUP BY ALL
+), g AS (
+  SELECT {keys}, unnest(generate_series(TIMESTAMPTZ '{first_bucket}', TIMESTAMPTZ '{end_bucket}',
+                                        INTERVAL {width_seconds} SECOND)) AS bucket
+  FROM (SELECT DISTINCT {keys} FROM a)
+)
+SELECT {", ".join("g." + k for k in [*series, *tags])}, g.bucket, a.value
+FROM g LEFT JOIN a ON {join} AND g.bucket = a.bucket
+ORDER BY {", ".join(f"{k} NULLS FIRST" for k in [*series, *tags])}, bucket DESC
+"""
+
+
+# DuckDB statements of the same reports over the landed tables, kept as test oracles.
+CPU_LAST_DAY_SQL = _rollup_sql("cpu", "avg", (), "2024-01-30 00:00:00+00", "2024-01-31 00:00:00+00",
+                               "2024-01-30 00:00:00+00", 60)
+MEMORY_LAST_WEEK_SQL = _rollup_sql("memory", "avg", (), "2024-01-24 00:00:00+00", "2024-01-31 00:00:00+00",
+                                   "2024-01-24 00:00:00+00", 300)
+FILESYSTEM_LAST_MONTH_SQL = _rollup_sql("filesystem", "max", ("mount_point", "device_name"),
+                                        "2024-01-01 00:00:00+00", "2024-01-31 00:00:00+00",
+                                        "2024-01-01 00:00:00+00", 600)
+NET_LAST_QUARTER_SQL = _rollup_sql("net", "sum", (), "2023-11-02 00:00:00+00", "2024-01-31 00:00:00+00",
+                                   "2023-11-02 00:00:00+00", 1800)
+PAGE_LAST_WEEK_SQL = _rollup_sql("page", "sum", (), "2024-01-24 00:00:00+00", "2024-01-31 00:00:00+00",
+                                 "2024-01-24 00:00:00+00", 300)
+PROCESS_LAST_MONTH_SQL = _rollup_sql("process", "max", (), "2024-01-01 00:00:00+00", "2024-01-31 00:00:00+00",
+                                     "2024-01-01 00:00:00+00", 600)
+INTERFACES_LAST_HOUR_SQL = _rollup_sql("interfaces", "avg", ("interface",), "2024-01-30 23:00:00+00",
+                                       "2024-01-31 00:00:00+00", "2024-01-30 23:00:00+00", 60)
+APPLICATION_FLEET_WEEK_SQL = _rollup_sql("application", "sum", (), "2024-01-24 00:00:00+00",
+                                         "2024-01-31 00:00:00+00", "2024-01-24 00:00:00+00", 300,
+                                         series=("instance",))
+ORDERS_CREATED_ON_HUB_MONTH_SQL = _rollup_sql(
+    "application", "sum", (), "2024-01-01 00:00:00+00", "2024-01-31 00:00:00+00",
+    "2024-01-01 00:00:00+00", 600,
+    filters="AND node_ip = '10.200.0.10' AND instance = 'orders.created'", series=("instance",))

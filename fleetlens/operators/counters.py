@@ -18,8 +18,8 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 COUNTER_SUM_TYPE = "decimal(38,0)"
 
 
-def parse_counters(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Valid lines as ``counter`` and ``increment``; other lines are dropped.
+def counter_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with ``counter`` and ``increment``, both NULL when the line is invalid.
 
     A line is valid when it holds exactly one ``|``, is at most 4,096 bytes, and its
     value is a signed 64-bit integer written as an optional sign and ASCII digits.
@@ -27,15 +27,19 @@ def parse_counters(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     parts = F.split(F.col(line_col), r"\|", -1)
     value_text = parts.getItem(1)
-    increment = F.when(value_text.rlike(_INTEGER), value_text.try_cast("bigint"))
-    keep = (
+    increment = F.when(
         (F.size(parts) == 2)
         & (F.octet_length(F.col(line_col)) <= MAX_LINE_BYTES)
-        & increment.isNotNull()
-    )
+        & value_text.rlike(_INTEGER),
+        value_text.try_cast("bigint"))
     others = [c for c in lines.columns if c != line_col]
-    return (lines.where(keep)
-            .select(*others, parts.getItem(0).alias("counter"), increment.alias("increment")))
+    return lines.select(*others, F.when(increment.isNotNull(), parts.getItem(0)).alias("counter"),
+                        increment.alias("increment"))
+
+
+def parse_counters(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Valid lines as ``counter`` and ``increment``; other lines are dropped."""
+    return counter_fields(lines, line_col).where(F.col("increment").isNotNull())
 
 
 def sum_counters(parsed: DataFrame, tick: dt.timedelta = DEFAULT_TICK) -> DataFrame:

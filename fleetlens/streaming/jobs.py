@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.operators import inventory as inv
-from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, parse_counters
+from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, counter_fields
 from fleetlens.operators.envelopes import to_envelopes
 from fleetlens.operators.points import host_points, records_to_points
 from fleetlens.operators.routing import route_records
@@ -60,15 +60,21 @@ def counter_stream(lines: DataFrame, lateness: str = COUNTER_LATENESS,
     """Tick sums of a counter-line stream, each tick emitted once after it closes.
 
     The watermark is taken on every landed line, valid or not, so the allowance
-    counts from the newest line seen.  Lines later than the allowance may be dropped.
+    counts from the newest line seen.  Invalid lines therefore travel to the
+    aggregate (as one NULL-key group per node and tick) instead of being filtered
+    first, which the optimizer would push below the watermark; groups without a
+    valid line are dropped after aggregation.  Lines later than the allowance may
+    be dropped.
     """
     seconds = int(tick.total_seconds())
-    watermarked = lines.withWatermark("time", lateness)
-    parsed = parse_counters(watermarked)
-    sums = (parsed.groupBy(F.window("time", f"{seconds} seconds").alias("tick"), "node_ip", "counter")
-            .agg(F.max("node_name").alias("node_name"),
-                 F.sum(F.col("increment").cast(COUNTER_SUM_TYPE)).cast(COUNTER_SUM_TYPE).alias("value")))
-    return sums.select("node_ip", F.col("tick.start").alias("time"), "counter", "node_name", "value")
+    fields = counter_fields(lines.withWatermark("time", lateness))
+    valid = F.col("increment").isNotNull()
+    sums = (fields.groupBy(F.window("time", f"{seconds} seconds").alias("tick"), "node_ip", "counter")
+            .agg(F.max(F.when(valid, F.col("node_name"))).alias("node_name"),
+                 F.sum(F.col("increment").cast(COUNTER_SUM_TYPE)).cast(COUNTER_SUM_TYPE).alias("value"),
+                 F.count("increment").alias("_valid")))
+    return (sums.where(F.col("_valid") > 0)
+            .select("node_ip", F.col("tick.start").alias("time"), "counter", "node_name", "value"))
 
 
 def run_counter_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -77,19 +77,19 @@ def fill_buckets(agg: DataFrame, series_cols: list[str], first: dt.datetime,
     Only the aggregated (non-empty) rows are shuffled: they are range-partitioned by
     series, so each series sits whole in one partition and partitions follow series
     order.  Each series gathers its non-empty buckets into a map, a group bounded by
-    the grid size (lookback / width), not by the data; the full grid is then
-    generated in place and sorted within the partition.  The filled output, usually
-    far larger than the aggregate, never crosses a shuffle.
+    the grid size (lookback / width), not by the data.  Only these per-series rows
+    are sorted; each series' grid is then generated newest bucket first, so the
+    filled output, usually far larger than the aggregate, is born in order and never
+    crosses a shuffle or a sort.
     """
     per_series = (agg.repartitionByRange(*[F.col(c).asc_nulls_first() for c in series_cols])
                   .groupBy(*series_cols)
-                  .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("_filled")))
-    grid = per_series.select(
-        *series_cols, "_filled",
-        F.explode(F.sequence(F.lit(first), F.lit(last), _interval(width))).alias("bucket"))
-    filled = grid.select(*series_cols, "bucket",
-                         F.col("_filled")[F.col("bucket")].cast("double").alias("value"))
-    return filled.sortWithinPartitions(*_series_order(series_cols))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("_filled"))
+                  .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in series_cols]))
+    newest_first = F.sequence(F.lit(last), F.lit(first), _interval(-width))
+    grid = per_series.select(*series_cols, "_filled", F.explode(newest_first).alias("bucket"))
+    return grid.select(*series_cols, "bucket",
+                       F.col("_filled")[F.col("bucket")].cast("double").alias("value"))
 
 
 def _series_order(series_cols: list[str]) -> list[Column]:

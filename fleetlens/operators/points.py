@@ -43,46 +43,69 @@ def tags_key(tags: Column) -> Column:
     return F.array_sort(F.map_entries(tags))
 
 
+def by_time_range(points: DataFrame, *leading: str) -> DataFrame:
+    """Range-partition points by ``leading`` columns and time.
+
+    Each task then holds a contiguous stretch of time, so a write partitioned by
+    measurement and date opens few folders per task, and the range sampler splits a
+    busy day over several tasks instead of giving it to one.  A de-duplication whose
+    keys include these columns reuses this partitioning without another shuffle.
+    """
+    return points.repartitionByRange(*leading, "time")
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
-    """Drop exactly repeated points; the tag map is compared by its sorted entries."""
-    keyed = points.withColumn("_tags_key", tags_key(F.col("tags")))
+    """Drop exactly repeated points; the tag map is compared by its sorted entries.
+
+    The shuffle that finds repeats is a range partitioning by measurement and time,
+    which also lays the points out for the partitioned points table.
+    """
+    keyed = by_time_range(points.withColumn("_tags_key", tags_key(F.col("tags"))), "measurement")
     key_cols = [c for c in schemas.POINT_COLUMNS if c != "tags"] + ["_tags_key"]
     return keyed.dropDuplicates(key_cols).drop("_tags_key")
 
 
-def host_points(samples: DataFrame, measurement: str) -> DataFrame:
-    """Points of one host input straight from its sample table, without repeats.
+def host_point_rows(samples: DataFrame, measurement: str) -> DataFrame:
+    """Points of one host input, before de-duplication, with tags as sorted entries.
 
-    Each measure column gives a point (a NULL measure gives none).  Repeats are
-    dropped on the scalar sample columns before the tag map is built, so the
-    de-duplicating shuffle never hashes a map.  The net card (tag ``instance``)
-    becomes tag ``interface``.
+    Each measure column gives a point (a NULL measure gives none).  Tags stay an
+    array of (key, value) entries in key order, so rows can be compared and hashed
+    without a map.  The net card (tag ``instance``) becomes tag ``interface``.
     """
     spec = HOST_INPUTS[measurement]
     cols = sample_columns(measurement)
     missing = [c for c in cols if c not in samples.columns]
     if missing:
         raise ValueError(f"{measurement} samples lack columns {missing}")
-    # Point tag name of each sample tag column.
     renamed = {t: ("interface" if t == "instance" else t) for t in spec.tags}
     measures = [F.struct(F.lit(f).alias("instance"), F.col(f).cast("double").alias("value"))
                 for f in spec.fields]
     measures += [F.struct(F.lit(n).alias("instance"), F.lit(float(v)).alias("value"))
                  for n, v in spec.constant_fields]
-    exploded = samples.select(
+    entries = [F.struct(F.lit(renamed[t]).alias("key"), F.col(t).cast("string").alias("value"))
+               for t in sorted(spec.tags, key=lambda t: renamed[t])]
+    tag_entries = (F.filter(F.array(*entries), lambda e: e["value"].isNotNull()) if entries
+                   else F.array().cast("array<struct<key:string,value:string>>"))
+    return samples.select(
+        F.lit(measurement).alias("measurement"),
         F.col("time").cast("timestamp").alias("time"),
         *IDENTITY_TAGS,
-        *[F.col(t).cast("string").alias(f"_tag_{renamed[t]}") for t in spec.tags],
+        tag_entries.alias("_tags"),
         F.inline(F.array(*measures)),
     ).where(F.col("value").isNotNull())
-    unique = exploded.dropDuplicates()
-    if spec.tags:
-        pairs = []
-        for t in spec.tags:
-            pairs += [F.lit(renamed[t]), F.col(f"_tag_{renamed[t]}")]
-        tags = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
-    else:
-        tags = F.create_map().cast(schemas.TAGS)
-    return unique.select(
-        F.lit(measurement).alias("measurement"), "time", "node_name", "node_ip", "instance",
-        tags.alias("tags"), "value")
+
+
+def unique_host_points(rows: DataFrame) -> DataFrame:
+    """De-duplicate rows of ``host_point_rows`` (one input or a merge) into points."""
+    unique = by_time_range(rows, "measurement").dropDuplicates()
+    return unique.select("measurement", "time", "node_name", "node_ip", "instance",
+                         F.map_from_entries("_tags").alias("tags"), "value")
+
+
+def host_points(samples: DataFrame, measurement: str) -> DataFrame:
+    """Points of one host input straight from its sample table, without repeats.
+
+    Repeats are dropped on scalar columns and the sorted tag entries, so the
+    de-duplicating shuffle never hashes a map.
+    """
+    return unique_host_points(host_point_rows(samples, measurement))

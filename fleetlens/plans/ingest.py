@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.counters import counter_points, parse_counters, sum_counters
-from fleetlens.operators.points import distinct_points, host_points, records_to_points
+from fleetlens.operators.points import (
+    by_time_range,
+    distinct_points,
+    host_point_rows,
+    records_to_points,
+    unique_host_points,
+)
 from fleetlens.operators.shape import (
     HOST_INPUTS,
     SHIPPED_DEVICE_INCLUDE,
@@ -85,12 +91,12 @@ def interface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_host_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points of the eight host inputs, each without repeats, merged."""
+    """Points of the eight host inputs merged, then de-duplicated in one shuffle."""
     merged = None
     for measurement in HOST_INPUTS:
-        pts = host_points(selected_samples(spark, tables_dir, measurement), measurement)
-        merged = pts if merged is None else merged.unionByName(pts)
-    return merged
+        rows = host_point_rows(selected_samples(spark, tables_dir, measurement), measurement)
+        merged = rows if merged is None else merged.unionByName(rows)
+    return unique_host_points(merged)
 
 
 def host_samples_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +121,7 @@ def counter_tick_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "counter_sums")
     lines = table(spark, tables_dir, "counter_lines")
     sums = write_snapshot(sum_counters(parse_counters(lines)), f"{out}/sums")
-    write_points(counter_points(sums), f"{out}/points")
+    write_points(by_time_range(counter_points(sums)), f"{out}/points")
     return sums
 
 

@@ -117,3 +117,18 @@ ORDERS_CREATED_ON_HUB_MONTH_SQL = _rollup_sql(
     "application", "sum", (), "2024-01-01 00:00:00+00", "2024-01-31 00:00:00+00",
     "2024-01-01 00:00:00+00", 600,
     filters="AND node_ip = '10.200.0.10' AND instance = 'orders.created'", series=("instance",))
+
+
+def cpu_on_hub_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MEAN cpu of the hub node 10.200.0.10 per field, 1-minute buckets over the last day.
+
+    The single-node form of the cpu route: the address is a literal, and the series
+    are the node's fields alone.
+    """
+    prepare(spark)
+    return node_rollup(points(spark, tables_dir, "cpu"), "cpu", "1d", REPORT_TIME, ip="10.200.0.10")
+
+
+CPU_ON_HUB_LAST_DAY_SQL = _rollup_sql("cpu", "avg", (), "2024-01-30 00:00:00+00", "2024-01-31 00:00:00+00",
+                                      "2024-01-30 00:00:00+00", 60, filters="AND node_ip = '10.200.0.10'",
+                                      series=("instance",))

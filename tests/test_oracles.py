@@ -22,6 +22,7 @@ CASES = {
     "application_fleet_week": (rollups.application_fleet_week, rollups.APPLICATION_FLEET_WEEK_SQL),
     "orders_created_on_hub_month": (rollups.orders_created_on_hub_month,
                                     rollups.ORDERS_CREATED_ON_HUB_MONTH_SQL),
+    "cpu_on_hub_last_day": (rollups.cpu_on_hub_last_day, rollups.CPU_ON_HUB_LAST_DAY_SQL),
     "synced_nodes": (inventory.synced_nodes, inventory.SYNCED_NODES_SQL),
     "all_nodes": (inventory.all_nodes, inventory.ALL_NODES_SQL),
     "nodes_after_deletes": (inventory.nodes_after_deletes, inventory.NODES_AFTER_DELETES_SQL),
@@ -50,7 +51,7 @@ CASES = {
     "modules_after_deletes": (catalog.modules_after_deletes, catalog.MODULES_AFTER_DELETES_SQL),
 }
 
-ORDERED = {"interfaces_last_hour", "orders_created_on_hub_month", "application_fleet_week"}
+ORDERED = {"cpu_on_hub_last_day", "interfaces_last_hour", "orders_created_on_hub_month", "application_fleet_week"}
 
 
 @pytest.fixture(scope="module")

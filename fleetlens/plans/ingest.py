@@ -150,12 +150,12 @@ def envelope_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelopes_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published envelopes stored as points, one per numeric field, no row twice.
 
-    Redelivered messages give identical points, so de-duplicating the points also
-    counts each message once; only one shuffle (on the points) is needed.
+    Each msg_id counts once (its first copy), then exactly repeated points from
+    different messages are dropped.
     """
     prepare(spark)
     out = run_dir(spark, "envelope_points")
-    read = read_envelopes(table(spark, tables_dir, "envelopes"), METRICS_TOPIC, dedupe=False)
+    read = read_envelopes(table(spark, tables_dir, "envelopes"), METRICS_TOPIC)
     write_points(distinct_points(records_to_points(read.records)), f"{out}/points")
     return read_points(spark, f"{out}/points")
 

@@ -109,17 +109,27 @@ def parse_envelopes(messages: DataFrame, key_cols: list[str], body_col: str = "b
     return bad_messages.unionByName(elements)
 
 
+def first_copies(messages: DataFrame) -> DataFrame:
+    """One row per msg_id: the copy that arrived first (ties to the smallest body).
+
+    ``min`` over a struct is a partial aggregate, so a message repeated many times
+    is reduced before the shuffle.
+    """
+    first = messages.groupBy("msg_id").agg(F.min(F.struct("arrived", "body")).alias("_first"))
+    return first.select("msg_id", F.col("_first.arrived").alias("arrived"), F.col("_first.body").alias("body"))
+
+
 def read_envelopes(envelopes: DataFrame, topic: str = DEFAULT_TOPIC,
                    dedupe: bool = True) -> EnvelopeRead:
     """One record per data element of each message on ``topic``.
 
-    Redeliveries share ``msg_id`` and body and count once (``dedupe``); other topics
-    are ignored.  Unreadable messages and elements go to the quarantine with a
-    reason.
+    Rows sharing ``msg_id`` are one message and count once (``dedupe``): the copy
+    that arrived first is read.  Other topics are ignored.  Unreadable messages and
+    elements go to the quarantine with a reason.
     """
-    messages = envelopes.where(F.col("topic") == F.lit(topic)).select("msg_id", "body")
+    messages = envelopes.where(F.col("topic") == F.lit(topic)).select("msg_id", "arrived", "body")
     if dedupe:
-        messages = messages.dropDuplicates(["msg_id"])
+        messages = first_copies(messages)
     rows = parse_envelopes(messages, ["msg_id"])
     records = rows.where(F.col("reason").isNull()).select(
         "msg_id", "item", "measurement", "time", "tag", "field")

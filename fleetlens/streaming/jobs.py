@@ -26,10 +26,11 @@ from fleetlens.operators.shape import (
     interface_predicate,
     sample_columns,
 )
-from fleetlens.sinks.files import documents, print_console, publish_messages
-from fleetlens.sources.envelopes import DEFAULT_TOPIC, parse_envelopes
+from fleetlens.sinks.files import documents, print_console
+from fleetlens.sources.envelopes import DEFAULT_TOPIC, first_copies, parse_envelopes
 from fleetlens.streaming.snapshots import (
     append_new_points,
+    exists,
     latest_snapshot,
     previous_snapshot,
     publish_snapshot,
@@ -94,16 +95,18 @@ def run_counter_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def envelope_messages(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC,
-                      redelivery: str = REDELIVERY_WINDOW,
                       max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Messages of ``topic`` landed under ``source``; redeliveries within the window dropped."""
+    """Messages of ``topic`` landed under ``source``, as a stream.
+
+    Redeliveries are not dropped here: a watermark on arrival time would also drop
+    first copies stored out of arrival order.  Each writer removes them instead,
+    against what it has already stored.
+    """
     reader = spark.readStream.schema(schemas.ENVELOPES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     msgs = reader.parquet(source).where(F.col("topic") == F.lit(topic))
-    return (msgs.withWatermark("arrived", redelivery)
-            .dropDuplicatesWithinWatermark(["msg_id"])
-            .select("msg_id", "body"))
+    return msgs.select("msg_id", "arrived", "body")
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -111,25 +114,30 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def run_envelope_stream(spark: SparkSession, source: str, points_path: str, quarantine_path: str,
-                        checkpoint: str, available_now: bool = True, wait: bool = True,
-                        max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                        checkpoint: str, log_path: str | None = None, available_now: bool = True,
+                        wait: bool = True, max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
     """Envelopes landed under ``source`` appended to the points table, no point twice.
 
-    Redeliveries within the window are dropped by the stream; a later repeat, or a
-    replayed batch, gives points already stored, which the append skips.
+    Each msg_id counts once: a batch skips messages its predecessors already took
+    (the message log ``log_path`` is consulted within the redelivery window), and
+    points already stored are skipped, so a replayed batch adds nothing.
     Quarantined messages of batch ``k`` go to ``quarantine_path/batch=k``.
     """
     messages = envelope_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
+    log_path = log_path or f"{points_path}_messages"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _parsed(batch).persist()
+        fresh = _undelivered(spark, batch, log_path, batch_id).persist()
+        rows = _parsed(fresh.select("msg_id", "body")).persist()
         try:
             rows.where(F.col("reason").isNotNull()).select("msg_id", "item", "reason") \
                 .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
             records = rows.where(F.col("reason").isNull()).drop("reason")
             append_new_points(records_to_points(records), points_path)
+            fresh.select("msg_id", "arrived").write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
         finally:
             rows.unpersist()
+            fresh.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _finish([_trigger(writer, available_now, None).start()], wait)
@@ -177,6 +185,28 @@ def _sample_schema(spark: SparkSession, source: str):
 # ---------------------------------------------------------------- fan-out
 
 
+def _undelivered(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: int,
+                 window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Messages of a batch not yet delivered by earlier batches of this sink.
+
+    A redelivery arrives within ``window`` of its first copy, in either storage
+    order, so only log rows that arrived within ``window`` of the batch's arrival
+    range are consulted.  The batch's own log folder is left out, so a replayed
+    batch delivers its messages again and rewrites the same folders.
+    """
+    first = first_copies(batch)
+    if not exists(spark, log_path):
+        return first
+    lo = first.select(F.min("arrived")).scalar()
+    hi = first.select(F.max("arrived")).scalar()
+    margin = F.expr(f"INTERVAL {window}")
+    log = (spark.read.parquet(log_path)
+           .where((F.col("batch") != F.lit(batch_id))
+                  & (F.col("arrived") >= lo - margin) & (F.col("arrived") <= hi + margin))
+           .select("msg_id").distinct())
+    return first.join(log, "msg_id", "left_anti")
+
+
 def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out: str,
                        checkpoint_root: str, sinks: tuple[str, ...] = ("console", "messages",
                                                                          "documents", "points"),
@@ -187,31 +217,36 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
     Each sink has its own checkpoint, so one failing sink does not stop the others
     (its error is returned in place of its query).  Batch ``k`` of a sink writes its
     output and its delivery log to folders named by ``k``; a replay rewrites them.
+    Messages already delivered by the sink (redeliveries) are skipped.
     """
     results: dict[str, StreamingQuery | Exception] = {}
     for sink in sinks:
         messages = envelope_messages(spark, source, max_files_per_trigger=max_files_per_trigger)
 
         def write_batch(batch: DataFrame, batch_id: int, s: str = sink) -> None:
-            rows = _parsed(batch)
+            log_path = f"{out}/delivered/sink={s}"
+            fresh = _undelivered(spark, batch, log_path, batch_id).persist()
+            rows = parse_envelopes(fresh, ["msg_id", "arrived"])
             records = rows.where(F.col("reason").isNull()).drop("reason")
             mine = route_records(records, routes).where(F.col("sink") == F.lit(s)).persist()
             try:
                 part = f"batch={batch_id}"
+                delivered = mine.drop("sink", "arrived")
                 if s == "messages":
-                    envelopes = to_envelopes(mine.drop("sink"), DEFAULT_TOPIC)
+                    envelopes = to_envelopes(delivered, DEFAULT_TOPIC)
                     envelopes.select("topic", "value").write.mode("overwrite").json(f"{out}/messages/{part}")
                 elif s == "documents":
-                    documents(mine.drop("sink")).write.mode("overwrite").partitionBy("measurement") \
+                    documents(delivered).write.mode("overwrite").partitionBy("measurement") \
                         .json(f"{out}/documents/{part}")
                 elif s == "points":
-                    append_new_points(records_to_points(mine.drop("sink")), f"{out}/points")
+                    append_new_points(records_to_points(delivered), f"{out}/points")
                 elif s == "console":
-                    print_console(to_envelopes(mine.drop("sink"), DEFAULT_TOPIC), "stdout", console_limit)
-                mine.select("sink", "msg_id", "item", "measurement").write.mode("overwrite") \
-                    .parquet(f"{out}/delivered/sink={s}/{part}")
+                    print_console(to_envelopes(delivered, DEFAULT_TOPIC), "stdout", console_limit)
+                mine.select("msg_id", "item", "measurement", "arrived").write.mode("overwrite") \
+                    .parquet(f"{log_path}/{part}")
             finally:
                 mine.unpersist()
+                fresh.unpersist()
 
         try:
             writer = (messages.writeStream.foreachBatch(write_batch)
@@ -232,7 +267,7 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
 def delivery_log(spark: SparkSession, out: str) -> DataFrame:
     """Every record delivered to a sink, from the fan-out's delivery folders."""
     log = spark.read.parquet(f"{out}/delivered")
-    return log.select("sink", "msg_id", "item", "measurement")
+    return log.select("sink", "msg_id", F.col("item").cast("int").alias("item"), "measurement")
 
 
 # ---------------------------------------------------------------- inventory sync

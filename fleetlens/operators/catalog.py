@@ -57,6 +57,19 @@ def _with_presence(changes: DataFrame, table: DataFrame, key: list[str]) -> Data
     return joined.withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
 
 
+def check_parents(changes: DataFrame, parents: DataFrame, key: list[str],
+                  reason: str = "missing_parent") -> tuple[DataFrame, DataFrame]:
+    """Split changes into those whose parent row (by ``key``) exists and rejected ones.
+
+    A semi join keeps the first part and an anti join gives the second, with
+    ``seq`` and ``reason``.
+    """
+    parent_keys = parents.select(*key).distinct()
+    accepted = changes.join(parent_keys, key, "left_semi")
+    rejects = changes.join(parent_keys, key, "left_anti").select("seq", F.lit(reason).alias("reason"))
+    return accepted, rejects
+
+
 def _split(checked: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     checked = checked.withColumn("_reason", reason)
     accepted = checked.where(F.col("_reason").isNull())

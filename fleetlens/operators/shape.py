@@ -164,15 +164,21 @@ def filter_interfaces(samples: DataFrame, include: str | None) -> DataFrame:
     return samples.where(interface_predicate(F.col("interface"), include))
 
 
-def union_inputs(inputs: dict[str, DataFrame]) -> DataFrame:
+def union_inputs(inputs) -> DataFrame:
     """Merge the records of several inputs, keeping duplicates, each labelled by its input.
 
-    ``inputs`` maps an input name to its records; the name becomes the measurement.
+    ``inputs`` maps an input name to its records (or is a list of such pairs); the
+    name becomes the measurement.  No input, or a name given twice, is an error.
     """
-    if not inputs:
+    pairs = list(inputs.items()) if isinstance(inputs, dict) else list(inputs)
+    if not pairs:
         raise ValueError("no active input")
+    names = [n for n, _ in pairs]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"input names given more than once: {repeated}")
     merged = None
-    for name, records in inputs.items():
+    for name, records in pairs:
         check_records(records, name)
         labelled = records.select(
             F.lit(name).alias("measurement"),

@@ -76,3 +76,24 @@ def print_console(envelopes: DataFrame, target: str = "stdout", limit: int = 20)
         stream.write(line + "\r\n")
     stream.flush()
     return len(lines)
+
+
+def custom_output(records: DataFrame, fn, config: dict | None = None, checkpoint: str | None = None,
+                  available_now: bool = True):
+    """Hand routed records to a user function ``fn(records, batch_id, config)``.
+
+    A batch DataFrame is handed over once as batch 0; a stream is handed over per
+    micro-batch through ``foreachBatch`` with its own checkpoint, and the started
+    query is returned.  The function should be idempotent per batch id, since a
+    micro-batch may run again after a failure.
+    """
+    config = config or {}
+    if not records.isStreaming:
+        fn(records, 0, config)
+        return None
+    if not checkpoint:
+        raise ValueError("a streaming output needs a checkpoint folder")
+    writer = (records.writeStream.foreachBatch(lambda df, batch_id: fn(df, batch_id, config))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -197,12 +197,15 @@ def _undelivered(spark: SparkSession, batch: DataFrame, log_path: str, batch_id:
     first = first_copies(batch)
     if not exists(spark, log_path):
         return first
-    lo = first.select(F.min("arrived")).scalar()
-    hi = first.select(F.max("arrived")).scalar()
+    # Two scalars of the batch, so the bounds reach the log scan as literals.
+    bounds = first.agg(F.min("arrived").alias("lo"), F.max("arrived").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return first
     margin = F.expr(f"INTERVAL {window}")
     log = (spark.read.parquet(log_path)
            .where((F.col("batch") != F.lit(batch_id))
-                  & (F.col("arrived") >= lo - margin) & (F.col("arrived") <= hi + margin))
+                  & (F.col("arrived") >= F.lit(bounds["lo"]) - margin)
+                  & (F.col("arrived") <= F.lit(bounds["hi"]) + margin))
            .select("msg_id").distinct())
     return first.join(log, "msg_id", "left_anti")
 

@@ -215,3 +215,12 @@ def test_replay_equals_sequential_fold_on_generated_logs(spark, log):
     rows = [(i * 3 + 1, op, level, p, s if level != "project" else None, m if level == "module" else None, inst)
             for i, (op, level, p, s, m, inst) in enumerate(log)]
     check_replay(spark, changes_df(spark, rows), 4)
+
+
+def test_check_parents_splits_changes(spark):
+    parents = spark.createDataFrame([("p",)], schemas.PROJECTS)
+    changes = changes_df(spark, [(1, "upsert", "service", "p", "s", None, None),
+                                 (2, "upsert", "service", "q", "s", None, None)])
+    accepted, rejects = cat.check_parents(changes, parents, cat.PROJECT_KEY)
+    assert [r.seq for r in accepted.collect()] == [1]
+    assert [tuple(r) for r in rejects.collect()] == [(2, "missing_parent")]

@@ -157,3 +157,34 @@ def test_host_points_equal_shape_then_unpivot(spark, sf001):
     b = via_records.withColumn("tags", key)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_union_inputs_labels_and_rejects_repeats(spark):
+    from fleetlens.operators.shape import union_inputs
+
+    recs = spark.createDataFrame([(T0, {"node_ip": "ip"}, {"x": 1.0})],
+                                 "time timestamp, tag map<string,string>, field map<string,double>")
+    merged = union_inputs([("gpu", recs), ("custom", recs)])
+    assert sorted(r.measurement for r in merged.collect()) == ["custom", "gpu"]
+    for bad in ([], [("a", recs), ("a", recs)]):
+        try:
+            union_inputs(bad)
+        except ValueError:
+            continue
+        raise AssertionError(bad)
+
+
+def test_custom_output_gets_each_batch(spark, tmp_path):
+    from fleetlens.sinks.files import custom_output
+
+    seen = []
+    recs = spark.createDataFrame([(T0, 1.0)], "time timestamp, v double")
+    custom_output(recs, lambda df, batch_id, config: seen.append((batch_id, df.count(), config["k"])), {"k": 1})
+    assert seen == [(0, 1, 1)]
+    recs.write.parquet(str(tmp_path / "src"))
+    stream = spark.readStream.schema(recs.schema).parquet(str(tmp_path / "src"))
+    out = str(tmp_path / "out")
+    query = custom_output(stream, lambda df, batch_id, config: df.write.mode("overwrite").parquet(
+        f"{out}/batch={batch_id}"), {}, checkpoint=str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == 1

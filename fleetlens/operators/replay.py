@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.names import WILDCARD
-from fleetlens.session import shared_dir
+from fleetlens.session import cut_lineage
 from fleetlens.operators.catalog import (
     empty_list,
     KEYS,
@@ -134,14 +134,13 @@ def _existence(rows: DataFrame, level: str, key: list[str], upsert_ok: Column,
     for i, named in enumerate(pattern_classes(key)):
         marks[f"_m_del{i}"] = (list(named),
                                F.when(_is(level, "delete") & _deletes_in(key, named), F.col("seq")))
-    shared_dir(rows.sparkSession)
-    base = rows.select("*", *[m.alias(name) for name, (_, m) in marks.items()]).checkpoint()
+    base = cut_lineage(rows.select("*", *[m.alias(name) for name, (_, m) in marks.items()]))
     cur = base
     for name, (group, _) in marks.items():
         cur = prior_max(cur, base, group, name, f"{name}_prior", single_block)
     deletes = [F.col(f"{n}_prior") for n in marks if n != "_m_up"]
     cur = cur.withColumn(out_col, _later(F.col("_m_up_prior"), deletes))
-    return cur.drop(*marks, *[f"{n}_prior" for n in marks]).checkpoint()
+    return cut_lineage(cur.drop(*marks, *[f"{n}_prior" for n in marks]))
 
 
 def _alive_at_end(upserts: DataFrame, deletes: DataFrame, key: list[str]) -> DataFrame:

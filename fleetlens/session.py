@@ -56,3 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Store ``df`` in the shared checkpoint folder and continue from the stored rows.
+
+    The rows are cached first so the reliable checkpoint writes them without
+    computing the plan a second time.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored

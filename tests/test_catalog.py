@@ -114,7 +114,7 @@ def _match(value, row_value):
 
 
 def sequential_replay(rows):
-    """The contract, one change at a time: the reference the distributed replay must equal."""
+    """The replay rules applied one change at a time: what the distributed replay must equal."""
     projects, services, modules, rejects = set(), set(), {}, {}
     for r in sorted(rows, key=lambda r: r["seq"]):
         level, op, p, s, m = r["level"], r["op"], r["project"], r["service"], r["module"]

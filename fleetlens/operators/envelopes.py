@@ -38,3 +38,18 @@ def to_envelopes(records: DataFrame, topic: str) -> DataFrame:
                  F.array_join("_elements", ","),
                  F.lit("]}")).alias("value"),
     )
+
+
+def sample_envelopes(records: DataFrame, topic: str, limit: int) -> DataFrame:
+    """At most ``limit`` complete envelopes, without nesting every record.
+
+    The keys of ``limit`` records are taken first (a bounded set, so it is
+    broadcast), then only the records of those keys are nested, so each sampled
+    envelope is whole while the cost stays that of ``limit`` envelopes.
+    """
+    keyed = records.withColumn("_node_ip", F.col("tag")["node_ip"])
+    keys = (keyed.select("measurement", "_node_ip", "time").limit(limit).distinct())
+    chosen = keyed.join(F.broadcast(keys), [keyed["measurement"].eqNullSafe(keys["measurement"]),
+                                            keyed["_node_ip"].eqNullSafe(keys["_node_ip"]),
+                                            keyed["time"].eqNullSafe(keys["time"])], "left_semi")
+    return to_envelopes(chosen.drop("_node_ip"), topic).limit(limit)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.counters import counter_records, parse_counters, sum_counters
-from fleetlens.operators.envelopes import to_envelopes
+from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
 from fleetlens.operators.points import distinct_points, records_to_points
 from fleetlens.operators.routing import (
     ACTIVE_INPUTS,
@@ -74,7 +74,8 @@ def deliver(routed: DataFrame, out: str, console_limit: int = CONSOLE_LIMIT) ->
     publish_messages(to_envelopes(for_sink("messages"), METRICS_TOPIC), f"{out}/messages")
     write_documents(for_sink("documents"), f"{out}/documents")
     write_points(distinct_points(records_to_points(for_sink("points"))), f"{out}/points")
-    print_console(to_envelopes(for_sink("console"), METRICS_TOPIC), "stdout", console_limit)
+    print_console(sample_envelopes(for_sink("console"), METRICS_TOPIC, console_limit), "stdout",
+                  console_limit)
 
 
 def agent_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens import schemas
 from fleetlens.operators import inventory as inv
 from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, counter_fields
-from fleetlens.operators.envelopes import to_envelopes
+from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
 from fleetlens.operators.points import host_points, records_to_points
 from fleetlens.operators.routing import route_records
 from fleetlens.operators.shape import (
@@ -244,7 +244,8 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
                 elif s == "points":
                     append_new_points(records_to_points(delivered), f"{out}/points")
                 elif s == "console":
-                    print_console(to_envelopes(delivered, DEFAULT_TOPIC), "stdout", console_limit)
+                    print_console(sample_envelopes(delivered, DEFAULT_TOPIC, console_limit), "stdout",
+                                  console_limit)
                 mine.select("msg_id", "item", "measurement", "arrived").write.mode("overwrite") \
                     .parquet(f"{log_path}/{part}")
             finally:

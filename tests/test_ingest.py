@@ -188,3 +188,17 @@ def test_custom_output_gets_each_batch(spark, tmp_path):
         f"{out}/batch={batch_id}"), {}, checkpoint=str(tmp_path / "ckpt"))
     query.awaitTermination()
     assert spark.read.parquet(out).count() == 1
+
+
+def test_sample_envelopes_are_whole_and_bounded(spark, sf001):
+    import json
+
+    from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
+    from fleetlens.plans.ingest import host_records
+
+    records = host_records(spark, sf001, "filesystem")
+    sampled = sample_envelopes(records, "fleet_metrics", 3).collect()
+    assert 1 <= len(sampled) <= 3
+    full = {(r.measurement, r.node_ip, r.time): r.value for r in to_envelopes(records, "fleet_metrics").collect()}
+    for r in sampled:
+        assert json.loads(r.value) == json.loads(full[(r.measurement, r.node_ip, r.time)])

@@ -227,16 +227,15 @@ def list_measurements(points: DataFrame) -> DataFrame:
 def list_node_instances(points: DataFrame, ip: str = WILDCARD) -> DataFrame:
     """Sorted distinct field names per host measurement, for one node or ``all``.
 
-    A measurement the selection lacks gets an empty list.  Each list holds the
-    distinct field names of one measurement, a group bounded by the names, not the rows.
+    One scan and one grouping: names of unselected nodes become NULL and are not
+    collected, so a measurement the selection lacks gets an empty list.  Each set
+    holds the distinct field names of one measurement (partially merged before the
+    shuffle), a group bounded by the names, not the rows.
     """
     host = points.where(F.col("measurement") != F.lit("application"))
-    measurements = host.select("measurement").distinct()
-    chosen = filter_keys(host, node_ip=ip).select("measurement", "instance").distinct()
-    lists = chosen.groupBy("measurement").agg(F.sort_array(F.collect_list("instance")).alias("instances"))
-    return (measurements.join(lists, "measurement", "left")
-            .select("measurement", F.coalesce(F.col("instances"),
-                                              F.array().cast("array<string>")).alias("instances")))
+    selected = F.lit(True) if ip == WILDCARD else F.coalesce(F.col("node_ip") == F.lit(ip), F.lit(False))
+    return host.groupBy("measurement").agg(
+        F.sort_array(F.collect_set(F.when(selected, F.col("instance")))).alias("instances"))
 
 
 def list_application_instances(points: DataFrame, ip: str) -> DataFrame:
@@ -244,8 +243,3 @@ def list_application_instances(points: DataFrame, ip: str) -> DataFrame:
     app = points.where(F.col("measurement") == F.lit("application"))
     app = filter_keys(app, node_ip=ip)
     return app.where(F.col("instance") != F.lit("")).select("instance").distinct()
-
-
-def scalar_flag(df: DataFrame) -> Column:
-    """True when ``df`` has a row (an EXISTS subquery)."""
-    return df.exists()

@@ -20,7 +20,6 @@ from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
 from fleetlens.operators.points import host_points, records_to_points
 from fleetlens.operators.routing import route_records
 from fleetlens.operators.shape import (
-    HOST_INPUTS,
     SHIPPED_DEVICE_INCLUDE,
     device_predicate,
     interface_predicate,

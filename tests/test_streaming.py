@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import inventory as inv
-from fleetlens.operators.counters import parse_counters, sum_counters
 from fleetlens.operators.points import distinct_points, host_points, records_to_points
 from fleetlens.operators.routing import EXAMPLE_ROUTES, route_records, route_table
 from fleetlens.operators.shape import SHIPPED_DEVICE_INCLUDE, filter_devices

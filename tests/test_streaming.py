@@ -118,3 +118,19 @@ def test_fanout_delivers_each_record_once_per_sink(spark, sf001, tmp_path):
     assert not [r for r in list(first.values()) + list(second.values()) if isinstance(r, Exception)]
     batch = route_records(read_envelopes(envelopes).records, routes).select("sink", "msg_id", "item", "measurement")
     same_rows(jobs.delivery_log(spark, out), batch)
+
+
+def test_failing_sink_does_not_stop_the_others(spark, sf001, tmp_path, monkeypatch):
+    def broken(*args, **kwargs):
+        raise RuntimeError("console unavailable")
+
+    monkeypatch.setattr(jobs, "print_console", broken)
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    land = land_parts(read_table(spark, sf001, "envelopes"), source, 2)
+    land(0)
+    land(1)
+    results = jobs.run_fanout_streams(spark, source, route_table(spark, EXAMPLE_ROUTES), out, ckpt)
+    assert isinstance(results["console"], Exception)
+    assert all(not isinstance(results[s], Exception) for s in ("messages", "documents", "points"))
+    delivered = {r.sink for r in jobs.delivery_log(spark, out).select("sink").distinct().collect()}
+    assert delivered == {"messages", "documents", "points"}

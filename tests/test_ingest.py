@@ -202,3 +202,25 @@ def test_sample_envelopes_are_whole_and_bounded(spark, sf001):
     full = {(r.measurement, r.node_ip, r.time): r.value for r in to_envelopes(records, "fleet_metrics").collect()}
     for r in sampled:
         assert json.loads(r.value) == json.loads(full[(r.measurement, r.node_ip, r.time)])
+
+
+def test_published_envelopes_read_back_as_the_same_records(spark, sf001):
+    from fleetlens.operators.envelopes import to_envelopes
+    from fleetlens.operators.shape import union_inputs
+    from fleetlens.plans.ingest import host_records
+
+    records = union_inputs({m: host_records(spark, sf001, m) for m in ("filesystem", "net", "node")})
+    messages = to_envelopes(records, "fleet_metrics")
+    as_landed = messages.select(F.monotonically_increasing_id().alias("msg_id"), "topic",
+                                F.col("time").alias("arrived"), F.col("value").alias("body"))
+    read = read_envelopes(as_landed)
+    assert read.quarantine.count() == 0
+
+    def comparable(df):
+        return df.select("measurement", F.date_trunc("second", "time").alias("time"),
+                         F.array_sort(F.map_entries("tag")).alias("tag"),
+                         F.array_sort(F.map_entries("field")).alias("field"))
+
+    got, want = comparable(read.records), comparable(records)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -151,12 +151,18 @@ def envelopes_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published envelopes stored as points, one per numeric field, no row twice.
 
     Each msg_id counts once (its first copy), then exactly repeated points from
-    different messages are dropped.
+    different messages are dropped.  The parsed points are cached (memory and disk)
+    while they are written: the range partitioning of the write samples its input,
+    and the cache spares a second JSON parse for that pass.
     """
     prepare(spark)
     out = run_dir(spark, "envelope_points")
     read = read_envelopes(table(spark, tables_dir, "envelopes"), METRICS_TOPIC)
-    write_points(distinct_points(records_to_points(read.records)), f"{out}/points")
+    parsed = records_to_points(read.records).persist()
+    try:
+        write_points(distinct_points(parsed), f"{out}/points")
+    finally:
+        parsed.unpersist()
     return read_points(spark, f"{out}/points")
 
 

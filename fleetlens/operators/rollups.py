@@ -101,28 +101,29 @@ def order_series(df: DataFrame, series_cols: list[str]) -> DataFrame:
     return df.orderBy(*_series_order(series_cols))
 
 
-def _unique_points(points: DataFrame, extra_tags: tuple[str, ...]) -> DataFrame:
-    """Exact repeats count once: compare every point column, the tag map by its entries."""
-    cols = [F.col("time"), F.col("node_name"), F.col("node_ip"), F.col("instance"),
-            F.col("value"), tags_key(F.col("tags")).alias("_tags_key")]
-    cols += [F.col("tags")[t].alias(t) for t in extra_tags]
-    return points.select(*cols).dropDuplicates(
-        ["time", "node_name", "node_ip", "instance", "value", "_tags_key"])
-
-
 def rollup(points: DataFrame, series_cols: list[str], aggregate: str, lookback: str,
            now: dt.datetime, extra_tags: tuple[str, ...] = (), fill: bool = True,
            dedupe: bool = True) -> DataFrame:
-    """Aggregate points per series and bucket over ``lookback``; see the module doc."""
+    """Aggregate points per series and bucket over ``lookback``; see the module doc.
+
+    Exact repeats count once: every point column is compared, the tag map by its
+    sorted entries.  The points are hash-partitioned once by series and bucket; the
+    de-duplication (whose keys include series and bucket, both functions of the
+    point) and the aggregation both reuse that partitioning, so the filtered points
+    cross one shuffle.  A series-bucket holds at most the samples of one bucket width.
+    """
     first, last, width = bucket_grid(lookback, now)
     kept = filter_lookback(points, lookback, now).where(F.col("value").isNotNull())
+    rows = kept.select(
+        "time", "node_name", "node_ip", "instance", "value",
+        tags_key(F.col("tags")).alias("_tags_key"),
+        *[F.col("tags")[t].alias(t) for t in extra_tags],
+        bucket_start("time", width).alias("bucket"),
+    )
     if dedupe:
-        kept = _unique_points(kept, extra_tags)
-    else:
-        kept = kept.select("time", "node_ip", "instance", "value",
-                           *[F.col("tags")[t].alias(t) for t in extra_tags])
-    agg = (kept.withColumn("bucket", bucket_start("time", width))
-           .groupBy(*series_cols, "bucket")
+        rows = rows.repartition(*series_cols, "bucket").dropDuplicates(
+            ["time", "node_name", "node_ip", "instance", "value", "_tags_key", *extra_tags, "bucket"])
+    agg = (rows.groupBy(*series_cols, "bucket")
            .agg(_AGGREGATES[aggregate]("value").cast("double").alias("value")))
     if fill:
         return fill_buckets(agg, series_cols, first, last, width)

@@ -246,12 +246,16 @@ def replay_catalog(changes: DataFrame, rows_per_block: int = DEFAULT_BLOCK_ROWS)
     rejects = (static_rejects.unionByName(p_rejects).unionByName(s_parent_rejects)
                .unionByName(s_rejects).unionByName(m_parent_rejects).unionByName(m_rejects))
 
+    return Replayed(catalog=catalog_rows(projects, services, modules), projects=projects,
+                    services=services, modules=modules, rejects=rejects)
+
+
+def catalog_rows(projects: DataFrame, services: DataFrame, modules: DataFrame) -> DataFrame:
+    """The three tables as one: level, names (NULL below the level), instances of modules."""
     none = F.lit(None).cast("string")
-    catalog = (projects.select(F.lit("project").alias("level"), "project", none.alias("service"),
-                               none.alias("module"), F.lit(None).cast("array<string>").alias("instances"))
-               .unionByName(services.select(F.lit("service").alias("level"), "project", "service",
-                                            none.alias("module"),
-                                            F.lit(None).cast("array<string>").alias("instances")))
-               .unionByName(modules.select(F.lit("module").alias("level"), *MODULE_KEY, "instances")))
-    return Replayed(catalog=catalog, projects=projects, services=services, modules=modules,
-                    rejects=rejects)
+    no_list = F.lit(None).cast("array<string>")
+    return (projects.select(F.lit("project").alias("level"), "project", none.alias("service"),
+                            none.alias("module"), no_list.alias("instances"))
+            .unionByName(services.select(F.lit("service").alias("level"), "project", "service",
+                                         none.alias("module"), no_list.alias("instances")))
+            .unionByName(modules.select(F.lit("module").alias("level"), *MODULE_KEY, "instances")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.operators import catalog as cat
 from fleetlens.operators.inventory import Applied, empty
-from fleetlens.operators.replay import replay_catalog
+from fleetlens.operators.replay import catalog_rows, replay_catalog
 from fleetlens.plans.common import prepare, table
 from fleetlens.plans.inventory import synced_mapping
 from fleetlens.session import run_dir
@@ -128,11 +128,11 @@ def modules_with_removed_instances(spark: SparkSession, tables_dir: str) -> Data
 def _replayed(spark: SparkSession, tables_dir: str):
     replayed = replay_catalog(_changes(spark, tables_dir))
     out = run_dir(spark, "catalog")
-    write_snapshot(replayed.projects, f"{out}/projects")
-    write_snapshot(replayed.services, f"{out}/services")
-    write_snapshot(replayed.modules, f"{out}/modules")
+    projects = write_snapshot(replayed.projects, f"{out}/projects")
+    services = write_snapshot(replayed.services, f"{out}/services")
+    modules = write_snapshot(replayed.modules, f"{out}/modules")
     rejects = write_snapshot(replayed.rejects, f"{out}/rejects")
-    catalog = write_snapshot(replayed.catalog, f"{out}/catalog")
+    catalog = write_snapshot(catalog_rows(projects, services, modules), f"{out}/catalog")
     return catalog, rejects
 
 

@@ -39,8 +39,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their snapshots and stream checkpoints below it.  Only when the
-    session names none (a local run) is a fresh folder made and set.
+    Jobs write their snapshots and stream checkpoints below it.  Only a local
+    session that names none gets a fresh folder of its own; on a cluster the
+    setting is required, since a machine-local folder would not survive the loss
+    of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="fleetlens-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -127,14 +127,18 @@ def _existence(rows: DataFrame, level: str, key: list[str], upsert_ok: Column,
                out_col: str, single_block: bool = False) -> DataFrame:
     """``out_col``: whether the ``level`` row named by each row's key exists before it.
 
-    The marker columns are computed once and checkpointed, and so is the result:
-    later levels and every output of the replay start from stored rows.
+    The marker columns are computed once (and stored when the log spans several
+    blocks); the result is stored, so later levels and every output of the replay
+    start from stored rows.
     """
     marks = {"_m_up": (list(key), F.when(_is(level, "upsert") & upsert_ok, F.col("seq")))}
     for i, named in enumerate(pattern_classes(key)):
         marks[f"_m_del{i}"] = (list(named),
                                F.when(_is(level, "delete") & _deletes_in(key, named), F.col("seq")))
-    base = cut_lineage(rows.select("*", *[m.alias(name) for name, (_, m) in marks.items()]))
+    base = rows.select("*", *[m.alias(name) for name, (_, m) in marks.items()])
+    if not single_block:
+        # Each lookup aggregates the base; stored rows keep the plan linear.
+        base = cut_lineage(base)
     cur = base
     for name, (group, _) in marks.items():
         cur = prior_max(cur, base, group, name, f"{name}_prior", single_block)

@@ -119,6 +119,16 @@ def delete_keys(table: DataFrame, deletes: DataFrame, key: str) -> Applied:
     return Applied(kept.select(*table.columns), rejects)
 
 
+def delete_nodes(nodes: DataFrame, keys: DataFrame) -> Applied:
+    """Delete nodes by ``node_ip`` (``keys``: seq, key), in order; see delete_keys."""
+    return delete_keys(nodes, keys, "node_ip")
+
+
+def delete_applications(apps: DataFrame, keys: DataFrame) -> Applied:
+    """Delete application names (``keys``: seq, key), in order; see delete_keys."""
+    return delete_keys(apps, keys, "name")
+
+
 def key_list(spark, keys: list[str]) -> DataFrame:
     """Request keys given in order, as a ``(seq, key)`` table."""
     return spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "seq long, key string")

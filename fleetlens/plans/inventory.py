@@ -32,7 +32,7 @@ def nodes_after_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the hub node, then an unknown address (rejected); the nodes left."""
     nodes = synced_nodes(spark, tables_dir)
     out = run_dir(spark, "nodes_deleted")
-    applied = inv.delete_keys(nodes, inv.key_list(spark, ["10.200.0.10", "10.250.9.9"]), "node_ip")
+    applied = inv.delete_nodes(nodes, inv.key_list(spark, ["10.200.0.10", "10.250.9.9"]))
     write_snapshot(applied.rejects, f"{out}/rejects")
     return write_snapshot(applied.table, f"{out}/nodes")
 
@@ -56,7 +56,7 @@ def applications_after_deletes(spark: SparkSession, tables_dir: str) -> DataFram
     """Delete ``orders.created``, then an unknown name (rejected); the names left."""
     apps = synced_applications(spark, tables_dir)
     out = run_dir(spark, "applications_deleted")
-    applied = inv.delete_keys(apps, inv.key_list(spark, ["orders.created", "no.such.counter"]), "name")
+    applied = inv.delete_applications(apps, inv.key_list(spark, ["orders.created", "no.such.counter"]))
     write_snapshot(applied.rejects, f"{out}/rejects")
     return write_snapshot(applied.table, f"{out}/applications")
 

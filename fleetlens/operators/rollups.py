@@ -103,15 +103,21 @@ def order_series(df: DataFrame, series_cols: list[str]) -> DataFrame:
 
 def rollup(points: DataFrame, series_cols: list[str], aggregate: str, lookback: str,
            now: dt.datetime, extra_tags: tuple[str, ...] = (), fill: bool = True,
-           dedupe: bool = True) -> DataFrame:
+           dedupe: bool = True, per_node: bool | None = None) -> DataFrame:
     """Aggregate points per series and bucket over ``lookback``; see the module doc.
 
     Exact repeats count once: every point column is compared, the tag map by its
-    sorted entries.  The points are hash-partitioned once by series and bucket; the
-    de-duplication (whose keys include series and bucket, both functions of the
-    point) and the aggregation both reuse that partitioning, so the filtered points
-    cross one shuffle.  A series-bucket holds at most the samples of one bucket width.
+    sorted entries.  When each series belongs to one node (``per_node``, the
+    default when ``node_ip`` is a series column), a series-bucket holds at most one
+    node's samples of one bucket width, so the points are hash-partitioned once by
+    series and bucket and both the repeat removal (whose keys include series and
+    bucket, functions of the point) and the aggregation reuse that partitioning.
+    A series summed across nodes could gather a whole fleet's bucket in one task,
+    so there the repeats are removed on the full point identity and the aggregate
+    is combined map-side before a small second shuffle.
     """
+    if per_node is None:
+        per_node = "node_ip" in series_cols
     first, last, width = bucket_grid(lookback, now)
     kept = filter_lookback(points, lookback, now).where(F.col("value").isNotNull())
     rows = kept.select(
@@ -121,8 +127,10 @@ def rollup(points: DataFrame, series_cols: list[str], aggregate: str, lookback:
         bucket_start("time", width).alias("bucket"),
     )
     if dedupe:
-        rows = rows.repartition(*series_cols, "bucket").dropDuplicates(
-            ["time", "node_name", "node_ip", "instance", "value", "_tags_key", *extra_tags, "bucket"])
+        keys = ["time", "node_name", "node_ip", "instance", "value", "_tags_key", *extra_tags, "bucket"]
+        if per_node:
+            rows = rows.repartition(*series_cols, "bucket")
+        rows = rows.dropDuplicates(keys)
     agg = (rows.groupBy(*series_cols, "bucket")
            .agg(_AGGREGATES[aggregate]("value").cast("double").alias("value")))
     if fill:
@@ -147,7 +155,7 @@ def node_rollup(points: DataFrame, measurement: str, lookback: str, now: dt.date
         series = ["node_ip", *series]
     else:
         points = filter_keys(points, wildcard=False, node_ip=ip)
-    return rollup(points, series, aggregate, lookback, now, extra_tags=extra, fill=fill)
+    return rollup(points, series, aggregate, lookback, now, extra_tags=extra, fill=fill, per_node=True)
 
 
 def application_rollup(points: DataFrame, ip: str, instance: str, lookback: str,
@@ -158,4 +166,4 @@ def application_rollup(points: DataFrame, ip: str, instance: str, lookback: str,
     nodes instead of grouping by node.  Points must be ``application`` points.
     """
     points = filter_keys(points, node_ip=ip, instance=instance)
-    return rollup(points, ["instance"], "sum", lookback, now, fill=fill)
+    return rollup(points, ["instance"], "sum", lookback, now, fill=fill, per_node=ip != WILDCARD)

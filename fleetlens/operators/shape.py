@@ -95,25 +95,55 @@ def sample_columns(measurement: str) -> list[str]:
     return ["time", *IDENTITY_TAGS, *spec.tags, *spec.fields]
 
 
-def shape(samples: DataFrame, measurement: str, distinct: bool = True) -> DataFrame:
-    """Records of one host input.
-
-    ``distinct`` makes exactly repeated sample rows give one record.
+def _entries(names, cast: str, constants: tuple[tuple[str, float], ...] = ()) -> Column:
+    """(key, value) entries of the named columns, NULL values left out."""
+    items = [F.struct(F.lit(n).alias("key"), F.col(n).cast(cast).alias("value")) for n in names]
+    items += [F.struct(F.lit(n).alias("key"), F.lit(float(v)).cast(cast).alias("value")) for n, v in constants]
+    if not items:
+        return F.array().cast(f"array<struct<key:string,value:{cast}>>")
+    return F.filter(F.array(*items), lambda e: e["value"].isNotNull())
+
+
+def shape_rows(samples: DataFrame, measurement: str) -> DataFrame:
+    """Records of one host input before de-duplication, tags and fields as entry arrays.
+
+    Entry arrays can be compared and hashed, unlike maps, so records of several
+    inputs can be merged and de-duplicated in one shuffle (see unique_records).
+    Distinct sample rows give distinct records: every column is the time, a tag or
+    a field, and NULL tags and fields are left out alike.
     """
     spec = HOST_INPUTS[measurement]
     cols = sample_columns(measurement)
     _require_columns(samples, cols, measurement)
-    rows = samples.select(*cols)
-    if distinct:
-        rows = rows.dropDuplicates()
-    return rows.select(
+    return samples.select(
         F.lit(measurement).alias("measurement"),
         F.col("time").cast("timestamp").alias("time"),
-        string_map((*IDENTITY_TAGS, *spec.tags)).alias("tag"),
-        double_map(spec.fields, spec.constant_fields).alias("field"),
+        _entries((*IDENTITY_TAGS, *spec.tags), "string").alias("_tag"),
+        _entries(spec.fields, "double", spec.constant_fields).alias("_field"),
+    )
+
+
+def unique_records(rows: DataFrame) -> DataFrame:
+    """Records from ``shape_rows`` (one input or a merge), each exact repeat once."""
+    return rows.dropDuplicates().select(
+        "measurement", "time",
+        F.map_from_entries("_tag").alias("tag"),
+        F.map_from_entries("_field").alias("field"),
     )
 
 
+def shape(samples: DataFrame, measurement: str, distinct: bool = True) -> DataFrame:
+    """Records of one host input.
+
+    ``distinct`` makes exactly repeated sample rows give one record.
+    """
+    rows = shape_rows(samples, measurement)
+    if distinct:
+        return unique_records(rows)
+    return rows.select("measurement", "time", F.map_from_entries("_tag").alias("tag"),
+                       F.map_from_entries("_field").alias("field"))
+
+
 def _split_list(include: str) -> list[str]:
     return include.split(";")
 

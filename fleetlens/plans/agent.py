@@ -15,9 +15,9 @@ from fleetlens.operators.routing import (
     route_records,
     route_table,
 )
-from fleetlens.operators.shape import HOST_INPUTS, union_inputs
+from fleetlens.operators.shape import union_inputs
 from fleetlens.plans.common import METRICS_TOPIC, prepare, table
-from fleetlens.plans.ingest import envelope_records, host_records
+from fleetlens.plans.ingest import all_host_records, envelope_records
 from fleetlens.session import run_dir
 from fleetlens.sinks.files import (
     documents,
@@ -44,7 +44,7 @@ def published_host_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host records nested per node, measurement and time, published on the metrics topic."""
     prepare(spark)
     out = run_dir(spark, "published")
-    records = union_inputs({m: host_records(spark, tables_dir, m) for m in HOST_INPUTS})
+    records = all_host_records(spark, tables_dir)
     envelopes = write_snapshot(to_envelopes(records, METRICS_TOPIC), f"{out}/envelopes")
     publish_messages(envelopes, f"{out}/messages")
     return envelopes
@@ -59,11 +59,14 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nine inputs of the agent merged: eight host inputs and the counter input."""
-    inputs = {m: host_records(spark, tables_dir, m) for m in HOST_INPUTS}
+    """The nine inputs of the agent merged: eight host inputs and the counter input.
+
+    Each input's records are labelled with its name; the host inputs are merged
+    first and their repeats removed in one shuffle.
+    """
+    host = all_host_records(spark, tables_dir)
     sums = sum_counters(parse_counters(table(spark, tables_dir, "counter_lines")))
-    inputs["application"] = counter_records(sums)
-    return union_inputs(inputs)
+    return host.unionByName(union_inputs({"application": counter_records(sums)}))
 
 
 def deliver(routed: DataFrame, out: str, console_limit: int = CONSOLE_LIMIT) -> None:

@@ -23,6 +23,8 @@ from fleetlens.operators.shape import (
     filter_devices,
     filter_interfaces,
     shape,
+    shape_rows,
+    unique_records,
 )
 from fleetlens.plans.common import METRICS_TOPIC, prepare, table
 from fleetlens.session import run_dir
@@ -90,6 +92,16 @@ def interface_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_records(spark, tables_dir, "interfaces")
 
 
+def all_host_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the eight host inputs merged, each exact repeat once, in one shuffle."""
+    prepare(spark)
+    rows = None
+    for measurement in HOST_INPUTS:
+        part = shape_rows(selected_samples(spark, tables_dir, measurement), measurement)
+        rows = part if rows is None else rows.unionByName(part)
+    return unique_records(rows)
+
+
 def all_host_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points of the eight host inputs merged, then de-duplicated in one shuffle."""
     merged = None

@@ -62,3 +62,37 @@ def test_filled_rollup_has_every_bucket_once(spark, sf001):
     assert per_series.where((F.col("n") != 2017) | (F.col("d") != 2017)).count() == 0
     first = dt.datetime(2024, 1, 24, tzinfo=dt.timezone.utc)
     assert rolled.where(F.col("bucket") < F.lit(first)).count() == 0
+
+
+def valid_counter_line(line: str):
+    """The line rule in plain Python: (key, value) or None."""
+    if line.count("|") != 1 or len(line.encode("utf-8")) > 4096:
+        return None
+    key, text = line.split("|")
+    body = text[1:] if text[:1] in ("+", "-") else text
+    if not body or any(c not in "0123456789" for c in body):
+        return None
+    value = int(text)
+    if not -(2 ** 63) <= value < 2 ** 63:
+        return None
+    return key, value
+
+
+# Made-up counter lines for the test, mixing valid and malformed forms.
+LINE = st.one_of(
+    st.text(alphabet="ab.|+-0123456789 \n５", max_size=12),
+    st.builds(lambda k, v: f"{k}|{v}", st.text(alphabet="aB. é", max_size=5),
+              st.integers(min_value=-(2 ** 64), max_value=2 ** 64)),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=30))
+def test_counter_lines_follow_the_rule(spark, lines):
+    from fleetlens.operators.counters import parse_counters
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(t, "n", "ip", line) for line in lines], schemas.COUNTER_LINES)
+    got = sorted((r.counter, r.increment) for r in parse_counters(df).collect())
+    want = sorted(v for v in (valid_counter_line(line) for line in lines) if v is not None)
+    assert got == want

@@ -96,3 +96,53 @@ def test_counter_lines_follow_the_rule(spark, lines):
     got = sorted((r.counter, r.increment) for r in parse_counters(df).collect())
     want = sorted(v for v in (valid_counter_line(line) for line in lines) if v is not None)
     assert got == want
+
+
+TAG_VALUE = st.one_of(st.text(alphabet="ab é0", max_size=4), st.integers(-5, 10 ** 6), st.none(), st.booleans())
+FIELD_VALUE = st.one_of(st.integers(-10 ** 12, 10 ** 12), st.floats(-1e6, 1e6, allow_nan=False).map(lambda x: round(x, 3)),
+                        st.text(max_size=3), st.none(), st.booleans())
+ELEMENT_DICT = st.fixed_dictionaries({
+    "time": st.sampled_from(["2024-01-02 03:04:05", "2024-01-02T03:04:05+02:00", "bad", None]),
+    "tag": st.dictionaries(st.sampled_from(["node_ip", "k", "ü"]), TAG_VALUE, max_size=3),
+    "field": st.dictionaries(st.sampled_from(["a", "b", "ç"]), FIELD_VALUE, max_size=3),
+})
+
+
+def expected_records(msg_id, body):
+    """What the reader should give for one made-up message, by Python's json module."""
+    import json
+
+    out = []
+    for item, e in enumerate(body["data"]):
+        t = e.get("time")
+        if t == "2024-01-02 03:04:05":
+            when = dt.datetime(2024, 1, 2, 3, 4, 5)
+        elif t == "2024-01-02T03:04:05+02:00":
+            when = dt.datetime(2024, 1, 2, 1, 4, 5)
+        else:
+            continue
+        tags = {k: (v if isinstance(v, str) else json.dumps(v)) for k, v in e["tag"].items() if v is not None}
+        fields = {k: float(v) for k, v in e["field"].items()
+                  if isinstance(v, (int, float)) and not isinstance(v, bool)}
+        out.append((msg_id, item, body["name"], when, tuple(sorted(tags.items())), tuple(sorted(fields.items()))))
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.lists(ELEMENT_DICT, max_size=3), st.booleans()), min_size=1, max_size=5))
+def test_envelope_reader_matches_python_json(spark, messages):
+    import json
+
+    from fleetlens.sources.envelopes import read_envelopes
+
+    rows, want = [], []
+    for msg_id, (elements, indented) in enumerate(messages):
+        body = {"name": "m", "version": 1, "data": [{k: v for k, v in e.items() if v is not None or k != "time"}
+                                                     for e in elements]}
+        text = json.dumps(body, indent="\t" if indented else None)
+        rows.append((msg_id, "fleet_metrics", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), text))
+        want += expected_records(msg_id, body)
+    read = read_envelopes(spark.createDataFrame(rows, schemas.ENVELOPES))
+    got = [(r.msg_id, r.item, r.measurement, r.time, tuple(sorted(r.tag.items())), tuple(sorted(r.field.items())))
+           for r in read.records.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

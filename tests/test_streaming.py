@@ -134,3 +134,15 @@ def test_failing_sink_does_not_stop_the_others(spark, sf001, tmp_path, monkeypat
     assert all(not isinstance(results[s], Exception) for s in ("messages", "documents", "points"))
     delivered = {r.sink for r in jobs.delivery_log(spark, out).select("sink").distinct().collect()}
     assert delivered == {"messages", "documents", "points"}
+
+
+def test_host_stream_repeated_rows_in_later_batch_add_nothing(spark, sf001, tmp_path):
+    samples = read_table(spark, sf001, "page_samples")
+    source, pts, ckpt = str(tmp_path / "src"), str(tmp_path / "pts"), str(tmp_path / "ckpt")
+    land = land_parts(samples, source, 2)
+    land(0)
+    land(1)
+    jobs.run_host_streams(spark, {"page": source}, pts, ckpt)
+    land(0)
+    jobs.run_host_streams(spark, {"page": source}, pts, ckpt)
+    same_rows(stored_points(spark, pts), host_points(samples, "page"), "tags")

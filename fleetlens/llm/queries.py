@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, language, near_texts, shards, url_rules, warc
+from fleetlens.llm import bpe, decontaminate, language, near_texts, near_vectors, shards, url_rules, warc
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import read_table
 
@@ -68,3 +68,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digests of the token ids of every document, and of the text they decode to."""
     return bpe.token_digests(read_table(spark, tables_dir, "documents"), tokenizer_config())
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate groups of all embeddings with equal labels."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items found in each document, with the number of edited words."""
+    return decontaminate.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

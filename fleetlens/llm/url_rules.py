@@ -11,6 +11,8 @@ from fleetlens.llm.tables import store
 # A token set must hold in this share of the labelled pages, which bounds the number of frequent tokens
 # by the tokens of a page divided by it, and its pages must be bad this often for a rule.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.6
+# Fewer pages than this say too little about a token set, however few are labelled.
+MIN_PAGES = 25
 # A rule must also beat the same rule with any one token less by this much.
 MIN_GAIN = 0.05
 _BAD = "label=bad"
@@ -56,7 +58,9 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     margin more often than without one of its tokens.  Returns ``rule_id``, ``items``, ``confidence``.
     """
     baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", _BAD)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(minSupport=MIN_SUPPORT, minConfidence=0.0, itemsCol="items").fit(baskets)
+    baskets = store(baskets, "baskets")
+    support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, baskets.count())))
+    model = FPGrowth(minSupport=support, minConfidence=0.0, itemsCol="items").fit(baskets)
     sets = store(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("double").alias("freq")), "itemsets")
     bad = (sets.where(F.array_contains("items", _BAD) & (F.size("items") > 1))
            .select(F.array_remove("items", _BAD).alias("items"), F.col("freq").alias("bad")))

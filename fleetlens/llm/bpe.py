@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import most_frequent, store
+
 # Entries of the shared table, about ten megabytes.
 TABLE_WORDS = 1 << 18
 # Bytes of text encoded at a time, and words a task keeps beyond the shared ones.
@@ -121,20 +123,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"])
 
 
-def frequent_words(docs: DataFrame, most: int = TABLE_WORDS) -> DataFrame:
-    """The most frequent words of all texts and their counts: as many whole counts as fit into ``most`` words."""
-    counts = docs.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.persist()
-    # One row for each distinct count, of which there are few.
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
-    total, least = 0, None
-    for row in by_count.toLocalIterator():
-        total += row["words"]
-        if total > most:
-            break
-        least = row["n"]
-    found = counts.where(F.col("n") >= least) if least is not None else counts.limit(0)
-    return found
+def count_words(docs: DataFrame) -> DataFrame:
+    """Every distinct word of all texts (``word``) and how often it occurs (``n``)."""
+    return docs.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def fit_encoder(docs: DataFrame, config: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -146,7 +137,7 @@ def fit_encoder(docs: DataFrame, config: str) -> tuple[list[bytes], np.ndarray,
             bounds = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))], ["word", "ids"])
 
-    table = frequent_words(docs).select("word").mapInArrow(encode, "word binary, ids array<int>").toArrow().combine_chunks()
+    table = most_frequent(store(count_words(docs), "words"), TABLE_WORDS).select("word").mapInArrow(encode, "word binary, ids array<int>").toArrow().combine_chunks()
     if not len(table):
         return [], np.zeros(0, np.int32), np.zeros(0, np.int64)
     ids = table["ids"].combine_chunks()

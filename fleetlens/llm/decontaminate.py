@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.words import mix, pieces, split
+from fleetlens.llm.words import Words, mix, pieces, split
 
 # A passage matches an item if at most this share of the item's words is edited.
 EDITS = 0.2
@@ -28,12 +29,20 @@ PASS_BYTES = 1 << 25
 
 _SEED_WORDS = 3
 _SLOTS = 1 << 20
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
 
 def allowed_edits(words: np.ndarray | int) -> np.ndarray | int:
     return np.floor(np.asarray(words) * EDITS + 1e-9).astype(np.int64)
 
 
+def plain_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+    """For runs of texts: the first row and the words, in lower case and without ASCII punctuation."""
+    for piece in pieces(pc.utf8_lower(texts)):
+        yield piece.first, split(piece._replace(data=_PLAIN.take(piece.data.astype(np.intp), mode="wrap")))
+
+
 def _seeds(hashes: np.ndarray) -> np.ndarray:
     """A hash of every three neighbouring words."""
     n = max(0, len(hashes) - _SEED_WORDS + 1)
@@ -79,7 +88,7 @@ class Passages:
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array):
         self.item_ids = item_ids
-        found = [w.hashes[lo:hi] for p in pieces(texts) for w in [split(p)] for lo, hi in zip(w.bounds[:-1], w.bounds[1:])]
+        found = [w.hashes[lo:hi] for _, w in plain_words(texts) for lo, hi in zip(w.bounds[:-1], w.bounds[1:])]
         size = np.array([len(h) for h in found], np.int64)
         self.rows = np.flatnonzero(size >= LEAST_WORDS)
         self.lengths = size[self.rows]
@@ -110,8 +119,7 @@ class Passages:
         rows, sizes, wide = [], [], []
         margin = int(allowed_edits(self.lengths.max()))
         span = np.arange(-margin, self.words.shape[1] + margin)
-        for piece in pieces(texts):
-            words = split(piece)
+        for first, words in plain_words(texts):
             seeds = _seeds(words.hashes)
             hits = np.flatnonzero(self.slots[(seeds & np.uint64(_SLOTS - 1)).astype(np.int64)])
             low, high = (np.searchsorted(self.seeds, seeds[hits], side) for side in ("left", "right"))
@@ -126,7 +134,7 @@ class Passages:
             at = start[:, None] + span
             inside = (at >= words.bounds[row][:, None]) & (at < words.bounds[row + 1][:, None]) & (span < (size + allowed_edits(size))[:, None])
             wide.append(np.where(inside, words.hashes[np.clip(at, 0, len(words.hashes) - 1)], np.uint64(1)))
-            rows.append(row + piece.first)
+            rows.append(row + first)
             sizes.append(size)
         if not rows:
             none = np.zeros(0, np.int64)
@@ -180,7 +188,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every item of ``benchmark`` (``item_id``, ``text``) that stands in a text of ``docs`` (``doc_id``, ``text``).
 
     An item matches where a run of the text's words is at most a fifth of the item's words away from it in
-    edits.  Returns ``doc_id``, ``item_id`` and ``edits``, one row for each pair.  Null and empty texts, and
+    edits; case and ASCII punctuation don't count.  Returns ``doc_id``, ``item_id`` and ``edits``, one row for each pair.  Null and empty texts, and
     items of fewer than ``LEAST_WORDS`` words, match nothing.
     """
     found = None

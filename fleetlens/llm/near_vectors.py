@@ -9,7 +9,6 @@ that share a filter are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,56 +18,64 @@ from pyspark.sql import functions as F
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.tables import block_pairs, store
 
-BLOCKS = 4
-# Filters that a pair at the threshold shares on average; the chance to share none is about exp(-SHARED).
-SHARED = 16
-# Vectors that a filter holds on average, and that meet in one task at most.
-FILTER_ROWS, SLICE_ROWS = 30, 4000
+BLOCKS, TURNS = 2, 16
+# Random pairs at the threshold that must all share a filter: about one pair in so many is missed.
+TRIALS = 3000
+# Vectors of one filter that meet in a task, in two slices of that many at most.
+SLICE_ROWS = 4000
 
 
 class Caps:
-    """The filters for vectors of ``size`` numbers: code words for each block, and the height to exceed."""
+    """The filters for vectors of ``size`` numbers: in each of several turned spaces, code words for each
+    block of coordinates, and the height to exceed."""
 
     def __init__(self, size: int, vectors: int, cosine: float):
         random = np.random.default_rng(size)
-        # More vectors get more and higher filters, so that a filter stays small; both follow from the count.
-        words, normal = 16, NormalDist()
-        while True:
-            height = normal.inv_cdf(1 - self._filters(words, cosine) / words ** BLOCKS)
-            if words >= 64 or vectors * (1 - normal.cdf(height)) <= FILTER_ROWS:
-                break
-            words += 4
-        self.height, self.cuts = height / np.sqrt(size), np.linspace(0, size, BLOCKS + 1).astype(int)
-        self.turn = np.linalg.qr(random.normal(size=(size, size)))[0]
+        # More vectors get more and so higher filters, which keeps a filter's share of them small.
+        words = int(np.clip(64 * (vectors / 50_000) ** 0.25, 32, 256))
+        cuts = np.linspace(0, size, BLOCKS + 1).astype(int)
+        self.blocks = [slice(*cut) for cut in zip(cuts[:-1], cuts[1:])]
+        self.turns = [np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(TURNS)]
         self.words = []
-        for low, high in zip(self.cuts[:-1], self.cuts[1:]):
-            word = random.normal(size=(words, max(1, high - low)))[:, :high - low]
-            self.words.append((word / np.maximum(np.linalg.norm(word, axis=1, keepdims=True), 1e-9) * np.sqrt((high - low) / size)).T)
-
-    @staticmethod
-    def _filters(words: int, cosine: float) -> float:
-        """How many filters a vector must join for ``SHARED`` common ones at the threshold."""
-        normal, filters = NormalDist(), 2.0 * SHARED
-        for _ in range(30):
-            height = normal.inv_cdf(1 - min(0.4, filters / words ** BLOCKS))
-            heights = height + (np.arange(400) + 0.5) / 100
-            weight = np.exp(-heights ** 2 / 2)
-            both = np.array([1 - normal.cdf((height - cosine * h) / np.sqrt(1 - cosine ** 2)) for h in heights])
-            filters = SHARED / ((weight * both).sum() / weight.sum())
-        return min(filters, 0.4 * words ** BLOCKS)
+        for _ in range(TURNS):
+            code = [random.normal(size=(b.stop - b.start, words)) for b in self.blocks]
+            self.words.append([c / np.maximum(np.linalg.norm(c, axis=0), 1e-9) / np.sqrt(BLOCKS) for c in code])
+        self.height = self._height(random, size, cosine)
+
+    def _height(self, random: np.random.Generator, size: int, cosine: float) -> float:
+        """The largest height at which each of ``TRIALS`` random pairs at ``cosine`` shares a filter."""
+        one, other = random.normal(size=(2, TRIALS, size))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (other * one).sum(axis=1, keepdims=True) * one
+        other = cosine * one + np.sqrt(1 - cosine ** 2) * other / np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+        best = np.full(TRIALS, -1.0)
+        for turn, code in zip(self.turns, self.words):
+            for first in range(0, TRIALS, 100):
+                part = slice(first, first + 100)
+                sums = []
+                for vectors in (one[part] @ turn, other[part] @ turn):
+                    total = np.zeros((len(vectors), 1))
+                    for block, word in zip(self.blocks, code):
+                        total = (total[:, :, None] + (vectors[:, block] @ word)[:, None, :]).reshape(len(vectors), -1)
+                    sums.append(total)
+                best[part] = np.maximum(best[part], np.minimum(*sums).max(axis=1))
+        return float(best.min())
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and filter of every direction that a vector (of length 1) exceeds the height towards."""
-        turned = vectors @ self.turn
-        parts = [turned[:, low:high] @ word for low, high, word in zip(self.cuts[:-1], self.cuts[1:], self.words)]
-        row, code, height = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        for k, part in enumerate(parts):
-            # What the blocks to come can add at most.
-            rest = sum((p.max(axis=1) for p in parts[k + 1:]), np.zeros(len(vectors)))
-            total = height[:, None] + part[row]
-            at, word = np.nonzero(total >= (self.height - rest)[row][:, None])
-            row, code, height = row[at], code[at] * part.shape[1] + word, total[at, word]
-        return row, code
+        found = []
+        for number, (turn, code) in enumerate(zip(self.turns, self.words)):
+            turned = vectors @ turn
+            parts = [turned[:, block] @ word for block, word in zip(self.blocks, code)]
+            row, name, height = np.arange(len(vectors)), np.full(len(vectors), number), np.zeros(len(vectors))
+            for k, part in enumerate(parts):
+                # What the blocks to come can add at most.
+                rest = sum((p.max(axis=1) for p in parts[k + 1:]), np.zeros(len(vectors)))
+                total = height[:, None] + part[row]
+                at, word = np.nonzero(total >= (self.height - rest)[row][:, None])
+                row, name, height = row[at], name[at] * part.shape[1] + word, total[at, word]
+            found.append((row, name))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

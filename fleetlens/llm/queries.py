@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontaminate, language, near_texts, near_vectors, shards, url_rules, warc
+from fleetlens.llm import bpe, decontaminate, language, near_texts, near_vectors, repeats, scoring, shards, url_rules, warc
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import read_table
 
@@ -78,3 +78,15 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items found in each document, with the number of edited words."""
     return decontaminate.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has, as counts and a digest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is, by a model trained on six sevenths of them and by word counts alone."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", part_of("doc_id", 7) == 2)
+    return scoring.score_texts(docs)

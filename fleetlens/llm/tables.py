@@ -33,3 +33,16 @@ def block_pairs(rows: DataFrame, keys: list[str], row_id: str, weight: str, most
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     return (dealt.withColumn("low", F.least("slice", "other")).withColumn("high", F.greatest("slice", "other"))
             .drop("parts", "other"))
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: every row down to the least ``n`` that keeps them within ``most``."""
+    # One row for each distinct count, of which there are few; at most ``most`` are read.
+    by_count = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
+    total, least = 0, None
+    for row in by_count.toLocalIterator():
+        total += row["rows"]
+        if total > most:
+            break
+        least = row["n"]
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least)

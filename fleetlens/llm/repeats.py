@@ -12,6 +12,7 @@ each block and range, the way a shuffle has one segment for each of its map and
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -312,8 +313,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = block.data[~gone].tobytes()
             bounds = (block.bounds - sums[block.bounds]).tolist()
             yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low]), pa.array(spans[high] - spans[low]),
-                                   pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                                   pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+                                   pa.array([zlib.crc32(block.data[a:b]) for a, b in zip(low, high)], pa.int64())],
+                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text_crc32"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -321,7 +323,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Every byte that such a string covers goes; strings are judged on
     the texts as given, not on what is left of them, and never reach over two documents.  Returns ``doc_id``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``, the bytes that stay.  A null
+    ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept``, the bytes that stay, and the
+    ``text_crc32`` of the text as given.  A null
     text is an empty one.  Rows that repeat an id do not count as different documents.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -335,4 +338,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .groupBy("block").agg(F.collect_list(F.struct("part", "masks")).alias("judged")))
     return (blocks.join(found, "block", "left").join(judged, "block", "left")
             .withColumn("found", F.coalesce("found", F.array()))
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_crc32 long"))
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with each text cut by ``remove_repeats``; rows of which nothing is left go.
+
+    All other columns pass through.  A character that is cut into goes as a whole.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pa.array([t.decode(errors="ignore") for t in batch.column(2).to_pylist()], pa.string())
+            yield pa.record_batch([batch.column(0), batch.column(1), text], ["doc_id", "_crc", "_kept"])
+
+    cut = (remove_repeats(docs).select("doc_id", "text_crc32", "kept").mapInArrow(decode, "doc_id long, _crc long, _kept string")
+           .where("_kept != ''").dropDuplicates(["doc_id", "_crc"]))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return (docs.withColumn("_crc", crc).drop("text").join(cut, ["doc_id", "_crc"]).withColumnRenamed("_kept", "text").select(*docs.columns))

@@ -27,7 +27,9 @@ from fleetlens.llm.words import Piece, mix, pieces
 
 LENGTH = 50
 GRAM = 16
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
+# Ranges that a task takes one after the other from the part it has got, which bounds its memory.
+FINE = 64
 # Neighbouring strings in a run, whose fates fit into the bits of a number.
 _RUN = 64
 _FACTOR = np.uint64(0x9E3779B97F4A7C17)
@@ -48,6 +50,24 @@ class Runs(NamedTuple):
     row: np.ndarray
 
 
+_STEP = 1 << 18
+_POWERS, _INVERSES = (np.multiply.accumulate(np.array([1] + [base] * (_STEP + 256), np.uint64))
+                      for base in (int(_FACTOR), pow(int(_FACTOR), -1, 1 << 64)))
+
+
+def _span_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the short byte strings that begin at the rising places ``start``."""
+    found = np.empty(len(start), np.uint64)
+    cuts = np.searchsorted(start, np.arange(0, len(data) + _STEP, _STEP))
+    for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        part = data[number * _STEP:(number + 1) * _STEP + 255]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(codes(part) * _POWERS[:len(part)], out=sums[1:])
+        at = start[a:b] - number * _STEP
+        found[a:b] = (sums[at + size[a:b]] - sums[at]) * _INVERSES[at]
+    return mix(found, 3) ^ mix(size.astype(np.uint64))
+
+
 def _sliding_hash(values: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every ``width`` (a power of two) neighbouring values."""
     factor = [int(_FACTOR)]
@@ -185,11 +205,7 @@ class Block:
         marked = np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)[self.code]
         self.runs = Runs(*(x[marked] for x in self.runs))
         start, count, key, row = self.runs
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        powers = np.multiply.accumulate(np.where(np.arange(len(self.data) + 1) == 0, np.uint64(1), _FACTOR))
-        np.cumsum(codes(self.data) * powers[:-1], out=sums[1:])
-        inverse = np.multiply.accumulate(np.where(np.arange(len(self.data) + 1) == 0, np.uint64(1), np.uint64(pow(int(_FACTOR), -1, 1 << 64))))
-        text = mix((sums[start + count + LENGTH - 1] - sums[start]) * inverse[start], 3) ^ mix(count.astype(np.uint64))
+        text = _span_hashes(self.data, start, count + LENGTH - 1)
         order = np.lexsort((self.ids[row], text, key))
         new = np.ones(len(order), bool)
         new[1:] = (text[order][1:] != text[order][:-1]) | (key[order][1:] != key[order][:-1])
@@ -241,23 +257,43 @@ def _send_texts(parts: int):
                 block = Block(row)
                 block.select(row["found"])
                 start, count, key, owner = (x[block.first] for x in block.runs)
-                cuts = _parts(key, parts)
+                cuts = _parts(key, parts * FINE)
                 size = count + LENGTH - 1
                 rows = []
-                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                for k in range(parts):
+                    fine = cuts[k * FINE:(k + 1) * FINE + 1]
+                    a, b = fine[0], fine[-1]
                     if b > a:
-                        rows.append((k, row["block"], block.ids[owner[a:b]].tobytes(), count[a:b].astype(np.uint8).tobytes(),
+                        rows.append((k, row["block"], (fine - a).tobytes(), block.ids[owner[a:b]].tobytes(), count[a:b].astype(np.uint8).tobytes(),
                                      block.data[np.repeat(start[a:b] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())].tobytes()))
                 if rows:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "ids", "counts", "texts"])
+                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "cuts", "ids", "counts", "texts"])
     return send
 
 
 def _judge_texts(table: pa.Table) -> pa.Table:
     """For each text of each block the strings, as bits, that also start in a document with a smaller id."""
-    ids = np.concatenate([np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()])
-    count = np.concatenate([np.frombuffer(x, np.uint8) for x in table["counts"].to_pylist()]).astype(np.int64)
-    data = np.concatenate([np.frombuffer(x, np.uint8) for x in table["texts"].to_pylist()])
+    rows = []
+    for row in table.to_pylist():
+        count = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
+        ends = np.append(0, np.cumsum(count + LENGTH - 1))
+        rows.append((np.frombuffer(row["cuts"], np.int64), np.frombuffer(row["ids"], np.int64), count, np.frombuffer(row["texts"], np.uint8), ends))
+    masks: list[list[bytes]] = [[] for _ in rows]
+    for fine in range(FINE):
+        spans = [(c[fine], c[fine + 1]) for c, *_ in rows]
+        if not any(b > a for a, b in spans):
+            continue
+        found = _judge(np.concatenate([r[1][a:b] for r, (a, b) in zip(rows, spans)]), np.concatenate([r[2][a:b] for r, (a, b) in zip(rows, spans)]),
+                       np.concatenate([r[3][r[4][a]:r[4][b]] for r, (a, b) in zip(rows, spans)]))
+        at = 0
+        for own, (a, b) in zip(masks, spans):
+            own.append(found[at:at + b - a].tobytes())
+            at += b - a
+    return pa.table({"block": table["block"], "part": table["part"], "masks": pa.array([b"".join(m) for m in masks], pa.binary())})
+
+
+def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The masks for texts of ``count`` strings each, end to end in ``data``, in documents ``ids``."""
     size = count + LENGTH - 1
     begin = np.cumsum(size) - size
     whole = data.tobytes()
@@ -282,9 +318,7 @@ def _judge_texts(table: pa.Table) -> pa.Table:
         at = np.repeat(place[member] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
         np.minimum.at(best, (np.repeat(owner[member], strings), at), np.repeat(np.repeat(smallest, n), strings))
     bits = np.uint64(1) << np.arange(_RUN, dtype=np.uint64)
-    masks = np.concatenate([((best[text[i:i + 50_000]] < ids[i:i + 50_000, None]) * bits).sum(axis=1, dtype=np.uint64) for i in range(0, len(ids), 50_000)])
-    cuts = np.cumsum([0, *(len(x) for x in table["counts"].to_pylist())])
-    return pa.table({"block": table["block"], "part": table["part"], "masks": pa.array([masks[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+    return np.concatenate([((best[text[i:i + 50_000]] < ids[i:i + 50_000, None]) * bits).sum(axis=1, dtype=np.uint64) for i in range(0, len(ids), 50_000)])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,18 +331,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A text's mask is that of its smallest document in the block; all others have it from that one.
             later = block.ids[owner] > block.ids[block.runs.row[block.first]][block.text]
             mask = np.where(later, ~np.uint64(0), masks[block.text])
-            change = np.zeros(len(block.data) + 1, np.int64)
+            change = np.zeros(len(block.data) + 1, np.int32)
             for bit in range(int(count.max(initial=0))):
                 at = start[(mask >> np.uint64(bit) & np.uint64(1) == 1) & (bit < count)] + bit
                 np.add.at(change, at, 1)
                 np.add.at(change, at + LENGTH, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            sums = np.concatenate([[0], np.cumsum(gone)])
+            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+            sums = np.append(0, np.cumsum(gone))
             first = gone.copy()
             first[1:] &= ~gone[:-1]
             inner = block.bounds[:-1][block.bounds[:-1] < len(gone)]
             first[inner] = gone[inner]
-            spans = np.concatenate([[0], np.cumsum(first)])
+            spans = np.append(0, np.cumsum(first))
             low, high = block.bounds[:-1], block.bounds[1:]
             kept = block.data[~gone].tobytes()
             bounds = (block.bounds - sums[block.bounds]).tolist()
@@ -333,7 +367,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     flags = sent.groupBy("part").applyInArrow(_flag_keys, "block string, part long, n long, flags binary")
     found = store(flags.groupBy("block").agg(F.collect_list(F.struct("part", "n", "flags")).alias("found")), "flags")
     shared = blocks.join(found, "block")
-    texts = shared.mapInArrow(_send_texts(parts), "part long, block string, ids binary, counts binary, texts binary")
+    texts = shared.mapInArrow(_send_texts(parts), "part long, block string, cuts binary, ids binary, counts binary, texts binary")
     judged = (texts.groupBy("part").applyInArrow(_judge_texts, "block string, part long, masks binary")
               .groupBy("block").agg(F.collect_list(F.struct("part", "masks")).alias("judged")))
     return (blocks.join(found, "block", "left").join(judged, "block", "left")

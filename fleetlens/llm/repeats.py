@@ -27,7 +27,7 @@ from fleetlens.llm.words import Piece, mix, pieces
 
 LENGTH = 50
 GRAM = 16
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 # Ranges that a task takes one after the other from the part it has got, which bounds its memory.
 FINE = 64
 # Neighbouring strings in a run, whose fates fit into the bits of a number.
@@ -175,7 +175,7 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packer = zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor(level=5)
     for batch in batches:
         for piece in pieces(batch.column(1), BLOCK_BYTES):
             ids = batch.column(0).slice(piece.first, piece.last - piece.first).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -230,7 +230,9 @@ def _send_keys(parts: int):
                 np.minimum.at(low, block.code, ids)
                 np.maximum.at(high, block.code, ids)
                 cuts = _parts(block.keys, parts)
-                rows = [(k, row["block"], block.keys[a:b].tobytes(), np.packbits((low != high)[a:b]).tobytes())
+                # Which part a key is in tells its leading bits; of the rest 32 bits do, as a chance match only costs a look.
+                short = (block.keys * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
+                rows = [(k, row["block"], short[a:b].tobytes(), np.packbits((low != high)[a:b]).tobytes())
                         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 if rows:
                     yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "keys", "many"])
@@ -239,7 +241,7 @@ def _send_keys(parts: int):
 
 def _flag_keys(table: pa.Table) -> pa.Table:
     """Which keys occur in more than one document."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+    keys = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
     many = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(k)) for m, k in zip(table["many"].to_pylist(), keys)]
     everything = np.sort(np.concatenate(keys))
     again = np.unique(everything[1:][everything[1:] == everything[:-1]])
@@ -252,6 +254,7 @@ def _flag_keys(table: pa.Table) -> pa.Table:
 
 def _send_texts(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
@@ -266,6 +269,7 @@ def _send_texts(parts: int):
                     if b > a:
                         rows.append((k, row["block"], (fine - a).tobytes(), block.ids[owner[a:b]].tobytes(), count[a:b].astype(np.uint8).tobytes(),
                                      block.data[np.repeat(start[a:b] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())].tobytes()))
+                        rows[-1] = (*rows[-1][:-1], packer.compress(rows[-1][-1]))
                 if rows:
                     yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "cuts", "ids", "counts", "texts"])
     return send
@@ -273,11 +277,11 @@ def _send_texts(parts: int):
 
 def _judge_texts(table: pa.Table) -> pa.Table:
     """For each text of each block the strings, as bits, that also start in a document with a smaller id."""
-    rows = []
+    rows, unpacker = [], zstandard.ZstdDecompressor()
     for row in table.to_pylist():
         count = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
         ends = np.append(0, np.cumsum(count + LENGTH - 1))
-        rows.append((np.frombuffer(row["cuts"], np.int64), np.frombuffer(row["ids"], np.int64), count, np.frombuffer(row["texts"], np.uint8), ends))
+        rows.append((np.frombuffer(row["cuts"], np.int64), np.frombuffer(row["ids"], np.int64), count, np.frombuffer(unpacker.decompress(row["texts"]), np.uint8), ends))
     masks: list[list[bytes]] = [[] for _ in rows]
     for fine in range(FINE):
         spans = [(c[fine], c[fine + 1]) for c, *_ in rows]
@@ -337,16 +341,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(change, at, 1)
                 np.add.at(change, at + LENGTH, -1)
             gone = np.cumsum(change[:-1], dtype=np.int32) > 0
-            sums = np.append(0, np.cumsum(gone))
+            sums = np.append(0, np.cumsum(gone, dtype=np.int32))
             first = gone.copy()
             first[1:] &= ~gone[:-1]
             inner = block.bounds[:-1][block.bounds[:-1] < len(gone)]
             first[inner] = gone[inner]
-            spans = np.append(0, np.cumsum(first))
+            spans = np.append(0, np.cumsum(first, dtype=np.int32))
             low, high = block.bounds[:-1], block.bounds[1:]
             kept = block.data[~gone].tobytes()
             bounds = (block.bounds - sums[block.bounds]).tolist()
-            yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low]), pa.array(spans[high] - spans[low]),
+            yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low], pa.int64()), pa.array(spans[high] - spans[low], pa.int64()),
                                    pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
                                    pa.array([zlib.crc32(block.data[a:b]) for a, b in zip(low, high)], pa.int64())],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text_crc32"])

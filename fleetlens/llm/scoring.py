@@ -1,7 +1,7 @@
 """A hashed maximum-entropy language model over words, with classes, trained across the cluster.
 
 The probability of a word is that of its class times that of the word in its class.  Both are softmax layers
-over the word before, the pair before, and the words two to four places back.  The most frequent words have
+over the word before, the pair before, and the words two and three places back.  The most frequent words have
 classes of ``CLASS_WORDS``; all others form one class, in which add-one counts of the whole corpus decide.
 """
 
@@ -23,7 +23,7 @@ CLASSES, CLASS_WORDS = 64, 64
 TABLE_WORDS = 1 << 18
 # Passes of gradient updates; each takes a share of the training texts, together all of them.
 ROUNDS = 3
-RATE, BATCH = 0.3, 8192
+RATE, BATCH = 0.3, 4096
 
 _END = np.uint64(0x9AE16A3B2F90404F)
 _HEAD = CLASSES * CLASS_WORDS
@@ -89,7 +89,7 @@ def features(tokens: np.ndarray, rank: np.ndarray, bounds: np.ndarray) -> tuple[
     symbol = np.where((rank >= 0) & (rank < _HEAD), rank, _HEAD + (tokens & np.uint64(1023)).astype(np.int64))
     start = np.repeat(bounds[:-1], np.diff(bounds))
     at = np.arange(len(tokens))
-    before = np.stack([np.where(at - back >= start, symbol[np.maximum(at - back, 0)], _SYMBOLS - 1) for back in (1, 2, 3, 4)])
+    before = np.stack([np.where(at - back >= start, symbol[np.maximum(at - back, 0)], _SYMBOLS - 1) for back in (1, 2, 3)])
     pair = mix((before[0] * _SYMBOLS + before[1]).astype(np.uint64)) % np.uint64(_PAIRS)
     rows = np.stack([before[0], *(before[1:] + _SYMBOLS), pair.astype(np.int64) + 2 * _SYMBOLS])
     return rows.astype(np.uint16), before
@@ -99,15 +99,15 @@ def _inner_rows(group: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.stack([(mix((group * _SYMBOLS + b).astype(np.uint64), k) % np.uint64(_INNER)).astype(np.uint16) for k, b in enumerate(before[:2])])
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log-probabilities for each token, from the sum of its features' weights."""
+def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the exponentials of its features' summed weights, and the sums of these."""
     total = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         total += weights.take(row, axis=0)
     total += bias
     total -= total.max(axis=1, keepdims=True)
-    total -= np.log(np.exp(total).sum(axis=1, keepdims=True))
-    return total
+    np.exp(total, out=total)
+    return total, total.sum(axis=1)
 
 
 def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -117,12 +117,12 @@ def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarra
     out = np.empty(len(rank))
     for first in range(0, len(rank), BATCH):
         part = slice(first, first + BATCH)
-        table = _softmax(model.classes, rows[:, part], model.class_bias)
-        out[part] = table[np.arange(len(table)), group[part]]
+        table, whole = _odds(model.classes, rows[:, part], model.class_bias)
+        out[part] = np.log(np.maximum(table[np.arange(len(table)), group[part]], 1e-37) / whole)
         known = np.flatnonzero(head[part]) + first
         if len(known):
-            table = _softmax(model.words, _inner_rows(group[known], before[:, known]), model.word_bias[group[known]])
-            out[known] += table[np.arange(len(known)), rank[known] % CLASS_WORDS]
+            table, whole = _odds(model.words, _inner_rows(group[known], before[:, known]), model.word_bias[group[known]])
+            out[known] += np.log(np.maximum(table[np.arange(len(known)), rank[known] % CLASS_WORDS], 1e-37) / whole)
     return out
 
 
@@ -142,13 +142,15 @@ def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, r
     group = np.where(head, rank // CLASS_WORDS, CLASSES)
     for first in range(0, len(rank), BATCH):
         part = slice(first, first + BATCH)
-        error = np.exp(_softmax(model.classes, rows[:, part], model.class_bias))
+        error, whole = _odds(model.classes, rows[:, part], model.class_bias)
+        error /= whole[:, None]
         error[np.arange(len(error)), group[part]] -= 1
         _update(model.classes, seen[0], rows[:, part], error)
         known = np.flatnonzero(head[part]) + first
         if len(known):
             inner = _inner_rows(group[known], before[:, known])
-            error = np.exp(_softmax(model.words, inner, model.word_bias[group[known]]))
+            error, whole = _odds(model.words, inner, model.word_bias[group[known]])
+            error /= whole[:, None]
             error[np.arange(len(known)), rank[known] % CLASS_WORDS] -= 1
             _update(model.words, seen[1], inner, error)
 

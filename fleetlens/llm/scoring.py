@@ -127,13 +127,14 @@ def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarra
 
 
 def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One Adagrad step; a feature's step size follows from the squares of its own gradients."""
+    """One Adagrad step; no weight moves by more than ``RATE``, however many tokens share its feature."""
     for row in rows:
         order = np.argsort(row, kind="stable")
         names, first = np.unique(row[order], return_index=True)
         slope = np.add.reduceat(error[order], first, axis=0)
-        seen[names] += (slope * slope).mean(axis=1)
-        weights[names] -= RATE * slope / np.sqrt(seen[names] + 1.0)[:, None]
+        squares = seen[names] + slope * slope
+        seen[names] = squares
+        weights[names] -= RATE * slope / np.sqrt(squares + 1)
 
 
 def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> None:
@@ -158,7 +159,7 @@ def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, r
 def _train_round(model: Model, vocabulary: Vocabulary):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*(w.astype(np.float32) for w in model))
-        seen, count = (np.zeros(len(own.classes), np.float32), np.zeros(len(own.words), np.float32)), 0
+        seen, count = (np.zeros_like(own.classes), np.zeros_like(own.words)), 0
         for batch in batches:
             for _, tokens, bounds in text_tokens(batch.column(0)):
                 rank = vocabulary.ranks(tokens)
@@ -168,7 +169,7 @@ def _train_round(model: Model, vocabulary: Vocabulary):
             # Each feature's change weighs as much as the task has seen of it.
             for name, new, old, weight in (("classes", own.classes, model.classes, seen[0]), ("words", own.words, model.words, seen[1])):
                 yield pa.record_batch([pa.array([name]), pa.array([(new - old).astype(np.float16).tobytes()], pa.binary()),
-                                       pa.array([weight.astype(np.float32).tobytes()], pa.binary())], ["layer", "change", "weight"])
+                                       pa.array([weight.sum(axis=1).tobytes()], pa.binary())], ["layer", "change", "weight"])
     return train
 
 

@@ -12,6 +12,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.time import utc_date
@@ -36,7 +37,18 @@ def write_points(points: DataFrame, path: str, mode: str = "append") -> None:
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """The points table as written by ``write_points``, without the date column."""
-    return spark.read.parquet(path).select(*schemas.POINT_COLUMNS)
+    return read_dated_points(spark, path).select(*schemas.POINT_COLUMNS)
+
+
+def read_dated_points(spark: SparkSession, path: str, measurement: str | None = None) -> DataFrame:
+    """Stored points with their date, of a whole store or of the folder of one ``measurement``.
+
+    The schema is given, so that a folder without a file yet reads as empty and measurement names stay
+    as written; the empty name is stored as a missing one.
+    """
+    fields = [f for f in schemas.POINTS.fields if measurement is None or f.name != "measurement"]
+    stored = spark.read.schema(T.StructType([*fields, T.StructField("date", T.DateType())])).parquet(path)
+    return stored.withColumn("measurement", F.coalesce("measurement", F.lit("")) if measurement is None else F.lit(measurement))
 
 
 def documents(records: DataFrame) -> DataFrame:

@@ -201,7 +201,7 @@ def _undelivered(spark: SparkSession, batch: DataFrame, log_path: str, batch_id:
     if bounds is None or bounds["lo"] is None:
         return first
     margin = F.expr(f"INTERVAL {window}")
-    log = (spark.read.parquet(log_path)
+    log = (spark.read.schema("msg_id long, arrived timestamp, batch long").parquet(log_path)
            .where((F.col("batch") != F.lit(batch_id))
                   & (F.col("arrived") >= F.lit(bounds["lo"]) - margin)
                   & (F.col("arrived") <= F.lit(bounds["hi"]) + margin))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.functions.time import utc_date
 from fleetlens.operators.points import tags_key
-from fleetlens.sinks.files import read_points, write_points
+from fleetlens.sinks.files import read_dated_points, read_points, write_points
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,9 +86,7 @@ def append_new_points(points: DataFrame, path: str, measurement: str | None = No
     fresh = keyed.dropDuplicates(key_cols)
     target = path if measurement is None else f"{path}/measurement={measurement}"
     if exists(spark, target):
-        stored = spark.read.parquet(target)
-        if measurement is not None:
-            stored = stored.withColumn("measurement", F.lit(measurement))
+        stored = read_dated_points(spark, target, measurement)
         touched = fresh.select("measurement", "date").distinct()
         stored = (stored.join(touched, ["measurement", "date"], "left_semi")
                   .withColumn("_tags_key", tags_key(F.col("tags"))))

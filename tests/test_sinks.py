@@ -77,3 +77,27 @@ def test_snapshot_refuses_to_overwrite(spark, tmp_path):
     except Exception:
         return
     raise AssertionError("a snapshot folder was written twice")
+
+
+def test_points_read_back_with_their_measurement_names(spark, tmp_path):
+    from fleetlens import schemas
+    from fleetlens.sinks.files import read_points, write_points
+
+    time = dt.datetime(2024, 1, 1, 12)
+    rows = [(name, time, "n", "1.1.1.1", "idle", {}, 1.0) for name in ("", "007", "7")]
+    write_points(spark.createDataFrame(rows, schemas.POINTS), str(tmp_path / "points"))
+    assert sorted(r.measurement for r in read_points(spark, str(tmp_path / "points")).collect()) == ["", "007", "7"]
+
+
+def test_points_are_appended_after_a_first_batch_without_any(spark, tmp_path):
+    from fleetlens import schemas
+    from fleetlens.sinks.files import read_points
+    from fleetlens.streaming.snapshots import append_new_points
+
+    path, time = str(tmp_path / "points"), dt.datetime(2024, 1, 1, 12)
+    append_new_points(spark.createDataFrame([], schemas.POINTS), path)
+    (tmp_path / "points" / "_temporary" / "0").mkdir(parents=True, exist_ok=True)
+    some = spark.createDataFrame([("cpu", time, "n", "1.1.1.1", "idle", {}, 1.0)], schemas.POINTS)
+    append_new_points(some, path)
+    append_new_points(some, path)
+    assert read_points(spark, path).count() == 1

@@ -9,12 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.names import WILDCARD, placement_key
-from fleetlens.functions.time import server_time, to_utc_literal
+from fleetlens.functions.time import parse_duration, server_time, to_utc_literal, utc_date
 from fleetlens.operators.rollups import filter_keys, filter_lookback
 
 # Default lookback of the periodic placement sync.
@@ -134,6 +134,27 @@ def key_list(spark, keys: list[str]) -> DataFrame:
     return spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "seq long, key string")
 
 
+def node_outages(points: DataFrame, now: dt.datetime, silence: str = PLACEMENT_LOOKBACK) -> DataFrame:
+    """Every stretch of more than ``silence`` that a node went without a heartbeat, up to ``now``.
+
+    ``back`` is the heartbeat that ended it, NULL while it goes on; ``seconds`` is its length so
+    far.  Neighbours are found within each node and day, then between the last and first heartbeats
+    of a node's days, so that no task sorts the whole history of a node.
+    """
+    beats = (points.where((F.col("measurement") == F.lit("node")) & (F.col("node_ip") != F.lit(""))
+                          & (F.col("time") <= F.lit(to_utc_literal(now))))
+             .select("node_ip", utc_date("time").alias("_day"), "time").distinct())
+    in_day = beats.select("node_ip", F.col("time").alias("last_seen"), F.lead("time").over(
+        Window.partitionBy("node_ip", "_day").orderBy("time")).alias("back")).where(F.col("back").isNotNull())
+    days = beats.groupBy("node_ip", "_day").agg(F.min("time").alias("_first"), F.max("time").alias("last_seen"))
+    between = days.select("node_ip", "last_seen", F.lead("_first").over(
+        Window.partitionBy("node_ip").orderBy("_day")).alias("back"))
+    until = F.coalesce("back", F.lit(to_utc_literal(now)))
+    micros = F.unix_micros(until) - F.unix_micros("last_seen")
+    return (in_day.unionByName(between).withColumn("seconds", micros / F.lit(1e6))
+            .where(F.col("seconds") > F.lit(parse_duration(silence).total_seconds())))
+
+
 # ---------------------------------------------------------------- placements
 
 
@@ -248,6 +269,19 @@ def list_node_instances(points: DataFrame, ip: str = WILDCARD) -> DataFrame:
         F.sort_array(F.collect_set(F.when(selected, F.col("instance")))).alias("instances"))
 
 
+def list_instances_by_node(points: DataFrame, ips: list[str]) -> DataFrame:
+    """Sorted distinct field names per host measurement for each address of ``ips``, taken literally.
+
+    Each address has a row for every measurement of the fleet, with an empty list where it
+    reports none.  One scan and one grouping serve all addresses.
+    """
+    host = points.where(F.col("measurement") != F.lit("application"))
+    lists = [F.struct(F.lit(ip).alias("ip"), F.sort_array(F.collect_set(
+        F.when(F.col("node_ip") == F.lit(ip), F.col("instance")))).alias("instances")) for ip in ips]
+    return (host.groupBy("measurement").agg(F.array(*lists).alias("_nodes"))
+            .select("measurement", F.inline("_nodes")).select("ip", "measurement", "instances"))
+
+
 def list_application_instances(points: DataFrame, ip: str) -> DataFrame:
     """Distinct non-empty counter keys one node (or ``all``) has reported, at any time."""
     app = points.where(F.col("measurement") == F.lit("application"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.names import WILDCARD
@@ -36,6 +36,9 @@ HOST_ROLLUPS: dict[str, tuple[str, tuple[str, ...]]] = {
     "interfaces": ("mean", ("interface",)),
 }
 
+# Tags that tell the series of one node and field apart, over all host rollups.
+SERIES_TAGS = ("mount_point", "device_name", "interface")
+
 _AGGREGATES = {"mean": F.avg, "max": F.max, "sum": F.sum, "min": F.min}
 
 
@@ -74,22 +77,22 @@ def fill_buckets(agg: DataFrame, series_cols: list[str], first: dt.datetime,
                  last: dt.datetime, width: dt.timedelta) -> DataFrame:
     """One row per series and grid bucket, ordered by series then newest bucket first.
 
-    Only the aggregated (non-empty) rows are shuffled: they are range-partitioned by
-    series, so each series sits whole in one partition and partitions follow series
-    order.  Each series gathers its non-empty buckets into a map, a group bounded by
-    the grid size (lookback / width), not by the data.  Only these per-series rows
-    are sorted; each series' grid is then generated newest bucket first, so the
-    filled output, usually far larger than the aggregate, is born in order and never
-    crosses a shuffle or a sort.
+    Only the aggregated (non-empty) rows are shuffled and sorted: they are
+    range-partitioned by series, so partitions follow series order.  Each row then
+    emits its own bucket and the empty ones down to its older neighbour, and the
+    newest row also those above it.  The filled output, usually far larger than the
+    aggregate, is born in order, and its cost grows with its rows alone.
     """
-    per_series = (agg.repartitionByRange(*[F.col(c).asc_nulls_first() for c in series_cols])
-                  .groupBy(*series_cols)
-                  .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("_filled"))
-                  .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in series_cols]))
-    newest_first = F.sequence(F.lit(last), F.lit(first), _interval(-width))
-    grid = per_series.select(*series_cols, "_filled", F.explode(newest_first).alias("bucket"))
+    newest_first = Window.partitionBy(*series_cols).orderBy(F.col("bucket").desc())
+    newer, older = F.lag("bucket").over(newest_first), F.lead("bucket").over(newest_first)
+    gaps = agg.repartitionByRange(*[F.col(c).asc_nulls_first() for c in series_cols]).select(
+        *series_cols, "value", F.col("bucket").alias("_own"),
+        F.when(newer.isNull(), F.lit(last)).otherwise(F.col("bucket")).alias("_from"),
+        F.coalesce(older + _interval(width), F.lit(first)).alias("_to"))
+    grid = gaps.select(*series_cols, "value", "_own",
+                       F.explode(F.sequence("_from", "_to", _interval(-width))).alias("bucket"))
     return grid.select(*series_cols, "bucket",
-                       F.col("_filled")[F.col("bucket")].cast("double").alias("value"))
+                       F.when(F.col("bucket") == F.col("_own"), F.col("value")).cast("double").alias("value"))
 
 
 def _series_order(series_cols: list[str]) -> list[Column]:
@@ -167,3 +170,21 @@ def application_rollup(points: DataFrame, ip: str, instance: str, lookback: str,
     """
     points = filter_keys(points, node_ip=ip, instance=instance)
     return rollup(points, ["instance"], "sum", lookback, now, fill=fill, per_node=ip != WILDCARD)
+
+
+def downsample(points: DataFrame, lookback: str = "90d") -> DataFrame:
+    """All points reduced to the bucket width of ``lookback``, for long-term keeping.
+
+    One row per series and bucket that holds a point, with ``samples``, ``total``,
+    ``lowest`` and ``highest``, from which means, sums and extremes of wider buckets
+    follow.  Exact repeats count once, points without a value not at all.  A series is
+    a measurement, node and field with its mount, device and card, NULL where missing.
+    """
+    width = parse_duration(bucket_width(lookback))
+    tags = [F.col("tags")[t].alias(t) for t in SERIES_TAGS]
+    unique = (points.where(F.col("value").isNotNull())
+              .select("measurement", "time", "node_name", "node_ip", "instance", "value",
+                      tags_key(F.col("tags")).alias("_tags_key"), *tags).distinct())
+    return (unique.groupBy("measurement", "node_ip", "instance", *SERIES_TAGS, bucket_start("time", width).alias("bucket"))
+            .agg(F.count("*").alias("samples"), F.sum("value").alias("total"),
+                 F.min("value").alias("lowest"), F.max("value").alias("highest")))

@@ -133,7 +133,7 @@ def _replayed(spark: SparkSession, tables_dir: str):
     modules = write_snapshot(replayed.modules, f"{out}/modules")
     rejects = write_snapshot(replayed.rejects, f"{out}/rejects")
     catalog = write_snapshot(catalog_rows(projects, services, modules), f"{out}/catalog")
-    return catalog, rejects
+    return catalog, rejects, {"projects": projects, "services": services, "modules": modules}
 
 
 def replayed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +146,13 @@ def replay_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed(spark, tables_dir)[1]
 
 
+def stored_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The projects, services and modules tables that the ordered replay stores, as one listing."""
+    _, _, stored = _replayed(spark, tables_dir)
+    rows = catalog_rows(**stored)
+    return rows.select(F.concat("level", F.lit("s")).alias("snapshot"), *cat.MODULE_KEY, "instances")
+
+
 def module_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each catalog module resolved to the nodes where its application instances ran."""
     catalog = replayed_catalog(spark, tables_dir)

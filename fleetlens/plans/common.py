@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.time import parse_duration
 from fleetlens.session import use_utc
 from fleetlens.sources.tables import read_table, scan_points, table_path
 
@@ -20,8 +21,13 @@ def prepare(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def points(spark: SparkSession, tables_dir: str, measurement: str | None = None) -> DataFrame:
-    return scan_points(spark, table_path(tables_dir, "points"), measurement)
+def points(spark: SparkSession, tables_dir: str, measurement: str | None = None,
+           lookback: str | None = None) -> DataFrame:
+    """Points of one measurement (or all); with ``lookback`` only those of that time before the report."""
+    path = table_path(tables_dir, "points")
+    if lookback is None:
+        return scan_points(spark, path, measurement)
+    return scan_points(spark, path, measurement, REPORT_TIME - parse_duration(lookback), REPORT_TIME)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -88,7 +88,7 @@ def api_request_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_placements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node_ip, instance) pairs seen in the minute before the report time."""
     prepare(spark)
-    return inv.active_placements(points(spark, tables_dir, "application"), REPORT_TIME)
+    return inv.active_placements(points(spark, tables_dir, "application", inv.PLACEMENT_LOOKBACK), REPORT_TIME)
 
 
 def host_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +103,18 @@ def fleet_field_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.list_node_instances(points(spark, tables_dir), "all")
 
 
+def field_names_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field names that three nodes report for each host measurement of the fleet."""
+    prepare(spark)
+    return inv.list_instances_by_node(points(spark, tables_dir), ["10.200.0.10", "10.0.0.39", "10.255.0.1"])
+
+
+def silent_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each node was silent for more than a minute, up to the report time."""
+    prepare(spark)
+    return inv.node_outages(points(spark, tables_dir, "node"), REPORT_TIME)
+
+
 def hub_counter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter keys the hub node 10.200.0.10 ever reported."""
     prepare(spark)
@@ -159,3 +171,17 @@ HUB_COUNTER_KEYS_SQL = """
 SELECT DISTINCT instance FROM points
 WHERE measurement = 'application' AND node_ip = '10.200.0.10' AND instance <> ''
 """
+FIELD_NAMES_BY_NODE_SQL = """
+SELECT ip, measurement, coalesce(list_sort(list(DISTINCT instance) FILTER (node_ip = ip AND instance IS NOT NULL)), []) AS instances
+FROM points, (VALUES ('10.200.0.10'), ('10.0.0.39'), ('10.255.0.1')) AS asked(ip)
+WHERE measurement <> 'application' GROUP BY ip, measurement
+"""
+SILENT_NODES_SQL = """
+SELECT *, (epoch_us(coalesce(back, TIMESTAMPTZ '2024-01-31 00:00:00+00')) - epoch_us(last_seen)) / 1e6 AS seconds
+FROM (
+  SELECT node_ip, time AS last_seen, lead(time) OVER (PARTITION BY node_ip ORDER BY time) AS back
+  FROM (SELECT DISTINCT node_ip, time FROM points
+        WHERE measurement = 'node' AND node_ip <> '' AND time <= TIMESTAMPTZ '2024-01-31 00:00:00+00')
+)
+WHERE epoch_us(coalesce(back, TIMESTAMPTZ '2024-01-31 00:00:00+00')) - epoch_us(last_seen) > 60000000
+"""

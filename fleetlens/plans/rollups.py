@@ -7,14 +7,17 @@ lookback picks the bucket width.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators.rollups import application_rollup, node_rollup
+from fleetlens.operators.rollups import application_rollup, downsample, node_rollup
 from fleetlens.plans.common import REPORT_TIME, points, prepare
+from fleetlens.session import run_dir
+from fleetlens.sinks.files import write_snapshot
 
 
 def _fleet(spark: SparkSession, tables_dir: str, measurement: str, lookback: str) -> DataFrame:
     prepare(spark)
-    return node_rollup(points(spark, tables_dir, measurement), measurement, lookback, REPORT_TIME)
+    return node_rollup(points(spark, tables_dir, measurement, lookback), measurement, lookback, REPORT_TIME)
 
 
 def cpu_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +58,14 @@ def interfaces_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_fleet_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter totals across the fleet per key, 5-minute buckets over the last week."""
     prepare(spark)
-    return application_rollup(points(spark, tables_dir, "application"), "all", "all", "7d",
+    return application_rollup(points(spark, tables_dir, "application", "7d"), "all", "all", "7d",
                               REPORT_TIME)
 
 
 def orders_created_on_hub_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One counter on one node, 10-minute buckets over the last 30 days."""
     prepare(spark)
-    return application_rollup(points(spark, tables_dir, "application"), "10.200.0.10",
+    return application_rollup(points(spark, tables_dir, "application", "30d"), "10.200.0.10",
                               "orders.created", "30d", REPORT_TIME)
 
 
@@ -126,9 +129,40 @@ def cpu_on_hub_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     are the node's fields alone.
     """
     prepare(spark)
-    return node_rollup(points(spark, tables_dir, "cpu"), "cpu", "1d", REPORT_TIME, ip="10.200.0.10")
+    return node_rollup(points(spark, tables_dir, "cpu", "1d"), "cpu", "1d", REPORT_TIME, ip="10.200.0.10")
 
 
 CPU_ON_HUB_LAST_DAY_SQL = _rollup_sql("cpu", "avg", (), "2024-01-30 00:00:00+00", "2024-01-31 00:00:00+00",
                                       "2024-01-30 00:00:00+00", 60, filters="AND node_ip = '10.200.0.10'",
                                       series=("instance",))
+
+
+def memory_of_single_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MEAN memory of the addresses 10.200.0.10 and ``all``, 5-minute buckets over the last week.
+
+    Addresses are literals here, so ``all`` finds nothing unless a node has that very address.
+    """
+    prepare(spark)
+    chosen = points(spark, tables_dir, "memory", "7d").where(F.col("node_ip").isin("10.200.0.10", "all"))
+    return node_rollup(chosen, "memory", "7d", REPORT_TIME).withColumnRenamed("node_ip", "ip")
+
+
+MEMORY_OF_SINGLE_NODES_SQL = f"""
+SELECT node_ip AS ip, instance, bucket, value FROM ({MEMORY_LAST_WEEK_SQL})
+WHERE node_ip IN ('10.200.0.10', 'all') ORDER BY ip, instance, bucket DESC
+"""
+
+
+def points_for_keeping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole points history as 30-minute aggregates, stored as a table of its own."""
+    prepare(spark)
+    return write_snapshot(downsample(points(spark, tables_dir)), run_dir(spark, "downsampled"))
+
+
+POINTS_FOR_KEEPING_SQL = """
+SELECT measurement, node_ip, instance, tags['mount_point'] AS mount_point, tags['device_name'] AS device_name,
+       tags['interface'] AS interface, time_bucket(INTERVAL 30 MINUTE, time) AS bucket, count(*) AS samples,
+       sum(value) AS total, min(value) AS lowest, max(value) AS highest
+FROM (SELECT DISTINCT measurement, time, node_name, node_ip, instance, tags, value FROM points WHERE value IS NOT NULL)
+GROUP BY ALL
+"""

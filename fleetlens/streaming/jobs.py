@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.operators import inventory as inv
-from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, counter_fields
+from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, counter_fields, counter_points
 from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
 from fleetlens.operators.points import host_points, records_to_points
 from fleetlens.operators.routing import route_records
@@ -27,6 +27,7 @@ from fleetlens.operators.shape import (
 )
 from fleetlens.sinks.files import documents, print_console
 from fleetlens.sources.envelopes import DEFAULT_TOPIC, first_copies, parse_envelopes
+from fleetlens.sources.tables import read_counter_lines
 from fleetlens.streaming.snapshots import (
     append_new_points,
     exists,
@@ -79,22 +80,36 @@ def counter_stream(lines: DataFrame, lateness: str = COUNTER_LATENESS,
 
 def run_counter_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        lateness: str = COUNTER_LATENESS, available_now: bool = True,
-                       wait: bool = True, max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                       wait: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Counter lines landed under ``source`` summed into ``out`` (Parquet, append-only)."""
-    reader = spark.readStream.schema(schemas.COUNTER_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = counter_stream(reader.parquet(source), lateness)
-    writer = (sums.writeStream.format("parquet").outputMode("append")
+    lines = read_counter_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    writer = (counter_stream(lines, lateness).writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     return _finish([_trigger(writer, available_now, None).start()], wait)
 
 
+def run_counter_point_stream(spark: SparkSession, source: str, points_path: str, checkpoint: str,
+                             lateness: str = COUNTER_LATENESS, available_now: bool = True,
+                             wait: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Counter lines landed under ``source`` appended to the points table, a point for each closed tick.
+
+    Open ticks live in the checkpoint.  A batch that runs again after a stop skips the points it had stored.
+    """
+    lines = read_counter_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_new_points(counter_points(batch), points_path, measurement="application")
+
+    writer = (counter_stream(lines, lateness).writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _finish([_trigger(writer, available_now, None).start()], wait)
+
+
 # ---------------------------------------------------------------- envelopes
 
 
 def envelope_messages(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages of ``topic`` landed under ``source``, as a stream.
 
     Redeliveries are not dropped here: a watermark on arrival time would also drop
@@ -114,7 +129,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 def run_envelope_stream(spark: SparkSession, source: str, points_path: str, quarantine_path: str,
                         checkpoint: str, log_path: str | None = None, available_now: bool = True,
-                        wait: bool = True, max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                        wait: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Envelopes landed under ``source`` appended to the points table, no point twice.
 
     Each msg_id counts once: a batch skips messages its predecessors already took
@@ -148,7 +163,7 @@ def run_envelope_stream(spark: SparkSession, source: str, points_path: str, quar
 def run_host_streams(spark: SparkSession, sources: dict[str, str], points_path: str,
                      checkpoint_root: str, device_include: str | None = SHIPPED_DEVICE_INCLUDE,
                      interface_include: str | None = None, available_now: bool = True,
-                     wait: bool = True, max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                     wait: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Each sample table landed under ``sources[measurement]`` appended to the points table.
 
     One stream and checkpoint per input.  Each batch becomes points (include lists
@@ -213,7 +228,7 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
                        checkpoint_root: str, sinks: tuple[str, ...] = ("console", "messages",
                                                                          "documents", "points"),
                        console_limit: int = 5, available_now: bool = True, wait: bool = True,
-                       max_files_per_trigger: int | None = 1) -> dict[str, StreamingQuery | Exception]:
+                       max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery | Exception]:
     """Deliver one record stream to every sink by the routes, one query per sink.
 
     Each sink has its own checkpoint, so one failing sink does not stop the others
@@ -278,7 +293,7 @@ def delivery_log(spark: SparkSession, out: str) -> DataFrame:
 
 def run_node_sync_stream(spark: SparkSession, points_source: str, nodes_root: str, checkpoint: str,
                          available_now: bool = True, wait: bool = True,
-                         max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep the nodes table current from the points stream.
 
     Batch ``k`` publishes ``nodes_root/batch=k``: per node, the newer of the stored
@@ -300,7 +315,7 @@ def run_node_sync_stream(spark: SparkSession, points_source: str, nodes_root: st
 def run_placement_sync_stream(spark: SparkSession, points_source: str, mapping_root: str,
                               applications_root: str, checkpoint: str, available_now: bool = True,
                               wait: bool = True,
-                              max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                              max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Keep the mapping and applications tables current from the points stream.
 
     Each batch adds its distinct (instance, node_ip) pairs with both values

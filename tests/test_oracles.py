@@ -23,6 +23,10 @@ CASES = {
     "orders_created_on_hub_month": (rollups.orders_created_on_hub_month,
                                     rollups.ORDERS_CREATED_ON_HUB_MONTH_SQL),
     "cpu_on_hub_last_day": (rollups.cpu_on_hub_last_day, rollups.CPU_ON_HUB_LAST_DAY_SQL),
+    "memory_of_single_nodes": (rollups.memory_of_single_nodes, rollups.MEMORY_OF_SINGLE_NODES_SQL),
+    "points_for_keeping": (rollups.points_for_keeping, rollups.POINTS_FOR_KEEPING_SQL),
+    "field_names_by_node": (inventory.field_names_by_node, inventory.FIELD_NAMES_BY_NODE_SQL),
+    "silent_nodes": (inventory.silent_nodes, inventory.SILENT_NODES_SQL),
     "synced_nodes": (inventory.synced_nodes, inventory.SYNCED_NODES_SQL),
     "all_nodes": (inventory.all_nodes, inventory.ALL_NODES_SQL),
     "nodes_after_deletes": (inventory.nodes_after_deletes, inventory.NODES_AFTER_DELETES_SQL),

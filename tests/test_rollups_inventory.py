@@ -7,7 +7,9 @@ import datetime as dt
 from fleetlens import schemas
 from fleetlens.functions.time import bucket_width, parse_duration
 from fleetlens.operators import inventory as inv
-from fleetlens.operators.rollups import application_rollup, node_rollup
+from fleetlens.operators.rollups import application_rollup, downsample, node_rollup
+from fleetlens.plans import inventory, rollups
+from fleetlens.sinks.files import write_points
 
 NOW = dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
 UTC = dt.timezone.utc
@@ -142,3 +144,61 @@ def test_get_nodes_reply_time(spark):
     nodes = spark.createDataFrame([("n", "ip") + (None,) * 8 + (NOW,)], schemas.NODES)
     got = inv.get_nodes(nodes, "all", NOW).collect()
     assert got[0].server_time == "2024-01-31T00:00:00.000000000Z"
+
+
+def test_rollup_aggregates_of_host_measurements(spark):
+    t = NOW - dt.timedelta(minutes=5)
+    later = t + dt.timedelta(seconds=20)
+    cards = [({"interface": "eth0"}, t, 1.0), ({"interface": "eth1"}, t, 2.0), ({"interface": "eth0"}, later, 6.0)]
+
+    def values(measurement):
+        rows = [(measurement, time, "n", "ip", "f", tags, value) for tags, time, value in cards]
+        return [r.value for r in node_rollup(points_df(spark, rows), measurement, "1h", NOW).collect() if r.value is not None]
+
+    assert values("net") == [9.0] and values("page") == [9.0]
+    assert values("process") == [6.0]
+    assert values("memory") == [3.0]
+    assert values("interfaces") == [3.5, 2.0]
+
+
+def test_fill_keeps_order_and_gaps_of_several_series(spark):
+    minute = lambda m: NOW - dt.timedelta(minutes=m)
+    rows = [("cpu", minute(m), "n", ip, "idle", {}, float(m))
+            for ip, ms in ((None, [60 - 1, 3]), ("a", [0]), ("b", [10, 11, 30])) for m in ms]
+    out = node_rollup(points_df(spark, rows), "cpu", "1h", NOW).collect()
+    want = [(ip, minute(m), float(m) if m in ms else None)
+            for ip, ms in ((None, [59, 3]), ("a", [0]), ("b", [10, 11, 30])) for m in range(61)]
+    assert [(r.node_ip, r.bucket.replace(tzinfo=UTC), r.value) for r in out] == want
+
+
+def test_reports_open_only_the_dates_of_their_lookback(spark, tmp_path):
+    rows = [(m, NOW - dt.timedelta(days=d, seconds=1), "n", "ip", "f", {}, 1.0) for m in ("cpu", "application") for d in (0, 3)]
+    write_points(points_df(spark, rows), str(tmp_path / "points.parquet"))
+    for report in (rollups.cpu_last_day, inventory.recent_placements):
+        plan = report(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert inventory.recent_placements(spark, str(tmp_path)).count() == 1
+
+
+def test_node_outages_within_and_across_days(spark):
+    at = lambda s: NOW - dt.timedelta(days=1) + dt.timedelta(seconds=s)
+    beats = {"a": [-90, -30, 30, 30, 90.5], "b": [86400 - 60], "": [0]}
+    rows = [("node", at(s), "n", ip, "f", {}, None) for ip, times in beats.items() for s in times]
+    rows.append(("node", at(90000), "n", "a", "f", {}, 1.0))    # after the report
+    got = sorted((r.node_ip, r.last_seen.replace(tzinfo=UTC), r.back and r.back.replace(tzinfo=UTC), r.seconds)
+                 for r in inv.node_outages(points_df(spark, rows), NOW).collect())
+    assert got == [("a", at(30), at(90.5), 60.5), ("a", at(90.5), None, 86309.5)]
+
+
+def test_downsample_counts_repeats_once_and_keeps_null_tags_apart(spark):
+    rows = [("net", NOW, "n", "ip", "f", {"interface": "e"}, 1.0)] * 2 + [
+        ("net", NOW + dt.timedelta(minutes=29), "m", "ip", "f", {"interface": "e"}, 4.0),
+        ("net", NOW, "n", "ip", "f", None, 7.0), ("net", NOW, "n", "ip", "f", {}, None)]
+    got = sorted((r.interface or "", r.samples, r.total, r.lowest, r.highest) for r in downsample(points_df(spark, rows)).collect())
+    assert got == [("", 1, 7.0, 7.0, 7.0), ("e", 2, 5.0, 1.0, 4.0)]
+
+
+def test_field_names_of_unknown_nodes_are_empty_lists(spark):
+    rows = [("cpu", NOW, "n", "a", i, {}, None) for i in ("y", "x", "x")] + [("net", NOW, "n", "b", "z", {}, 1.0)]
+    got = {(r.ip, r.measurement): r.instances for r in inv.list_instances_by_node(points_df(spark, rows), ["a", "all"]).collect()}
+    assert got == {("a", "cpu"): ["x", "y"], ("a", "net"): [], ("all", "cpu"): [], ("all", "net"): []}

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import inventory as inv
+from fleetlens.operators.counters import counter_points, parse_counters, sum_counters
 from fleetlens.operators.points import distinct_points, host_points, records_to_points
 from fleetlens.operators.routing import EXAMPLE_ROUTES, route_records, route_table
 from fleetlens.operators.shape import SHIPPED_DEVICE_INCLUDE, filter_devices
 from fleetlens.sources.envelopes import read_envelopes
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_counter_lines, read_table
 from fleetlens.streaming import jobs
 from fleetlens.streaming.snapshots import stored_points
 
@@ -57,6 +58,20 @@ def test_counter_stream_emits_closed_ticks_once_across_restart(spark, tmp_path):
     assert got in ([(0, "a", 1), (10, "a", 2), (200, "a", 4)], [(0, "a", 101), (10, "a", 2), (200, "a", 4)])
 
 
+def test_counter_points_are_stored_once_across_restart(spark, tmp_path):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    source, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    # The first batch closes no tick; the last line, which is malformed, closes all.
+    for seconds, line in ((1, "a|1"), (2, "a|2"), (15, "|3"), (100000, "")):
+        row = (t0 + dt.timedelta(seconds=seconds), "n", "ip", line)
+        spark.createDataFrame([row], schemas.COUNTER_LINES).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_counter_point_stream(spark, source, out, ckpt)
+    got = sorted((r.measurement, r.time.second, r.instance, r.tags, r.value) for r in stored_points(spark, out).collect())
+    batch = counter_points(sum_counters(parse_counters(read_counter_lines(spark, source))))
+    assert got == sorted((r.measurement, r.time.second, r.instance, r.tags, r.value) for r in batch.collect())
+    assert ("application", 0, "a", {}, 3.0) in got
+
+
 def test_envelope_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     envelopes = read_table(spark, sf001, "envelopes")
     source, pts, quar, ckpt = (str(tmp_path / n) for n in ("src", "pts", "quar", "ckpt"))

@@ -20,9 +20,9 @@ from fleetlens.plans.common import METRICS_TOPIC, prepare, table
 from fleetlens.plans.ingest import all_host_records, envelope_records
 from fleetlens.session import run_dir
 from fleetlens.sinks.files import (
-    documents,
     print_console,
     publish_messages,
+    read_documents,
     write_documents,
     write_points,
     write_snapshot,
@@ -55,7 +55,7 @@ def stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = envelope_records(spark, tables_dir)
     out = run_dir(spark, "documents")
     write_documents(records, f"{out}/documents")
-    return documents(records)
+    return read_documents(spark, f"{out}/documents")
 
 
 def agent_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ from fleetlens import schemas
 from fleetlens.functions.time import utc_date
 
 
+# Times in stored documents keep their microseconds.
+DOCUMENT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a complete table to a new folder and return it read back.
 
@@ -63,9 +67,19 @@ def documents(records: DataFrame) -> DataFrame:
     )
 
 
-def write_documents(records: DataFrame, path: str) -> None:
+def write_documents(records: DataFrame, path: str, mode: str = "append") -> None:
     """Insert documents, one folder (collection) per measurement; nothing is updated."""
-    documents(records).write.mode("append").partitionBy("measurement").json(path)
+    documents(records).write.mode(mode).partitionBy("measurement").json(path, timestampFormat=DOCUMENT_TIME)
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents as written by ``write_documents``; the empty measurement name is stored as a missing one."""
+    info = T.StructType([T.StructField("time", T.TimestampType()), T.StructField("tag", schemas.TAGS),
+                         T.StructField("field", schemas.FIELDS)])
+    schema = T.StructType([T.StructField("measurement", T.StringType()), T.StructField("node", T.StringType()),
+                           T.StructField("ip", T.StringType()), T.StructField("info", info)])
+    stored = spark.read.schema(schema).json(path, timestampFormat=DOCUMENT_TIME)
+    return stored.select(F.coalesce("measurement", F.lit("")).alias("measurement"), "node", "ip", "info")
 
 
 def publish_messages(messages: DataFrame, path: str) -> None:

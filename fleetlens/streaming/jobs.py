@@ -25,7 +25,7 @@ from fleetlens.operators.shape import (
     interface_predicate,
     sample_columns,
 )
-from fleetlens.sinks.files import documents, print_console
+from fleetlens.sinks.files import print_console, write_documents
 from fleetlens.sources.envelopes import DEFAULT_TOPIC, first_copies, parse_envelopes
 from fleetlens.sources.tables import read_counter_lines
 from fleetlens.streaming.snapshots import (
@@ -253,8 +253,7 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
                     envelopes = to_envelopes(delivered, DEFAULT_TOPIC)
                     envelopes.select("topic", "value").write.mode("overwrite").json(f"{out}/messages/{part}")
                 elif s == "documents":
-                    documents(delivered).write.mode("overwrite").partitionBy("measurement") \
-                        .json(f"{out}/documents/{part}")
+                    write_documents(delivered, f"{out}/documents/{part}", "overwrite")
                 elif s == "points":
                     append_new_points(records_to_points(delivered), f"{out}/points")
                 elif s == "console":

@@ -11,6 +11,7 @@ from fleetlens import schemas
 from fleetlens.sinks.files import (
     documents,
     publish_messages,
+    read_documents,
     read_points,
     write_documents,
     write_points,
@@ -101,3 +102,12 @@ def test_points_are_appended_after_a_first_batch_without_any(spark, tmp_path):
     append_new_points(some, path)
     append_new_points(some, path)
     assert read_points(spark, path).count() == 1
+
+
+def test_stored_documents_keep_times_and_names(spark, tmp_path):
+    time = dt.datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=dt.timezone.utc)
+    rows = [(m, time, {"node_name": "n", "k": "1.50"}, {"f": 0.1, "g": None}) for m in ("", "007", "cpu", "cpu")]
+    records = spark.createDataFrame(rows, "measurement string, time timestamp, tag map<string,string>, field map<string,double>")
+    write_documents(records, str(tmp_path / "docs"))
+    stored = read_documents(spark, str(tmp_path / "docs"))
+    assert sorted(stored.collect(), key=str) == sorted(documents(records).collect(), key=str)

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over landed files, each with its own checkpoint."""
 
 from fleetlens.streaming.jobs import (
+    run_counter_point_stream,
     run_counter_stream,
     run_envelope_stream,
     run_fanout_streams,
@@ -10,6 +11,7 @@ from fleetlens.streaming.jobs import (
 )
 
 __all__ = [
+    "run_counter_point_stream",
     "run_counter_stream",
     "run_envelope_stream",
     "run_fanout_streams",

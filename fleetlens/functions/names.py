@@ -24,3 +24,12 @@ def match_key(column: Column, value: str | None, wildcard: bool = True) -> Colum
 def placement_key(instance: Column, node_ip: Column) -> Column:
     """Key of a placement: ``instance@node_ip``."""
     return F.concat(instance, F.lit("@"), node_ip)
+
+
+def is_regex(spark, pattern: str) -> bool:
+    """Whether ``pattern`` is a regular expression that ``rlike`` takes."""
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+        return True
+    except Exception:
+        return False

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.functions.names import WILDCARD, placement_key
+from fleetlens.functions.names import WILDCARD, is_regex, placement_key
 from fleetlens.functions.time import parse_duration, server_time, to_utc_literal, utc_date
 from fleetlens.operators.rollups import filter_keys, filter_lookback
 
@@ -198,20 +198,12 @@ def get_applications(apps: DataFrame, name: str) -> DataFrame:
     return filter_keys(apps, name=name)
 
 
-def _java_pattern_ok(spark, pattern: str) -> bool:
-    try:
-        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
-        return True
-    except Exception:
-        return False
-
-
 def search_applications(apps: DataFrame, text: str) -> DataFrame:
     """Names containing a match of ``text`` as a case-sensitive regular expression.
 
     The text is not escaped, so ``.`` matches any character; empty text matches all.
     """
-    if not _java_pattern_ok(apps.sparkSession, text):
+    if not is_regex(apps.sparkSession, text):
         raise ValueError(f"not a regular expression: {text!r}")
     return apps.where(F.col("name").rlike(text))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions.names import is_regex
 
 
 @dataclass(frozen=True)
@@ -148,14 +149,6 @@ def _split_list(include: str) -> list[str]:
     return include.split(";")
 
 
-def _java_regex_ok(spark, pattern: str) -> bool:
-    try:
-        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
-        return True
-    except Exception:
-        return False
-
-
 def device_predicate(device: Column, include: str | None, spark=None) -> Column:
     """Mount selection by the device include list.
 
@@ -167,7 +160,7 @@ def device_predicate(device: Column, include: str | None, spark=None) -> Column:
         return F.lit(False)
     patterns = _split_list(include)
     if spark is not None:
-        patterns = [p for p in patterns if _java_regex_ok(spark, p)]
+        patterns = [p for p in patterns if is_regex(spark, p)]
     if not patterns:
         return F.lit(False)
     cond = F.lit(False)

@@ -296,6 +296,21 @@ def _judge_texts(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "part": table["part"], "masks": pa.array([b"".join(m) for m in masks], pa.binary())})
 
 
+def _occurring_again(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of ``starts`` begin a string of ``LENGTH`` bytes that begins at another of them too.
+
+    Strings are compared by hash, so a few others may be among them.
+    """
+    wide = _sliding_hash(codes(data), 32)
+    strings = mix(wide[starts]) + wide[starts + LENGTH - 32]
+    order = np.argsort(strings)
+    same = np.zeros(len(starts) + 1, bool)
+    same[1:-1] = strings[order[1:]] == strings[order[:-1]]
+    again = np.empty(len(starts), bool)
+    again[order] = same[1:] | same[:-1]
+    return again
+
+
 def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The masks for texts of ``count`` strings each, end to end in ``data``, in documents ``ids``."""
     size = count + LENGTH - 1
@@ -310,17 +325,23 @@ def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(one)), count_one)
     place = np.arange(count_one.sum()) - np.repeat(np.cumsum(count_one) - count_one, count_one)
     starts = begin[owner] + place
-    left = np.where(place == 0, -1 - owner, data[np.maximum(starts - 1, 0)].astype(np.int64))
-    order, found = maximal_repeats(data, starts, (begin + count_one + LENGTH - 1)[owner], left)
-    best = np.repeat(lowest[:, None], _RUN, axis=1)
+    # No other suffix can share a prefix of that length with one that is left out.
+    again = _occurring_again(data, starts)
+    owner, place, starts = owner[again], place[again], starts[again]
+    best = np.repeat(lowest, _RUN)
+    found = np.zeros((0, 3), np.int64)
+    if len(starts):
+        left = np.where(place == 0, -1 - owner, data[np.maximum(starts - 1, 0)].astype(np.int64))
+        order, found = maximal_repeats(data, starts, (begin + count_one + LENGTH - 1)[owner], left)
     for first in range(0, len(found), 100_000):
         length, low, high = found[first:first + 100_000].T
         n = high - low + 1
         member = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
         smallest = np.minimum.reduceat(lowest[owner[member]], np.cumsum(n) - n)
         strings = np.repeat(length - LENGTH + 1, n)
-        at = np.repeat(place[member] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
-        np.minimum.at(best, (np.repeat(owner[member], strings), at), np.repeat(np.repeat(smallest, n), strings))
+        at = np.repeat(owner[member] * _RUN + place[member] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+        np.minimum.at(best, at, np.repeat(np.repeat(smallest, n), strings))
+    best = best.reshape(-1, _RUN)
     bits = np.uint64(1) << np.arange(_RUN, dtype=np.uint64)
     return np.concatenate([((best[text[i:i + 50_000]] < ids[i:i + 50_000, None]) * bits).sum(axis=1, dtype=np.uint64) for i in range(0, len(ids), 50_000)])
 

@@ -175,7 +175,7 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, left
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packer = zstandard.ZstdCompressor(level=5)
+    packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         for piece in pieces(batch.column(1), BLOCK_BYTES):
             ids = batch.column(0).slice(piece.first, piece.last - piece.first).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -254,7 +254,7 @@ def _flag_keys(table: pa.Table) -> pa.Table:
 
 def _send_texts(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=5)
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)

@@ -126,15 +126,40 @@ def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarra
     return out
 
 
+def _group_sums(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values``, taken in ``order``, by group; ``first`` says where in it each group begins.
+
+    Most groups have a few rows, which are added one after the other for all groups at once.
+    """
+    size = np.diff(np.append(first, len(order)))
+    total = values.take(order[first], axis=0)
+    for done in range(1, 4):
+        more = np.flatnonzero(size > done)
+        total[more] += values.take(order[first[more] + done], axis=0)
+    more = np.flatnonzero(size > 4)
+    if len(more):
+        rest = size[more] - 4
+        start = np.cumsum(rest) - rest
+        rows = order[np.repeat(first[more] + 4 - start, rest) + np.arange(rest.sum())]
+        total[more] += np.add.reduceat(values.take(rows, axis=0), start, axis=0)
+    return total
+
+
 def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
     """One Adagrad step; no weight moves by more than ``RATE``, however many tokens share its feature."""
     for row in rows:
         order = np.argsort(row, kind="stable")
-        names, first = np.unique(row[order], return_index=True)
-        slope = np.add.reduceat(error[order], first, axis=0)
-        squares = seen[names] + slope * slope
+        names = row[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        names = names[first].astype(np.intp)
+        slope = _group_sums(error, order, first)
+        squares = slope * slope
+        squares += seen.take(names, axis=0)
         seen[names] = squares
-        weights[names] -= RATE * slope / np.sqrt(squares + 1)
+        squares += 1
+        slope *= RATE
+        slope /= np.sqrt(squares, out=squares)
+        weights[names] -= slope
 
 
 def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> None:

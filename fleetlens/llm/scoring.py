@@ -24,6 +24,8 @@ TABLE_WORDS = 1 << 18
 # Passes of gradient updates; each takes a share of the training texts, together all of them.
 ROUNDS = 3
 RATE, BATCH = 0.3, 4096
+# By how much each step of summing the tasks' weight changes reduces their number.
+MERGE = 32
 
 _END = np.uint64(0x9AE16A3B2F90404F)
 _HEAD = CLASSES * CLASS_WORDS
@@ -233,6 +235,10 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary, tokens: int) -> Model:
     for number in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(ROUNDS)) == number).select("text")
         changes = share.mapInArrow(_train_round(model, vocabulary), layers)
+        groups = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // MERGE
+        while groups > 1:
+            changes = changes.repartition(groups).mapInArrow(_sum_changes(width), layers)
+            groups //= MERGE
         merged = changes.repartition(2, "layer").mapInArrow(_sum_changes(width), layers)
         for row in merged.collect():
             weights = getattr(model, row["layer"])

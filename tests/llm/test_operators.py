@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +200,14 @@ def test_empty_tables(spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
     assert shards.balanced_shards(none, F.length("text"), ["doc_id"], 4).count() == 0
     assert scoring.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_weight_changes_sum_alike_in_steps():
+    rng = np.random.default_rng(1)
+    rows = [pa.record_batch([pa.array(["words"]), pa.array([rng.normal(size=(5, 3)).astype(np.float16).tobytes()]),
+                             pa.array([rng.random(5).astype(np.float32).tobytes()])], ["layer", "change", "weight"]) for _ in range(6)]
+    merge = scoring._sum_changes({"words": 3})
+    once, steps = next(merge(iter(rows))), next(merge(iter([*merge(iter(rows[:2])), *merge(iter(rows[2:]))])))
+    for column, kind in ((1, np.float16), (2, np.float32)):
+        a, b = (np.frombuffer(x.column(column)[0].as_py(), kind) for x in (once, steps))
+        assert np.allclose(a, b, atol=5e-3)

@@ -22,8 +22,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    kept = near_texts.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    """One document, that with the smallest id, of each group of near-duplicates (similarity of 0.8 or more)."""
+    kept = near_texts.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ coordinate with probability equal to the sets' Jaccard similarity, with strong c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ from fleetlens.llm.tables import block_pairs, store
 from fleetlens.llm.words import mix, pieces, split
 
 SHINGLE_WORDS = 5
-# A pair at similarity 0.85 shares no band with probability (1 - 0.85**7)**36, about one in a million.
-BAND_ROWS, BANDS = 7, 36
+# Coordinates of a band, and how many pairs just similar enough may share no band.
+BAND_ROWS, MISSED = 7, 1e-6
 # Shingles of one slice of a family of candidates: 32 MB of hashes in a task that compares two slices.
 SLICE_SHINGLES = 2_000_000
 
@@ -78,25 +79,39 @@ def sketches(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
     return table.reshape(sets, bins)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, values, bounds in shingle_sets(batch.column(1)):
-            count = np.diff(bounds)
-            full = np.flatnonzero(count)
-            keys = np.zeros((len(count), BANDS), np.uint64)
-            marks = np.zeros((2, len(count)), np.uint64)
-            if len(full):
-                starts = bounds[full]
-                table = sketches(values, np.append(starts, bounds[-1]), BAND_ROWS * BANDS).reshape(len(full), BANDS, BAND_ROWS)
-                key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
-                for i in range(BAND_ROWS):
-                    key = mix(key ^ table[:, :, i], i)
-                keys[full] = key
-                marks[:, full] = np.add.reduceat(values, starts), np.add.reduceat(mix(values, 77), starts)
-            yield pa.record_batch([
-                batch.column(0).slice(first, len(count)), pa.array(count), *(pa.array(m.view(np.int64)) for m in marks),
-                pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
-            ], ["doc_id", "n_shingles", "mark_a", "mark_b", "keys"])
+def banding(percent: int) -> tuple[int, int]:
+    """Coordinates of a band and number of bands that miss at most ``MISSED`` of the pairs at similarity ``percent`` / 100.
+
+    Bands get shorter where fewer than a fifth of such pairs would share one.
+    """
+    like = min(percent, 99) / 100
+    rows = max(1, min(BAND_ROWS, int(math.log(0.2) / math.log(like))))
+    return rows, math.ceil(math.log(MISSED) / math.log(1 - like ** rows))
+
+
+def _sketch_batches(percent: int):
+    rows, bands = banding(percent)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, values, bounds in shingle_sets(batch.column(1)):
+                count = np.diff(bounds)
+                full = np.flatnonzero(count)
+                keys = np.zeros((len(count), bands), np.uint64)
+                marks = np.zeros((2, len(count)), np.uint64)
+                if len(full):
+                    starts = bounds[full]
+                    table = sketches(values, np.append(starts, bounds[-1]), rows * bands).reshape(len(full), bands, rows)
+                    key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(full), bands))
+                    for i in range(rows):
+                        key = mix(key ^ table[:, :, i], i)
+                    keys[full] = key
+                    marks[:, full] = np.add.reduceat(values, starts), np.add.reduceat(mix(values, 77), starts)
+                yield pa.record_batch([
+                    batch.column(0).slice(first, len(count)), pa.array(count), *(pa.array(m.view(np.int64)) for m in marks),
+                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()),
+                ], ["doc_id", "n_shingles", "mark_a", "mark_b", "keys"])
+    return sketch
 
 
 def linked_sets(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
@@ -165,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     found = store(docs.mapInArrow(
-        _sketch_batches, "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>"), "sketches")
+        _sketch_batches(percent), "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>"), "sketches")
     some = found.where("n_shingles > 0")
     equal = some.groupBy("mark_a", "mark_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = some.join(equal, ["mark_a", "mark_b", "n_shingles"]).select("doc_id", "first")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import bpe, decontaminate, language, near_texts, near_vectors, repeats, scoring, shards, url_rules, warc
 from fleetlens.llm.components import connected_components
 
@@ -64,6 +65,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {i: (len(s), low[i], low[i] == i) for i, s in enumerate(sets)}
 
 
+def test_pipeline_drops_near_copies_from_similarity_80_percent(spark):
+    # Made-up words; one changed word leaves 46 of 56 shingles (0.82) in common, and 35 of 45 (0.78).
+    rows = []
+    for first, size in ((1, 55), (3, 44)):
+        own = [f"w{first}x{i}" for i in range(size)]
+        rows += [(first, " ".join(own)), (first + 1, " ".join([*own[:20], "changed", *own[21:]]))]
+    kept = corpus_pipeline.keep_first_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
+    assert near_texts.banding(85) == (7, 36) and near_texts.banding(80) == (7, 59)
+
+
 def test_sketches_agree_as_often_as_sets_do():
     values = np.arange(1000, dtype=np.uint64)
     both = near_texts.sketches(np.concatenate([values[:800], values[200:]]), np.array([0, 800, 1600]), 2000)

@@ -2,7 +2,9 @@
 
 The probability of a word is that of its class times that of the word in its class.  Both are softmax layers
 over the word before, the pair before, and the words two and three places back.  The most frequent words have
-classes of ``CLASS_WORDS``; all others form one class, in which add-one counts of the whole corpus decide.
+classes of ``CLASS_WORDS``.  The further ones share a class that is split by falling count into ``CLASS_WORDS``
+parts, three times over, down to single words.  Words seen once, which show nothing about their context, and those
+beyond ``TABLE_WORDS`` form the last class, in which add-one counts of the whole corpus decide.
 """
 
 from __future__ import annotations
@@ -30,12 +32,12 @@ MERGE = 32
 _END = np.uint64(0x9AE16A3B2F90404F)
 _HEAD = CLASSES * CLASS_WORDS
 _SYMBOLS = _HEAD + 1024
-_PAIRS, _INNER = 6144, 8192
-_SLOTS = 1 << 20
+_PAIRS, _INNER = 6144, 32768
+_SLOT_BITS = 20
 
 
 class Model(NamedTuple):
-    """Weights by feature: for classes (the last is that of all other words), and for words in a class."""
+    """Weights by feature: for classes (the last two are the further words' and the rarest ones'), and for the parts of a class."""
 
     classes: np.ndarray
     class_bias: np.ndarray
@@ -43,25 +45,48 @@ class Model(NamedTuple):
     word_bias: np.ndarray
 
 
+def _slots(hashes: np.ndarray, table: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS * (table + 1)) & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int64)
+
+
 class Vocabulary:
-    """The words that every task knows: counts by hash, and ranks of the most frequent."""
+    """The words that every task knows: counts by hash, and ranks by falling count."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
         order = np.lexsort((hashes, -counts))
-        hashes, counts = hashes[order], counts[order]
-        self.counts = counts.astype(np.float64)
-        self.place = np.full(_SLOTS, -1, np.int32)
-        # Of words that fall into one slot the most frequent stays; the others count as unknown here.
-        self.place[(hashes >> np.uint64(44)).astype(np.int64)[::-1]] = np.arange(len(hashes), dtype=np.int32)[::-1]
-        self.hashes = hashes
-        self.head = self.place[(hashes[:_HEAD] >> np.uint64(44)).astype(np.int64)] == np.arange(min(_HEAD, len(hashes)))
+        self.hashes, self.counts = hashes[order], counts[order].astype(np.float64)
+        # Of words that fall into one slot the most frequent stays; the others go to the next table.
+        self.places, left = [], np.arange(len(hashes), dtype=np.int32)
+        for table in range(3):
+            place = np.full(1 << _SLOT_BITS, -1, np.int32)
+            slots = _slots(self.hashes[left], table)
+            place[slots[::-1]] = left[::-1]
+            self.places.append(place)
+            left = left[place[slots] != left]
+            if not len(left):
+                break
+        # Words of the model's own; one that found no slot, if any, counts as unknown here.
+        self.own = int((self.counts > 1).sum())
+        self.modelled = np.ones(self.own, bool)
+        self.modelled[left[left < self.own]] = False
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word among the known ones, by falling count; -1 if it is not known."""
+        found = np.full(len(hashes), -1)
         if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        place = self.place.take((hashes >> np.uint64(44)).astype(np.int64))
-        return np.where((place >= 0) & (self.hashes[place] == hashes), place, -1).astype(np.int64)
+            return found
+        left = np.arange(len(hashes))
+        for table, places in enumerate(self.places):
+            place = places.take(_slots(hashes[left], table))
+            fits = (place >= 0) & (self.hashes[place] == hashes[left])
+            found[left[fits]] = place[fits]
+            left = left[~fits]
+        return found
+
+    def model_ranks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ranks``, and the same with -1 for words that the model leaves to their counts."""
+        rank = self.ranks(hashes)
+        return rank, np.where(rank < self.own, rank, -1)
 
 
 def text_tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -97,8 +122,34 @@ def features(tokens: np.ndarray, rank: np.ndarray, bounds: np.ndarray) -> tuple[
     return rows.astype(np.uint16), before
 
 
+def _classes(rank: np.ndarray) -> np.ndarray:
+    return np.where(rank < 0, CLASSES + 1, np.minimum(rank // CLASS_WORDS, CLASSES))
+
+
+def _choices(rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead from a token's class to its word: token, group that is chosen from, and part of it."""
+    n = CLASS_WORDS
+    head, tail = np.flatnonzero((rank >= 0) & (rank < _HEAD)), np.flatnonzero(rank >= _HEAD)
+    far = rank[tail] - _HEAD
+    return (np.concatenate([head, tail, tail, tail]),
+            np.concatenate([rank[head] // n, np.full(len(tail), CLASSES), CLASSES + 1 + far // n**2, CLASSES + 1 + n + far // n]),
+            np.concatenate([rank[head] % n, far // n**2, far // n % n, far % n]))
+
+
+def _group_counts(vocabulary: Vocabulary) -> np.ndarray:
+    """How often each part of each group of ``_choices`` occurs."""
+    n = CLASS_WORDS
+    words = np.zeros(_HEAD + n**3)
+    words[:vocabulary.own] = np.where(vocabulary.modelled, vocabulary.counts[:vocabulary.own], 0)
+    tail = words[_HEAD:].reshape(n, n, n)
+    return np.concatenate([words[:_HEAD].reshape(CLASSES, n), tail.sum(axis=(1, 2))[None], tail.sum(axis=2), tail.reshape(-1, n)])
+
+
 def _inner_rows(group: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return np.stack([(mix((group * _SYMBOLS + b).astype(np.uint64), k) % np.uint64(_INNER)).astype(np.uint16) for k, b in enumerate(before[:2])])
+    """Rows of the weights within groups, for the words one, two and three places back and the pair before."""
+    group = mix(group.astype(np.uint64))
+    seen = [*before, before[0] * _SYMBOLS + before[1]]
+    return np.stack([(mix(group + b.astype(np.uint64), k) % np.uint64(_INNER)).astype(np.uint16) for k, b in enumerate(seen)])
 
 
 def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,18 +164,18 @@ def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> tuple[np.n
 
 
 def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each token's class and, for frequent words, of the word in it."""
-    head = (rank >= 0) & (rank < _HEAD)
-    group = np.where(head, rank // CLASS_WORDS, CLASSES)
+    """Natural log-probability of each token's class and, but for the last class, of the word in it."""
+    group = _classes(rank)
     out = np.empty(len(rank))
     for first in range(0, len(rank), BATCH):
         part = slice(first, first + BATCH)
         table, whole = _odds(model.classes, rows[:, part], model.class_bias)
         out[part] = np.log(np.maximum(table[np.arange(len(table)), group[part]], 1e-37) / whole)
-        known = np.flatnonzero(head[part]) + first
-        if len(known):
-            table, whole = _odds(model.words, _inner_rows(group[known], before[:, known]), model.word_bias[group[known]])
-            out[known] += np.log(np.maximum(table[np.arange(len(known)), rank[known] % CLASS_WORDS], 1e-37) / whole)
+        token, inner, choice = _choices(rank[part])
+        if len(token):
+            table, whole = _odds(model.words, _inner_rows(inner, before[:, part][:, token]), model.word_bias[inner])
+            odds = np.log(np.maximum(table[np.arange(len(token)), choice], 1e-37) / whole)
+            out[part] += np.bincount(token, odds, len(out[part]))
     return out
 
 
@@ -166,21 +217,20 @@ def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, error: np.n
 
 def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> None:
     """Gradient updates of ``model``, in place, from one run of tokens."""
-    head = (rank >= 0) & (rank < _HEAD)
-    group = np.where(head, rank // CLASS_WORDS, CLASSES)
+    group = _classes(rank)
     for first in range(0, len(rank), BATCH):
         part = slice(first, first + BATCH)
         error, whole = _odds(model.classes, rows[:, part], model.class_bias)
         error /= whole[:, None]
         error[np.arange(len(error)), group[part]] -= 1
         _update(model.classes, seen[0], rows[:, part], error)
-        known = np.flatnonzero(head[part]) + first
-        if len(known):
-            inner = _inner_rows(group[known], before[:, known])
-            error, whole = _odds(model.words, inner, model.word_bias[group[known]])
+        token, inner, choice = _choices(rank[part])
+        if len(token):
+            inner_rows = _inner_rows(inner, before[:, part][:, token])
+            error, whole = _odds(model.words, inner_rows, model.word_bias[inner])
             error /= whole[:, None]
-            error[np.arange(len(known)), rank[known] % CLASS_WORDS] -= 1
-            _update(model.words, seen[1], inner, error)
+            error[np.arange(len(token)), choice] -= 1
+            _update(model.words, seen[1], inner_rows, error)
 
 
 def _train_round(model: Model, vocabulary: Vocabulary):
@@ -189,7 +239,7 @@ def _train_round(model: Model, vocabulary: Vocabulary):
         seen, count = (np.zeros_like(own.classes), np.zeros_like(own.words)), 0
         for batch in batches:
             for _, tokens, bounds in text_tokens(batch.column(0)):
-                rank = vocabulary.ranks(tokens)
+                _, rank = vocabulary.model_ranks(tokens)
                 learn(own, seen, rank, *features(tokens, rank, bounds))
                 count += len(tokens)
         if count:
@@ -221,17 +271,21 @@ def _sum_changes(width: dict[str, int]):
     return merge
 
 
+def first_model(vocabulary: Vocabulary, tokens: int) -> Model:
+    """The model before training, which goes by the words' counts alone."""
+    groups = _group_counts(vocabulary)
+    sums = groups[:CLASSES + 1].sum(axis=1)
+    # Words that no text can show keep a negligible share; so does an empty class.
+    bias = np.log(np.append(sums, max(0.0, tokens - sums.sum())) + 0.5).astype(np.float32)
+    return Model(np.zeros((2 * _SYMBOLS + _PAIRS, CLASSES + 2), np.float32), bias,
+                 np.zeros((_INNER, CLASS_WORDS), np.float32), np.log(groups + 1e-3).astype(np.float32))
+
+
 def fit_model(texts: DataFrame, vocabulary: Vocabulary, tokens: int) -> Model:
     """Train on every text of ``texts`` (``text``): tasks update copies of the weights, which are then averaged."""
-    head = np.zeros(_HEAD)
-    head[:len(vocabulary.counts[:_HEAD])] = np.where(vocabulary.head, vocabulary.counts[:_HEAD], 0)
-    groups = head.reshape(CLASSES, CLASS_WORDS)
-    # Words that no text can show keep a negligible share; so does an empty class.
-    bias = np.log(np.append(groups.sum(axis=1), max(0.0, tokens - head.sum())) + 0.5).astype(np.float32)
-    model = Model(np.zeros((2 * _SYMBOLS + _PAIRS, CLASSES + 1), np.float32), bias,
-                  np.zeros((_INNER, CLASS_WORDS), np.float32), np.log(groups + 1e-3).astype(np.float32))
+    model = first_model(vocabulary, tokens)
     layers = "layer string, change binary, weight binary"
-    width = {"classes": CLASSES + 1, "words": CLASS_WORDS}
+    width = {"classes": CLASSES + 2, "words": CLASS_WORDS}
     for number in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(ROUNDS)) == number).select("text")
         changes = share.mapInArrow(_train_round(model, vocabulary), layers)
@@ -268,9 +322,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         logs = np.log10(np.append(vocabulary.counts, 0) + 1)
         for batch in batches:
             for first, tokens, bounds in text_tokens(batch.column(1)):
-                rank = vocabulary.ranks(tokens)
-                odds = log_odds(model, rank, *features(tokens, rank, bounds)) / np.log(10)
-                rare, unknown = (rank < 0) | (rank >= _HEAD), rank < 0
+                rank, own = vocabulary.model_ranks(tokens)
+                odds = log_odds(model, own, *features(tokens, own, bounds)) / np.log(10)
+                rare, unknown = own < 0, rank < 0
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in (logs[rank], odds + np.where(rare, logs[rank], 0), rare.astype(np.int64), (~unknown).astype(np.int64))]
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.add.reduceat(unknown.astype(np.int32), bounds[:-1]))).astype(np.int32),
                                                  pa.array(tokens[unknown].view(np.int64)))
@@ -282,10 +336,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
     found = (scored.select("row", F.explode("unknown").alias("word")).join(counts, "word").groupBy("row")
              .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("others")))
-    head = vocabulary.counts[:_HEAD][vocabulary.head]
+    own = vocabulary.counts[:vocabulary.own][vocabulary.modelled]
     # One place is kept for all words never seen, in either model.
     everything = float(np.log10(total["tokens"] + total["words"] + 1))
-    others = float(np.log10(total["tokens"] - head.sum() + total["words"] - len(head) + 1))
+    others = float(np.log10(total["tokens"] - own.sum() + total["words"] - len(own) + 1))
     more, known = F.coalesce("more", F.lit(0.0)), F.coalesce("others", F.lit(0))
     return scored.join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + known).alias("n_known"), F.lit(total["tokens"]).cast("long").alias("train_tokens"),

@@ -206,6 +206,32 @@ def test_scores_beat_counts_on_held_out_texts(spark):
     assert (one.n_tokens, one.train_tokens, got[900].n_tokens) == (101, len(tokens), 1) and abs(one.base_score - base) < 1e-6
 
 
+def test_context_tells_less_frequent_words_apart(spark):
+    draw = random.Random(6)
+    common = [f"c{i}" for i in range(4200)]
+    filler = common * 31
+    draw.shuffle(filler)
+    # Made-up texts: each of 20 rarer words stands three places after a cue of its own.
+    rows = [(i, " ".join([*filler[i * 200:i * 200 + 200], f"cue{i % 20}", *draw.choices(common, k=2), f"rare{i % 20}"]), False) for i in range(600)]
+    for i in range(400):
+        between = draw.choices(common, k=2)
+        rows += [(1000 + i, " ".join([f"cue{i % 20}", *between, f"rare{i % 20}"]), True),
+                 (2000 + i, " ".join([f"cue{i % 20}", *between, f"rare{(i + 7) % 20}"]), True)]
+    got = {r.doc_id: r.score for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert np.mean([got[1000 + i] - got[2000 + i] for i in range(400)]) > 0.1
+
+
+def test_word_probabilities_sum_to_one():
+    draw = np.random.default_rng(4)
+    vocabulary = scoring.Vocabulary(draw.integers(0, 1 << 63, 9000, dtype=np.uint64), np.arange(9000) // 2 + 1)
+    first = scoring.first_model(vocabulary, int(vocabulary.counts.sum()))
+    model = first._replace(classes=draw.normal(size=first.classes.shape).astype(np.float32), words=draw.normal(size=first.words.shape).astype(np.float32))
+    rank = np.arange(-1, vocabulary.own)
+    rows, before = scoring.features(np.arange(4, dtype=np.uint64), np.arange(4), np.array([0, 4]))
+    rows, before = (np.repeat(x[:, 3:], len(rank), axis=1) for x in (rows, before))
+    assert vocabulary.modelled.all() and abs(np.exp(scoring.log_odds(model, rank, rows, before)).sum() - 1) < 0.01
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_texts.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import store
 
-# A token set must hold in this share of the labelled pages, which bounds the number of frequent tokens
-# by the tokens of a page divided by it, and its pages must be bad this often for a rule.
-MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.6
-# Fewer pages than this say too little about a token set, however few are labelled.
+# A token set needs this many bad pages for a rule, however many are labelled; fewer say too little about it.
 MIN_PAGES = 25
+# Its pages must be bad this often.
+MIN_CONFIDENCE = 0.6
 # A rule must also beat the same rule with any one token less by this much.
 MIN_GAIN = 0.05
 _BAD = "label=bad"
@@ -56,10 +55,17 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
 
     FP-growth finds the frequent sets; a rule keeps a set whose pages are bad often enough, and by a
     margin more often than without one of its tokens.  Returns ``rule_id``, ``items``, ``confidence``.
+
+    Tokens with too few bad pages of their own are in no rule and are left out beforehand.  Others stay
+    even if most of their pages are good, as two such tokens can mark bad pages together.
     """
-    baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", _BAD)).otherwise(F.col("tokens")).alias("items"))
-    baskets = store(baskets, "baskets")
-    support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, baskets.count())))
+    labelled = store(labelled.select("tokens", "bad").withColumn("row", F.monotonically_increasing_id()), "labelled")
+    single = labelled.select("row", "bad", F.explode("tokens").alias("token"))
+    telling = single.where("bad").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES).select("token")
+    baskets = single.join(telling, "token").groupBy("row", "bad").agg(F.collect_list("token").alias("items"))
+    baskets = store(baskets.select(F.when(F.col("bad"), F.array_append("items", _BAD)).otherwise(F.col("items")).alias("items")), "baskets")
+    # Half a page less, so that rounding never asks for one more than MIN_PAGES.
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, baskets.count()))
     model = FPGrowth(minSupport=support, minConfidence=0.0, itemsCol="items").fit(baskets)
     sets = store(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("double").alias("freq")), "itemsets")
     bad = (sets.where(F.array_contains("items", _BAD) & (F.size("items") > 1))

@@ -158,6 +158,17 @@ def test_url_verdicts(spark):
     assert got[139].verdict == "block" and got[259].verdict == "allow"
 
 
+def test_url_rules_need_no_share_of_all_pages(spark):
+    # Made-up URLs: one small bad site among many good pages, and a path that is bad on one host only.
+    urls = [(f"http://fine.example.org/read/{i}", False) for i in range(20_000)] + [(f"http://small.example.net/{i}", True) for i in range(26)]
+    urls += [(f"http://{host}/{path}/{i}", host + path == "mixed.testbuy") for host, path in (("mixed.test", "buy"), ("mixed.test", "news"), ("other.test", "buy")) for i in range(30)]
+    urls += [(f"http://bad.example.com/{i}", True) for i in range(30_000)]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = url_rules.judge_urls(rows.select("page_id", "url"), rows.select("page_id", "bad"), {}).select("page_id", "verdict").toPandas()
+    want = {i: "block" if bad else "allow" for i, (_, bad) in enumerate(urls)}
+    assert dict(zip(got["page_id"], got["verdict"])) == want
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["ßu", "erg", "öt"], "cc": ["qui", "ça", "ent"]}

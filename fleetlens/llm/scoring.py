@@ -26,6 +26,8 @@ TABLE_WORDS = 1 << 18
 # Passes of gradient updates; each takes a share of the training texts, together all of them.
 ROUNDS = 3
 RATE, BATCH = 0.3, 4096
+# Training tokens for each task at least, so that the weight changes that tasks write stay small beside the texts.
+TASK_TOKENS = 1 << 20
 # By how much each step of summing the tasks' weight changes reduces their number.
 MERGE = 32
 
@@ -70,6 +72,10 @@ class Vocabulary:
         self.modelled = np.ones(self.own, bool)
         self.modelled[left[left < self.own]] = False
 
+    def __reduce__(self):
+        """Tasks get the words alone and build the tables anew, which are several times as large."""
+        return Vocabulary, (self.hashes, self.counts)
+
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word among the known ones, by falling count; -1 if it is not known."""
         found = np.full(len(hashes), -1)
@@ -287,7 +293,7 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary, tokens: int) -> Model:
     layers = "layer string, change binary, weight binary"
     width = {"classes": CLASSES + 2, "words": CLASS_WORDS}
     for number in range(ROUNDS):
-        share = texts.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(ROUNDS)) == number).select("text")
+        share = texts.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(ROUNDS)) == number).select("text").coalesce(tokens // TASK_TOKENS + 1)
         changes = share.mapInArrow(_train_round(model, vocabulary), layers)
         groups = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // MERGE
         while groups > 1:

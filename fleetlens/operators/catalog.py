@@ -303,3 +303,31 @@ def get_services(services: DataFrame, project: str, service: str) -> DataFrame:
 
 def get_modules(modules: DataFrame, project: str, service: str, module: str) -> DataFrame:
     return lookup(modules, MODULE_KEY, [project, service, module])
+
+
+# ---------------------------------------------------------------- audit
+
+
+def audit_catalog(projects: DataFrame, services: DataFrame, modules: DataFrame, seen: DataFrame) -> DataFrame:
+    """What does not fit together in the catalog, and between it and the counters ``seen`` (``instance``) in the fleet.
+
+    - ``missing_project``: a service whose project is not in the catalog;
+    - ``missing_service``: a module whose service is not in the catalog;
+    - ``unseen_instance``: a counter that a module lists and no node reports;
+    - ``unlisted_instance``: a counter that a node reports and no module lists.
+
+    Names the finding does not have are NULL.  An entry may have several findings, and a counter listed
+    twice in a module gives one; a NULL in a list gives none.  All sides are reduced to distinct keys
+    before they meet.
+    """
+    def finding(rows: DataFrame, name: str) -> DataFrame:
+        names = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in (*MODULE_KEY, "instance")]
+        return rows.select(F.lit(name).alias("finding"), *names)
+
+    seen = seen.select("instance").where(F.col("instance") != F.lit("")).distinct()
+    listed = (modules.select(*MODULE_KEY, F.explode(F.array_distinct("instances")).alias("instance"))
+              .where(F.col("instance").isNotNull()))
+    return (finding(services.select(*SERVICE_KEY).join(projects, PROJECT_KEY, "left_anti"), "missing_project")
+            .unionByName(finding(modules.select(*MODULE_KEY).join(services, SERVICE_KEY, "left_anti"), "missing_service"))
+            .unionByName(finding(listed.join(seen, "instance", "left_anti"), "unseen_instance"))
+            .unionByName(finding(seen.join(listed.select("instance").distinct(), "instance", "left_anti"), "unlisted_instance")))

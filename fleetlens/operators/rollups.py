@@ -41,6 +41,10 @@ SERIES_TAGS = ("mount_point", "device_name", "interface")
 
 _AGGREGATES = {"mean": F.avg, "max": F.max, "sum": F.sum, "min": F.min}
 
+# Aggregate of every measurement on the dashboard, and the columns that tell its series apart.
+DASHBOARD_ROLLUPS = {**{m: aggregate for m, (aggregate, _) in HOST_ROLLUPS.items()}, "application": "sum"}
+DASHBOARD_SERIES = ["measurement", "node_ip", "instance", *SERIES_TAGS]
+
 
 def filter_lookback(points: DataFrame, lookback: str, now: dt.datetime) -> DataFrame:
     """Points with ``now - lookback < time <= now``; the lower bound is strict."""
@@ -188,3 +192,64 @@ def downsample(points: DataFrame, lookback: str = "90d") -> DataFrame:
     return (unique.groupBy("measurement", "node_ip", "instance", *SERIES_TAGS, bucket_start("time", width).alias("bucket"))
             .agg(F.count("*").alias("samples"), F.sum("value").alias("total"),
                  F.min("value").alias("lowest"), F.max("value").alias("highest")))
+
+
+# ---------------------------------------------------------------- all measurements at once
+
+
+def _series_tag(tag: str) -> Column:
+    """``tag`` of points whose measurement has series that differ by it, NULL on others."""
+    owners = [m for m, (_, tags) in HOST_ROLLUPS.items() if tag in tags]
+    return F.when(F.col("measurement").isin(owners), F.col("tags")[tag])
+
+
+def bucket_parts(points: DataFrame, width: dt.timedelta) -> DataFrame:
+    """Points of every measurement on the dashboard as ``samples``, ``total`` and ``highest`` per series and bucket.
+
+    Parts of one series and bucket merge into one by adding, adding and taking the greater.
+    Points without a value and other measurements give nothing; repeats are the caller's to remove.
+    """
+    counted = points.where(F.col("measurement").isin(list(DASHBOARD_ROLLUPS)) & F.col("value").isNotNull())
+    return (counted.select("measurement", "node_ip", "instance", *[_series_tag(t).alias(t) for t in SERIES_TAGS],
+                           bucket_start("time", width).alias("bucket"), "value")
+            .groupBy(*DASHBOARD_SERIES, "bucket")
+            .agg(F.count("*").alias("samples"), F.sum("value").alias("total"), F.max("value").alias("highest")))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """One row per series and bucket from the parts that several runs of ``bucket_parts`` gave."""
+    return parts.groupBy(*DASHBOARD_SERIES, "bucket").agg(
+        F.sum("samples").alias("samples"), F.sum("total").alias("total"), F.max("highest").alias("highest"))
+
+
+def part_values(parts: DataFrame) -> DataFrame:
+    """Merged parts as ``value``: the mean, greatest or sum, as DASHBOARD_ROLLUPS names for the measurement."""
+    def using(aggregate: str) -> Column:
+        return F.col("measurement").isin([m for m, a in DASHBOARD_ROLLUPS.items() if a == aggregate])
+
+    value = (F.when(using("mean"), F.col("total") / F.col("samples")).when(using("max"), F.col("highest"))
+             .otherwise(F.col("total")))
+    return parts.select(*DASHBOARD_SERIES, "bucket", value.alias("value"))
+
+
+def dashboard_rollup(points: DataFrame, lookback: str, now: dt.datetime) -> DataFrame:
+    """Filled rollups of every node and measurement over ``lookback`` from one scan and one grouping.
+
+    ``points`` hold no repeats.  Series and order are those of the single rollups (see ``rollup``), with
+    NULL in the tag columns by which a measurement's series do not differ.
+    """
+    first, last, width = bucket_grid(lookback, now)
+    values = part_values(bucket_parts(filter_lookback(points, lookback, now), width))
+    return fill_buckets(values, DASHBOARD_SERIES, first, last, width)
+
+
+def module_rollup(modules: DataFrame, points: DataFrame, lookback: str, now: dt.datetime) -> DataFrame:
+    """Filled counter totals of every catalog module, for each application counter that it lists.
+
+    Each counter is summed over the fleet once, however many modules list it, and joined to them after
+    that.  A counter that a module lists twice counts once; one without a point in ``lookback`` gives
+    no rows.  ``points`` must be ``application`` points; names match exactly.
+    """
+    listed = modules.select("project", "service", "module", F.explode(F.array_distinct("instances")).alias("instance"))
+    totals = application_rollup(points, WILDCARD, WILDCARD, lookback, now)
+    return listed.join(totals, "instance").select("project", "service", "module", "instance", "bucket", "value")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.counters import counter_records, parse_counters, sum_counters
+from fleetlens import schemas
+from fleetlens.functions.time import bucket_start
+from fleetlens.operators.counters import DEFAULT_TICK, counter_fields, counter_records, parse_counters, sum_counters
 from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
 from fleetlens.operators.points import distinct_points, records_to_points
 from fleetlens.operators.routing import (
@@ -17,7 +19,8 @@ from fleetlens.operators.routing import (
 )
 from fleetlens.operators.shape import union_inputs
 from fleetlens.plans.common import METRICS_TOPIC, prepare, table
-from fleetlens.plans.ingest import all_host_records, envelope_records
+from fleetlens.plans.ingest import all_host_records, envelope_records, page_records
+from fleetlens.plugins import Input, Output, run_agent
 from fleetlens.session import run_dir
 from fleetlens.sinks.files import (
     print_console,
@@ -27,6 +30,8 @@ from fleetlens.sinks.files import (
     write_points,
     write_snapshot,
 )
+from fleetlens.sinks.record_log import RecordLog
+from fleetlens.sources.tables import read_counter_lines, table_path
 
 # Envelopes the console sink prints per run; the rest are not fetched.
 CONSOLE_LIMIT = 5
@@ -95,3 +100,39 @@ def agent_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliver(routed, out)
     return (routed.groupBy("sink", "measurement")
             .agg(F.count(F.lit(1)).alias("records"), F.sum(F.size("field")).cast("long").alias("fields")))
+
+
+def malformed_line_records(spark: SparkSession, settings: dict[str, str]) -> DataFrame:
+    """An input that counts, per node and tick, the counter lines that cannot be read (``settings``: path)."""
+    bad = counter_fields(read_counter_lines(spark, settings["path"])).where(F.col("increment").isNull())
+    counts = bad.groupBy("node_ip", bucket_start("time", DEFAULT_TICK).alias("time")).agg(F.count("*").alias("lines"))
+    return counts.select("time", F.create_map(F.lit("node_ip"), "node_ip").alias("tag"),
+                         F.create_map(F.lit("lines"), F.col("lines").cast("double")).alias("field"))
+
+
+def append_points(records: DataFrame, settings: dict[str, str]) -> None:
+    """The built-in points output (``settings``: path)."""
+    write_points(distinct_points(records_to_points(records)), settings["path"])
+
+
+def plugin_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paging and malformed counter lines sent to the points table, the latter to an audit log as well.
+
+    Counting malformed lines is a user-written input, the audit log a user-written output (a data source
+    in Python).  Returns each record once per output that received it, the audit log's as read from it.
+    """
+    prepare(spark)
+    spark.dataSource.register(RecordLog)
+    folder = run_dir(spark, "plugins")
+    run = run_agent(
+        spark,
+        inputs={"page": Input(lambda session, _: page_records(session, tables_dir)),
+                "bad_counters": Input(malformed_line_records, {"path": table_path(tables_dir, "counter_lines")})},
+        outputs={"points": Output(append_points, {"path": f"{folder}/points"}),
+                 "audit": Output(RecordLog.name(), {"path": f"{folder}/audit"})},
+        routes={"points": ("page", "bad_counters"), "audit": ("bad_counters",)}, folder=folder)
+    if run.failures:
+        raise RuntimeError(f"plugins failed: {run.failures}")
+    received = {"points": run.delivered["points"], "audit": spark.read.schema(schemas.RECORDS).parquet(f"{folder}/audit")}
+    rows = [records.select(F.lit(sink).alias("sink"), "measurement", "time", "tag", "field") for sink, records in received.items()]
+    return rows[0].unionByName(rows[1])

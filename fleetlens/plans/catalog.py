@@ -15,7 +15,8 @@ from fleetlens import schemas
 from fleetlens.operators import catalog as cat
 from fleetlens.operators.inventory import Applied, empty
 from fleetlens.operators.replay import catalog_rows, replay_catalog
-from fleetlens.plans.common import prepare, table
+from fleetlens.operators.rollups import module_rollup
+from fleetlens.plans.common import REPORT_TIME, points, prepare, table
 from fleetlens.plans.inventory import synced_mapping
 from fleetlens.session import run_dir
 from fleetlens.sinks.files import write_snapshot
@@ -163,6 +164,18 @@ def module_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*cat.MODULE_KEY, "instance", "node_ip"))
 
 
+def module_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last hour of every counter that a catalog module lists, in 1-minute buckets over all nodes."""
+    _, _, stored = _replayed(spark, tables_dir)
+    return module_rollup(stored["modules"], points(spark, tables_dir, "application", "1h"), "1h", REPORT_TIME)
+
+
+def catalog_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries without their parent, listed counters that no node reports, reported ones that no module lists."""
+    _, _, stored = _replayed(spark, tables_dir)
+    return cat.audit_catalog(**stored, seen=synced_mapping(spark, tables_dir))
+
+
 # DuckDB statements of the single-kind catalog jobs over the change log, kept as test oracles.
 _VALID = "({c} <> '' AND {c} <> 'all')"
 

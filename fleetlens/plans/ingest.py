@@ -102,13 +102,18 @@ def all_host_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unique_records(rows)
 
 
-def all_host_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points of the eight host inputs merged, then de-duplicated in one shuffle."""
+def merged_host_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the eight host inputs (see host_point_rows), repeats included."""
     merged = None
     for measurement in HOST_INPUTS:
         rows = host_point_rows(selected_samples(spark, tables_dir, measurement), measurement)
         merged = rows if merged is None else merged.unionByName(rows)
-    return unique_host_points(merged)
+    return merged
+
+
+def all_host_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of the eight host inputs merged, then de-duplicated in one shuffle."""
+    return unique_host_points(merged_host_rows(spark, tables_dir))
 
 
 def host_samples_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:

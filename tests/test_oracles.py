@@ -5,10 +5,11 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from fleetlens.plans import catalog, ingest, inventory, rollups
+from fleetlens.operators.shape import HOST_INPUTS
+from fleetlens.plans import catalog, dashboard, ingest, inventory, rollups
 from tests.conftest import norm, rows_of
 
-TABLES = ["points", "counter_lines", "view_changes"]
+TABLES = ["points", "counter_lines", "view_changes", *[spec.table for spec in HOST_INPUTS.values()]]
 
 CASES = {
     "counter_tick_sums": (ingest.counter_tick_sums, ingest.COUNTER_TICK_SUMS_SQL),
@@ -26,6 +27,7 @@ CASES = {
     "memory_of_single_nodes": (rollups.memory_of_single_nodes, rollups.MEMORY_OF_SINGLE_NODES_SQL),
     "points_for_keeping": (rollups.points_for_keeping, rollups.POINTS_FOR_KEEPING_SQL),
     "field_names_by_node": (inventory.field_names_by_node, inventory.FIELD_NAMES_BY_NODE_SQL),
+    "samples_to_dashboard": (dashboard.samples_to_dashboard, dashboard.DASHBOARD_SQL),
     "silent_nodes": (inventory.silent_nodes, inventory.SILENT_NODES_SQL),
     "synced_nodes": (inventory.synced_nodes, inventory.SYNCED_NODES_SQL),
     "all_nodes": (inventory.all_nodes, inventory.ALL_NODES_SQL),

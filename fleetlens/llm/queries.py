@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontaminate, language, near_texts, near_vectors, repeats, scoring, shards, url_rules, warc
+from fleetlens.llm import (bpe, decontaminate, filter_audit, infilling, language, near_texts, near_vectors, repeats, scoring, shards,
+                           toxicity, url_rules, warc)
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import read_table
 
@@ -90,3 +92,39 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's text is, by a model trained on six sevenths of them and by word counts alone."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", part_of("doc_id", 7) == 2)
     return scoring.score_texts(docs)
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, as digests of the output and of the text restored from it."""
+    cut = infilling.restore_texts(infilling.infill(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a machine trained on four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (part_of("doc_id", 5) == 0).alias("held_out"))
+    machine = toxicity.fit_toxicity(docs.where("not held_out"), read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, machine).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters do in each of their 120 orders, by source.
+
+    They drop documents that are short (A), repeat their words (B), hold many capitals (C) or symbols (D), or copy a
+    document with a smaller id (E).
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.sha2(text, 256).alias("digest"), text.alias("text"), words.alias("words"))
+    flagged = docs.select(
+        "doc_id", "source", "digest", (F.size("words") < 50).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("B"),
+        (100 * (F.length("text") - F.length(F.translate("text", ascii_uppercase, ""))) > 5 * F.length("text")).alias("C"),
+        F.col("text").rlike(r"[#$%&*|]").alias("D"))
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    counted = filter_audit.count_copies(flagged.join(labels, "doc_id", "left"), "digest", "doc_id")
+    return filter_audit.audit_filters(counted, "source", {**{f: F.col(f) for f in "ABCD"}, "E": F.col("later")}, "rows",
+                                      {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})

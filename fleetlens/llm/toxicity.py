@@ -34,16 +34,16 @@ SHARPNESS = 2
 # Words of a sentence; a longer one goes on as the next.  Words are cut after so many letters.
 SENTENCE_WORDS, WORD_LETTERS = 32, 32
 # The machine learns from at most this many texts of each label, and this many sentences of a text.
-TEXTS_PER_LABEL, SENTENCES_PER_TEXT = 2500, 40
+TEXTS_PER_LABEL, SENTENCES_PER_TEXT = 2000, 24
 # Landmark words that tell toxic texts from clean ones, and as many frequent ones.
-LANDMARKS = 100
+LANDMARKS = 64
 # So many of its most toxic sentences decide on a text.
 TOP = 2
 # Passes over the training sentences, and subsequences looked up at a time.
 ROUNDS, CODES = 4, 1 << 14
 
 # Letters without case are 1 to 26, bytes of other letters 27 to 31; all else is no letter.
-_LETTER = np.zeros(256, np.int64)
+_LETTER = np.zeros(256, np.uint8)
 _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
 _LETTER[128:192] = 27 + np.arange(64) % 5
 _GAPS = [(a, b) for b in range(2, REACH) for a in range(1, b)]
@@ -88,7 +88,7 @@ def split_units(data: np.ndarray, bounds: np.ndarray) -> Units:
     starts = np.repeat(starts, parts) + inner * WORD_LETTERS
     letters = _LETTER[data[at]]
     place = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-    hashes = np.add.reduceat(mix((letters * 64 + place).astype(np.uint64)), starts)
+    hashes = np.add.reduceat(mix((place * 32 + letters).astype(np.uint64)), starts)
     first = new_sentence[starts] & (inner == 0)
     index = np.arange(len(starts))
     since = index - np.maximum.accumulate(np.where(first, index, 0))
@@ -96,6 +96,17 @@ def split_units(data: np.ndarray, bounds: np.ndarray) -> Units:
     return Units(letters, starts, hashes, sentences, begun[starts] - 1)
 
 
+def all_units(texts: list[bytes]) -> Units:
+    """The words of many texts, which are cut some at a time."""
+    parts, letters, sentences = [], 0, 0
+    for i in range(0, len(texts), 256):
+        some = [text + b"\n" for text in texts[i:i + 256]]
+        units = split_units(np.frombuffer(b"".join(some), np.uint8), np.cumsum([0, *map(len, some)]))
+        parts.append((units.letters, units.starts + letters, units.hashes, units.sentences + sentences, units.texts + i))
+        letters, sentences = letters + len(units.letters), sentences + int(units.sentences.max(initial=-1)) + 1
+    return Units(*map(np.concatenate, zip(*parts))) if parts else split_units(np.zeros(0, np.uint8), np.zeros(1, np.int64))
+
+
 def subsequences(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of every three letters within reach of each other in a word of ``size`` letters, and their weights."""
     at = np.array([(i, i + a, i + b) for a, b in _GAPS for i in range(size - b)], np.int64).reshape(-1, 3)
@@ -111,7 +122,7 @@ def by_length(letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndar
         step = max(1, CODES // max(1, len(weight)))
         for i in range(first, first + count if len(weight) else first, step):
             words = order[i:min(i + step, first + count)]
-            a, b, c = (letters[starts[words][:, None] + at[:, k]] for k in range(3))
+            a, b, c = (letters[starts[words][:, None] + at[:, k]].astype(np.int64) for k in range(3))
             yield words, (a << 10) | (b << 5) | c, weight
 
 
@@ -158,17 +169,16 @@ def words_at(units: Units, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return units.letters[np.arange(size.sum()) + np.repeat(units.starts[places] - starts, size)], starts
 
 
-def _separate(features: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton's method; the last weight is the bias."""
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    weights = np.zeros(x.shape[1])
-    held = ridge * np.eye(x.shape[1])
+def _separate(features: np.ndarray, rows: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """A linear machine for some rows with squared hinge loss, by Newton's method; the last feature is one for all."""
+    weights = np.zeros(features.shape[1], np.float32)
+    held = ridge * np.eye(features.shape[1])
     held[-1, -1] = 1e-6
     for _ in range(30):
-        inside = label * (x @ weights) < 1
-        some = x[inside]
-        new = np.linalg.solve(held + some.T @ some, some.T @ label[inside])
-        if np.allclose(new, weights, atol=1e-6):
+        inside = rows[label[rows] * (features @ weights)[rows] < 1]
+        some = features[inside]
+        new = np.linalg.solve(held + some.T @ some, some.T @ label[inside]).astype(np.float32)
+        if np.allclose(new, weights, atol=1e-5):
             break
         weights = new
     return weights
@@ -199,7 +209,7 @@ def _fit_odds(best: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def spread(units: Units, words: np.ndarray, worth: np.ndarray) -> np.ndarray:
     """LANDMARKS of the ``words``: each time the one worth most, less the more it is like one taken before."""
-    best = np.argsort(-worth, kind="stable")[:LANDMARKS * 10]
+    best = np.argsort(-worth, kind="stable")[:LANDMARKS * 4]
     letters, starts = words_at(units, words[best])
     alike, left = likeness(letters, starts, landmarks(letters, starts)), worth[best].copy()
     taken = []
@@ -232,9 +242,14 @@ def train(units: Units, toxic: np.ndarray) -> Machine:
     value, vector = np.linalg.eigh((kernel + kernel.T) / 2)
     root = vector / np.sqrt(np.maximum(value, 1e-3))
     alike = likeness(*words_at(units, first), table)
-    order = np.argsort(sentence, kind="stable")
-    features = np.add.reduceat(alike[word[order]], np.searchsorted(sentence[order], np.arange(len(text_of))))
-    mapped = features @ root.astype(np.float32)
+    features = np.empty((len(text_of), table.shape[1]), np.float32)
+    begins = np.searchsorted(sentence, np.arange(len(text_of) + 1))
+    for i in range(0, len(text_of), 1024):
+        some = begins[i:i + 1025]
+        features[i:i + 1024] = np.add.reduceat(alike[word[some[0]:some[-1]]], some[:len(features[i:i + 1024])] - some[0])
+    mapped = np.empty((len(features), features.shape[1] + 1), np.float32)
+    np.matmul(features, root.astype(np.float32), out=mapped[:, :-1])
+    mapped[:, -1] = 1
     clean = toxic[text_of] == 0
     margin = features[:, :len(telling)].sum(axis=1)
     for _ in range(ROUNDS):
@@ -243,8 +258,8 @@ def train(units: Units, toxic: np.ndarray) -> Machine:
         place = np.arange(len(order)) - np.searchsorted(text_of[order], text_of[order])
         chosen = order[(place < TOP) & ~clean[order]]
         rows = np.concatenate([np.flatnonzero(clean), chosen])
-        weights = _separate(mapped[rows], np.where(clean[rows], -1.0, 1.0))
-        margin = mapped @ weights[:-1] + weights[-1]
+        weights = _separate(mapped, rows, np.where(clean, -1, 1).astype(np.float32))
+        margin = mapped @ weights
     odds = _fit_odds(top_margins(text_of, margin, len(toxic), weights[-1]), toxic)
     return Machine(table, (root @ weights[:-1]).astype(np.float32), float(weights[-1]), odds)
 
@@ -305,8 +320,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Mac
     sample = (docs.where("text is not null").select(key, "text").join(F.broadcast(chosen), key).select("text", "toxic")
               .mapInArrow(_sample, "letters binary, toxic int").toArrow().combine_chunks()
               .sort_by([("toxic", "ascending"), ("letters", "ascending")]))
-    data = [text + b"\n" for text in sample["letters"].to_pylist()]
-    return train(split_units(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])), sample["toxic"].to_numpy())
+    return train(all_units(sample["letters"].to_pylist()), sample["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, name: str = "score") -> DataFrame:

@@ -23,8 +23,8 @@ from fleetlens.llm.tables import most_frequent, store
 
 # Entries of the shared table, about ten megabytes.
 TABLE_WORDS = 1 << 18
-# Bytes of text encoded at a time, and words a task keeps beyond the shared ones.
-STEP_BYTES, OWN_WORDS = 1 << 22, 1 << 18
+# Bytes of text and words encoded at a time, and words a task keeps beyond the shared ones.
+STEP_BYTES, STEP_WORDS, OWN_WORDS = 1 << 20, 1 << 12, 1 << 17
 
 
 def _tokenizer(config: str):
@@ -39,9 +39,13 @@ def _tokenizer(config: str):
 
 def _flat_ids(tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words end to end, and how many each has."""
-    found = [e.ids for e in tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-    count = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter(chain.from_iterable(found), np.int32, int(count.sum())), count
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), STEP_WORDS):
+        # The library's own form of an encoding takes about a hundred times the memory of the ids.
+        found = [e.ids for e in tokenizer.encode_batch([w.decode() for w in words[i:i + STEP_WORDS]], add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(counts[-1].sum())))
+    return np.concatenate(ids), np.concatenate(counts)
 
 
 class WordTable(dict):
@@ -144,23 +148,27 @@ def fit_encoder(docs: DataFrame, config: str) -> tuple[list[bytes], np.ndarray,
     return table["word"].to_pylist(), ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int64)
 
 
-def encode_texts(docs: DataFrame, config: str, name: str = "ids") -> DataFrame:
-    """Add the token ids of each whole text of ``docs`` as column ``name``.
+def encode_texts(docs: DataFrame, config: str, name: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text of ``docs`` as column ``name``, and if asked the text they decode to as ``decoded``.
 
     ``config`` is the content of a tokenizer's JSON file.  Ids are those the tokenizers library gives without
     special tokens added.  A null or empty text has no ids; other columns pass through, and a column that is
-    already called ``name`` is replaced.
+    already called ``name`` or ``decoded`` is replaced.
     """
-    docs = docs.drop(name)
+    names = [name, *([decoded] if decoded else [])]
+    docs = docs.drop(*names)
     shared, place = docs.sparkSession.sparkContext.broadcast(fit_encoder(docs, config)), docs.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(config, shared.value)
+        encoder, decoder = Encoder(config, shared.value), Decoder(config) if decoded else None
         for batch in batches:
             for first, texts in steps(batch.column(place)):
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, encoder(texts)], names=[*batch.schema.names, name])
+                ids = encoder(texts)
+                added = [ids, decoder(ids)] if decoder else [ids]
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, *added], names=[*batch.schema.names, *names])
 
-    return docs.mapInArrow(encode, docs.select("*", F.array().cast("array<int>").alias(name)).schema)
+    schema = docs.select("*", F.array().cast("array<int>").alias(name), *[F.lit("").alias(n) for n in names[1:]]).schema
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_ids(rows: DataFrame, config: str, ids: str = "ids", name: str = "decoded") -> DataFrame:

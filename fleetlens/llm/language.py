@@ -127,19 +127,22 @@ def _sample_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_language(labelled: DataFrame) -> Network:
-    """Train on ``labelled`` (``text``, ``lang``), from a sample of bounded size of each language.
+    """Train on ``labelled`` (``text``, ``lang``), from a sample of bounded size of each language's distinct texts.
 
-    Rows without a text or a language are left out.
+    Rows without a text or a language are left out.  Where nothing is left, the network finds every text UNDETERMINED.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = labelled.groupBy("lang").count().collect()
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()
     if not counts:
-        raise ValueError("no text with a language to learn from")
+        hidden = sum(FILTERS.values())
+        return Network([UNDETERMINED], np.zeros((_WIDTH, _SYMBOLS, hidden), np.float32), np.zeros(hidden, np.float32),
+                       np.zeros((hidden, 1), np.float32), np.zeros(1, np.float32))
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("lang") == row["lang"], TEXTS_PER_LANGUAGE / row["count"]).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = chosen.mapInArrow(_sample_windows, "symbols binary, lang string").toArrow()
+    chosen = labelled.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    # Copies of a text give the same windows; one of each goes to the driver.
+    sample = chosen.mapInArrow(_sample_windows, "symbols binary, lang string").distinct().toArrow()
     if not len(sample):
         sample = labelled.limit(TEXTS_PER_LANGUAGE).mapInArrow(_sample_windows, "symbols binary, lang string").toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("symbols", "ascending")])

@@ -16,9 +16,10 @@ from fleetlens.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; those without a text or a letter go."""
-    known = language.identify_language(docs, language.fit_language(docs), ("_language", "_certainty"))
-    return known.where(F.col("_language") != language.UNDETERMINED).select(*docs.columns)
+    """Documents in a language, which is filled in where it was unknown; those without a text or a letter go."""
+    known = language.identify_language(docs, language.fit_language(docs), ("_language", "_certainty")).where("_certainty > 0")
+    found = F.when(F.col("_language") != language.UNDETERMINED, F.col("_language"))
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document that is left."""
-    return bpe.encode_texts(docs, tokenizer_config()).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    """The token ids of every document that is left, and the text that they decode to."""
+    encoded = bpe.encode_texts(docs, tokenizer_config(), decoded="decoded")
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import most_frequent, store
+from fleetlens.llm.tables import frugal, most_frequent, store
 
 # Entries of the shared table, about ten megabytes.
 TABLE_WORDS = 1 << 18
@@ -129,7 +129,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Every distinct word of all texts (``word``) and how often it occurs (``n``)."""
-    return docs.select("text").mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(frugal(_word_counts), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def fit_encoder(docs: DataFrame, config: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def fit_encoder(docs: DataFrame, config: str) -> tuple[list[bytes], np.ndarray,
             bounds = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))], ["word", "ids"])
 
-    table = most_frequent(store(count_words(docs), "words"), TABLE_WORDS).select("word").mapInArrow(encode, "word binary, ids array<int>").toArrow().combine_chunks()
+    table = most_frequent(store(count_words(docs), "words"), TABLE_WORDS).select("word").mapInArrow(frugal(encode), "word binary, ids array<int>").toArrow().combine_chunks()
     if not len(table):
         return [], np.zeros(0, np.int32), np.zeros(0, np.int64)
     ids = table["ids"].combine_chunks()
@@ -168,7 +168,7 @@ def encode_texts(docs: DataFrame, config: str, name: str = "ids", decoded: str |
                 yield pa.RecordBatch.from_arrays([*batch.slice(first, len(texts)).columns, *added], names=[*batch.schema.names, *names])
 
     schema = docs.select("*", F.array().cast("array<int>").alias(name), *[F.lit("").alias(n) for n in names[1:]]).schema
-    return docs.mapInArrow(encode, schema)
+    return docs.mapInArrow(frugal(encode), schema)
 
 
 def decode_ids(rows: DataFrame, config: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -207,4 +207,4 @@ def token_digests(docs: DataFrame, config: str) -> DataFrame:
                 yield pa.record_batch([batch.column(0).slice(first, len(texts)), pc.list_value_length(ids).cast(pa.int64()), *hashes],
                                       ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(frugal(digest), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import frugal
 from fleetlens.llm.words import pieces
 
 WINDOW = 256
@@ -175,4 +176,4 @@ def identify_language(docs: DataFrame, network: Network, names: tuple[str, str]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(sure)], names=[*batch.schema.names, *names])
 
     schema = docs.select("*", F.lit("").alias(names[0]), F.lit(0.0).alias(names[1])).schema
-    return docs.mapInArrow(predict, schema)
+    return docs.mapInArrow(frugal(predict), schema)

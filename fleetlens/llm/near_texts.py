@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.tables import block_pairs, store
+from fleetlens.llm.tables import block_pairs, frugal, store
 from fleetlens.llm.words import mix, pieces, split
 
 SHINGLE_WORDS = 5
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     found = store(docs.mapInArrow(
-        _sketch_batches(percent), "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>"), "sketches")
+        frugal(_sketch_batches(percent)), "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>"), "sketches")
     some = found.where("n_shingles > 0")
     equal = some.groupBy("mark_a", "mark_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = some.join(equal, ["mark_a", "mark_b", "n_shingles"]).select("doc_id", "first")

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import store
+from fleetlens.llm.tables import frugal, frugal_group, store
 from fleetlens.llm.words import Piece, mix, pieces
 
 LENGTH = 50
@@ -387,17 +387,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text is an empty one.  Rows that repeat an id do not count as different documents.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = store(docs.select("doc_id", "text").mapInArrow(_pack_blocks, "block string, ids binary, bounds binary, data binary"), "blocks")
-    sent = blocks.mapInArrow(_send_keys(parts), "part long, block string, keys binary, many binary")
-    flags = sent.groupBy("part").applyInArrow(_flag_keys, "block string, part long, n long, flags binary")
+    blocks = store(docs.select("doc_id", "text").mapInArrow(frugal(_pack_blocks), "block string, ids binary, bounds binary, data binary"), "blocks")
+    sent = blocks.mapInArrow(frugal(_send_keys(parts)), "part long, block string, keys binary, many binary")
+    flags = sent.groupBy("part").applyInArrow(frugal_group(_flag_keys), "block string, part long, n long, flags binary")
     found = store(flags.groupBy("block").agg(F.collect_list(F.struct("part", "n", "flags")).alias("found")), "flags")
     shared = blocks.join(found, "block")
-    texts = shared.mapInArrow(_send_texts(parts), "part long, block string, cuts binary, ids binary, counts binary, texts binary")
-    judged = (texts.groupBy("part").applyInArrow(_judge_texts, "block string, part long, masks binary")
+    texts = shared.mapInArrow(frugal(_send_texts(parts)), "part long, block string, cuts binary, ids binary, counts binary, texts binary")
+    judged = (texts.groupBy("part").applyInArrow(frugal_group(_judge_texts), "block string, part long, masks binary")
               .groupBy("block").agg(F.collect_list(F.struct("part", "masks")).alias("judged")))
     return (blocks.join(found, "block", "left").join(judged, "block", "left")
             .withColumn("found", F.coalesce("found", F.array()))
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_crc32 long"))
+            .mapInArrow(frugal(_cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_crc32 long"))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,40 @@ def store(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _hand_back() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def frugal(task: Callable) -> Callable:
+    """A function for ``mapInArrow`` that gives its free memory back to the machine when its task ends.
+
+    Spark's Python workers live on for later tasks, and would keep it all that time.
+    """
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            _hand_back()
+
+    return run
+
+
+def frugal_group(task: Callable) -> Callable:
+    """The same for a function for ``applyInArrow``, after each group."""
+    @wraps(task)
+    def run(table: pa.Table) -> pa.Table:
+        try:
+            return task(table)
+        finally:
+            _hand_back()
+
+    return run
+
+
 def block_pairs(rows: DataFrame, keys: list[str], row_id: str, weight: str, most: int) -> DataFrame:
     """Deal large groups out so that any two rows of a group still meet somewhere.
 

@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
+from fleetlens.functions.time import utc_date
 from fleetlens.operators import inventory as inv
 from fleetlens.operators.counters import COUNTER_SUM_TYPE, DEFAULT_TICK, counter_fields, counter_points
 from fleetlens.operators.envelopes import sample_envelopes, to_envelopes
@@ -28,16 +30,12 @@ from fleetlens.operators.shape import (
 from fleetlens.sinks.files import print_console, write_documents
 from fleetlens.sources.envelopes import DEFAULT_TOPIC, first_copies, parse_envelopes
 from fleetlens.sources.tables import read_counter_lines
-from fleetlens.streaming.snapshots import (
-    append_new_points,
-    exists,
-    latest_snapshot,
-    previous_snapshot,
-    publish_snapshot,
-)
+from fleetlens.streaming.dated import read_dated, write_dated
+from fleetlens.streaming.snapshots import SnapshotTable, append_new_points, latest_snapshot
 
 COUNTER_LATENESS = "1 minute"
-REDELIVERY_WINDOW = "10 minutes"
+REDELIVERY_WINDOW = dt.timedelta(minutes=10)
+MESSAGE_LOG = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrived", T.TimestampType())])
 
 
 def _finish(queries: list[StreamingQuery], wait: bool) -> list[StreamingQuery]:
@@ -148,7 +146,7 @@ def run_envelope_stream(spark: SparkSession, source: str, points_path: str, quar
                 .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
             records = rows.where(F.col("reason").isNull()).drop("reason")
             append_new_points(records_to_points(records), points_path)
-            fresh.select("msg_id", "arrived").write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
+            write_dated(fresh.select("msg_id", "arrived", utc_date("arrived").alias("date")), log_path, batch_id)
         finally:
             rows.unpersist()
             fresh.unpersist()
@@ -200,7 +198,7 @@ def _sample_schema(spark: SparkSession, source: str):
 
 
 def _undelivered(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: int,
-                 window: str = REDELIVERY_WINDOW) -> DataFrame:
+                 window: dt.timedelta = REDELIVERY_WINDOW) -> DataFrame:
     """Messages of a batch not yet delivered by earlier batches of this sink.
 
     A redelivery arrives within ``window`` of its first copy, in either storage
@@ -209,18 +207,15 @@ def _undelivered(spark: SparkSession, batch: DataFrame, log_path: str, batch_id:
     batch delivers its messages again and rewrites the same folders.
     """
     first = first_copies(batch)
-    if not exists(spark, log_path):
-        return first
-    # Two scalars of the batch, so the bounds reach the log scan as literals.
+    # Two scalars of the batch name the dates whose folders are opened.
     bounds = first.agg(F.min("arrived").alias("lo"), F.max("arrived").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return first
-    margin = F.expr(f"INTERVAL {window}")
-    log = (spark.read.schema("msg_id long, arrived timestamp, batch long").parquet(log_path)
-           .where((F.col("batch") != F.lit(batch_id))
-                  & (F.col("arrived") >= F.lit(bounds["lo"]) - margin)
-                  & (F.col("arrived") <= F.lit(bounds["hi"]) + margin))
-           .select("msg_id").distinct())
+    low, high = bounds["lo"] - window, bounds["hi"] + window
+    # A day more on each side covers a driver that shows times in another zone.
+    dates = [low.date() + dt.timedelta(days=i) for i in range(-1, (high.date() - low.date()).days + 2)]
+    log = (read_dated(spark, log_path, MESSAGE_LOG, dates).where(
+        (F.col("batch") != F.lit(batch_id)) & F.col("arrived").between(F.lit(low), F.lit(high))).select("msg_id").distinct())
     return first.join(log, "msg_id", "left_anti")
 
 
@@ -259,8 +254,7 @@ def run_fanout_streams(spark: SparkSession, source: str, routes: DataFrame, out:
                 elif s == "console":
                     print_console(sample_envelopes(delivered, DEFAULT_TOPIC, console_limit), "stdout",
                                   console_limit)
-                mine.select("msg_id", "item", "measurement", "arrived").write.mode("overwrite") \
-                    .parquet(f"{log_path}/{part}")
+                write_dated(mine.select("msg_id", "item", "measurement", "arrived", utc_date("arrived").alias("date")), log_path, batch_id)
             finally:
                 mine.unpersist()
                 fresh.unpersist()
@@ -302,10 +296,10 @@ def run_node_sync_stream(spark: SparkSession, points_source: str, nodes_root: st
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(points_source).where(F.col("measurement") == F.lit("node"))
+    nodes = SnapshotTable(spark, nodes_root, schemas.NODES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = previous_snapshot(spark, nodes_root, batch_id, schemas.NODES)
-        publish_snapshot(inv.sync_nodes(stored, batch).table, nodes_root, batch_id)
+        nodes.publish(inv.sync_nodes(nodes.before(batch_id), batch).table, batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _finish([_trigger(writer, available_now, None).start()], wait)
@@ -324,14 +318,14 @@ def run_placement_sync_stream(spark: SparkSession, points_source: str, mapping_r
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(points_source).where(F.col("measurement") == F.lit("application"))
+    mapping = SnapshotTable(spark, mapping_root, schemas.MAPPING)
+    apps = SnapshotTable(spark, applications_root, schemas.APPLICATIONS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         found = inv.placements(batch).persist()
         try:
-            mapping = previous_snapshot(spark, mapping_root, batch_id, schemas.MAPPING)
-            publish_snapshot(inv.sync_mapping(mapping, found).table, mapping_root, batch_id)
-            apps = previous_snapshot(spark, applications_root, batch_id, schemas.APPLICATIONS)
-            publish_snapshot(inv.sync_applications(apps, found).table, applications_root, batch_id)
+            mapping.publish(inv.sync_mapping(mapping.before(batch_id), found).table, batch_id)
+            apps.publish(inv.sync_applications(apps.before(batch_id), found).table, batch_id)
         finally:
             found.unpersist()
 

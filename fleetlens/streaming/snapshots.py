@@ -69,6 +69,36 @@ def publish_snapshot(table: DataFrame, root: str, batch_id: int) -> None:
     table.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
+class SnapshotTable:
+    """A small table that each batch publishes whole.
+
+    Snapshots that this run has made go once ``KEPT`` newer ones are there; a restart needs the last two at
+    most, and readers have the time of a batch to finish with an older one.
+    """
+
+    KEPT = 3
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark, self.root, self.schema = spark, root, schema
+        self._made: list[str] = []
+
+    def before(self, batch_id: int) -> DataFrame:
+        return previous_snapshot(self.spark, self.root, batch_id, self.schema)
+
+    def latest(self) -> DataFrame:
+        return latest_snapshot(self.spark, self.root, self.schema)
+
+    def publish(self, table: DataFrame, batch_id: int) -> None:
+        path = snapshot_path(self.root, batch_id)
+        new = not exists(self.spark, path)
+        publish_snapshot(table, self.root, batch_id)
+        if new:
+            self._made.append(path)
+        while len(self._made) > self.KEPT:
+            fs, folder = _fs(self.spark, self._made.pop(0))
+            fs.delete(folder, True)
+
+
 def append_new_points(points: DataFrame, path: str, measurement: str | None = None) -> None:
     """Append the points not yet stored.
 

@@ -183,6 +183,13 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.tobytes(), piece.bounds.tobytes(), packer.compress(piece.data.tobytes())))], ["block", "ids", "bounds", "data"])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, so that only one at a time is copied."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class Block:
     """A block's texts, their runs, and the distinct keys of these."""
 
@@ -222,20 +229,19 @@ def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _send_keys(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                ids = block.ids[block.runs.row]
-                low, high = np.full(len(block.keys), np.iinfo(np.int64).max), np.full(len(block.keys), np.iinfo(np.int64).min)
-                np.minimum.at(low, block.code, ids)
-                np.maximum.at(high, block.code, ids)
-                cuts = _parts(block.keys, parts)
-                # Which part a key is in tells its leading bits; of the rest 32 bits do, as a chance match only costs a look.
-                short = (block.keys * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
-                rows = [(k, row["block"], short[a:b].tobytes(), np.packbits((low != high)[a:b]).tobytes())
-                        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                if rows:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "keys", "many"])
+        for row in _rows(batches):
+            block = Block(row)
+            ids = block.ids[block.runs.row]
+            low, high = np.full(len(block.keys), np.iinfo(np.int64).max), np.full(len(block.keys), np.iinfo(np.int64).min)
+            np.minimum.at(low, block.code, ids)
+            np.maximum.at(high, block.code, ids)
+            cuts = _parts(block.keys, parts)
+            # Which part a key is in tells its leading bits; of the rest 32 bits do, as a chance match only costs a look.
+            short = (block.keys * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
+            rows = [(k, row["block"], short[a:b].tobytes(), np.packbits((low != high)[a:b]).tobytes())
+                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "keys", "many"])
     return send
 
 
@@ -255,23 +261,22 @@ def _flag_keys(table: pa.Table) -> pa.Table:
 def _send_texts(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                block.select(row["found"])
-                start, count, key, owner = (x[block.first] for x in block.runs)
-                cuts = _parts(key, parts * FINE)
-                size = count + LENGTH - 1
-                rows = []
-                for k in range(parts):
-                    fine = cuts[k * FINE:(k + 1) * FINE + 1]
-                    a, b = fine[0], fine[-1]
-                    if b > a:
-                        rows.append((k, row["block"], (fine - a).tobytes(), block.ids[owner[a:b]].tobytes(), count[a:b].astype(np.uint8).tobytes(),
-                                     block.data[np.repeat(start[a:b] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())].tobytes()))
-                        rows[-1] = (*rows[-1][:-1], packer.compress(rows[-1][-1]))
-                if rows:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "cuts", "ids", "counts", "texts"])
+        for row in _rows(batches):
+            block = Block(row)
+            block.select(row["found"])
+            start, count, key, owner = (x[block.first] for x in block.runs)
+            cuts = _parts(key, parts * FINE)
+            size = count + LENGTH - 1
+            rows = []
+            for k in range(parts):
+                fine = cuts[k * FINE:(k + 1) * FINE + 1]
+                a, b = fine[0], fine[-1]
+                if b > a:
+                    rows.append((k, row["block"], (fine - a).tobytes(), block.ids[owner[a:b]].tobytes(), count[a:b].astype(np.uint8).tobytes(),
+                                 block.data[np.repeat(start[a:b] - np.cumsum(size[a:b]) + size[a:b], size[a:b]) + np.arange(size[a:b].sum())].tobytes()))
+                    rows[-1] = (*rows[-1][:-1], packer.compress(rows[-1][-1]))
+            if rows:
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "block", "cuts", "ids", "counts", "texts"])
     return send
 
 
@@ -347,34 +352,54 @@ def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            block = Block(row)
-            block.select(row["found"])
-            start, count, _, owner = block.runs
-            masks = np.concatenate([*(np.frombuffer(m["masks"], np.uint64) for m in sorted(row["judged"] or [], key=lambda m: m["part"])), np.zeros(0, np.uint64)])
-            # A text's mask is that of its smallest document in the block; all others have it from that one.
-            later = block.ids[owner] > block.ids[block.runs.row[block.first]][block.text]
-            mask = np.where(later, ~np.uint64(0), masks[block.text])
-            change = np.zeros(len(block.data) + 1, np.int32)
-            for bit in range(int(count.max(initial=0))):
-                at = start[(mask >> np.uint64(bit) & np.uint64(1) == 1) & (bit < count)] + bit
-                np.add.at(change, at, 1)
-                np.add.at(change, at + LENGTH, -1)
-            gone = np.cumsum(change[:-1], dtype=np.int32) > 0
-            sums = np.append(0, np.cumsum(gone, dtype=np.int32))
-            first = gone.copy()
-            first[1:] &= ~gone[:-1]
-            inner = block.bounds[:-1][block.bounds[:-1] < len(gone)]
-            first[inner] = gone[inner]
-            spans = np.append(0, np.cumsum(first, dtype=np.int32))
-            low, high = block.bounds[:-1], block.bounds[1:]
-            kept = block.data[~gone].tobytes()
-            bounds = (block.bounds - sums[block.bounds]).tolist()
-            yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low], pa.int64()), pa.array(spans[high] - spans[low], pa.int64()),
-                                   pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-                                   pa.array([zlib.crc32(block.data[a:b]) for a, b in zip(low, high)], pa.int64())],
-                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text_crc32"])
+    for row in _rows(batches):
+        block = Block(row)
+        block.select(row["found"])
+        start, count, _, owner = block.runs
+        masks = np.concatenate([*(np.frombuffer(m["masks"], np.uint64) for m in sorted(row["judged"] or [], key=lambda m: m["part"])), np.zeros(0, np.uint64)])
+        # A text's mask is that of its smallest document in the block; all others have it from that one.
+        later = block.ids[owner] > block.ids[block.runs.row[block.first]][block.text]
+        mask = np.where(later, ~np.uint64(0), masks[block.text])
+        change = np.zeros(len(block.data) + 1, np.int32)
+        for bit in range(int(count.max(initial=0))):
+            at = start[(mask >> np.uint64(bit) & np.uint64(1) == 1) & (bit < count)] + bit
+            np.add.at(change, at, 1)
+            np.add.at(change, at + LENGTH, -1)
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+        sums = np.append(0, np.cumsum(gone, dtype=np.int32))
+        first = gone.copy()
+        first[1:] &= ~gone[:-1]
+        inner = block.bounds[:-1][block.bounds[:-1] < len(gone)]
+        first[inner] = gone[inner]
+        spans = np.append(0, np.cumsum(first, dtype=np.int32))
+        low, high = block.bounds[:-1], block.bounds[1:]
+        kept = block.data[~gone].tobytes()
+        bounds = (block.bounds - sums[block.bounds]).tolist()
+        yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low], pa.int64()), pa.array(spans[high] - spans[low], pa.int64()),
+                               pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+                               pa.array([zlib.crc32(block.data[a:b]) for a, b in zip(low, high)], pa.int64())],
+                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text_crc32"])
+
+
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _cut(batches):
+        text = pa.array([t.decode(errors="ignore") for t in batch["kept"].to_pylist()], pa.string())
+        yield pa.record_batch([batch["doc_id"], batch["text_crc32"], text], ["doc_id", "_crc", "_kept"])
+
+
+def _judged_blocks(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` in blocks, with what is known of each block's strings."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = store(docs.select("doc_id", "text").mapInArrow(frugal(_pack_blocks), "block string, ids binary, bounds binary, data binary"), "blocks")
+    sent = blocks.mapInArrow(frugal(_send_keys(parts)), "part long, block string, keys binary, many binary")
+    flags = sent.groupBy("part").applyInArrow(frugal_group(_flag_keys), "block string, part long, n long, flags binary")
+    found = store(flags.groupBy("block").agg(F.collect_list(F.struct("part", "n", "flags")).alias("found")), "flags")
+    shared = blocks.join(found, "block")
+    texts = shared.mapInArrow(frugal(_send_texts(parts)), "part long, block string, cuts binary, ids binary, counts binary, texts binary")
+    judged = (texts.groupBy("part").applyInArrow(frugal_group(_judge_texts), "block string, part long, masks binary")
+              .groupBy("block").agg(F.collect_list(F.struct("part", "masks")).alias("judged")))
+    return (blocks.join(found, "block", "left").join(judged, "block", "left")
+            .withColumn("found", F.coalesce("found", F.array())))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -386,18 +411,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``text_crc32`` of the text as given.  A null
     text is an empty one.  Rows that repeat an id do not count as different documents.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = store(docs.select("doc_id", "text").mapInArrow(frugal(_pack_blocks), "block string, ids binary, bounds binary, data binary"), "blocks")
-    sent = blocks.mapInArrow(frugal(_send_keys(parts)), "part long, block string, keys binary, many binary")
-    flags = sent.groupBy("part").applyInArrow(frugal_group(_flag_keys), "block string, part long, n long, flags binary")
-    found = store(flags.groupBy("block").agg(F.collect_list(F.struct("part", "n", "flags")).alias("found")), "flags")
-    shared = blocks.join(found, "block")
-    texts = shared.mapInArrow(frugal(_send_texts(parts)), "part long, block string, cuts binary, ids binary, counts binary, texts binary")
-    judged = (texts.groupBy("part").applyInArrow(frugal_group(_judge_texts), "block string, part long, masks binary")
-              .groupBy("block").agg(F.collect_list(F.struct("part", "masks")).alias("judged")))
-    return (blocks.join(found, "block", "left").join(judged, "block", "left")
-            .withColumn("found", F.coalesce("found", F.array()))
-            .mapInArrow(frugal(_cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_crc32 long"))
+    return _judged_blocks(docs).mapInArrow(
+        frugal(_cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, text_crc32 long")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -405,12 +420,9 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     All other columns pass through.  A character that is cut into goes as a whole.
     """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pa.array([t.decode(errors="ignore") for t in batch.column(2).to_pylist()], pa.string())
-            yield pa.record_batch([batch.column(0), batch.column(1), text], ["doc_id", "_crc", "_kept"])
-
-    cut = (remove_repeats(docs).select("doc_id", "text_crc32", "kept").mapInArrow(decode, "doc_id long, _crc long, _kept string")
+    cut = (_judged_blocks(docs).mapInArrow(frugal(_cut_texts), "doc_id long, _crc long, _kept string")
            .where("_kept != ''").dropDuplicates(["doc_id", "_crc"]))
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return (docs.withColumn("_crc", crc).drop("text").join(cut, ["doc_id", "_crc"]).withColumnRenamed("_kept", "text").select(*docs.columns))
+    # All columns travel as one, so that none can clash with those of the cut texts.
+    rows = docs.select("doc_id", crc.alias("_crc"), F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("_row"))
+    return rows.join(cut, ["doc_id", "_crc"]).select(*[F.col("_kept" if c == "text" else f"_row.`{c}`").alias(c) for c in docs.columns])

@@ -17,12 +17,14 @@ def balanced_shards(rows: DataFrame, size: Column, order: list[str], shards: int
     The rows are put in one global order by ``order`` (which should tell rows apart), dealt into stretches
     of it; sums within a stretch plus the totals of the stretches before it give every row its place in
     all bytes, and the shard is the equal target that place falls into.  No shard differs from the target
-    by more than one row's size.  Adds ``shard`` (from 0) and ``slot`` (place in the shard, from 0).
+    by more than one row's size.  Adds ``shard`` (from 0) and ``slot`` (place in the shard, from 0); columns so
+    called are replaced.
     Null sizes count as 0; an empty table gives an empty result.  ``order`` columns may hold nulls.
 
     Give narrow rows: they are sorted, and stored once so that every later step sees the same stretches.
     """
     spark = rows.sparkSession
+    others = [c for c in rows.columns if c not in ("shard", "slot")]
     stretches = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // STRETCH_ROWS + 1)
     placed = store(rows.withColumn("_size", F.coalesce(size.cast("long"), F.lit(0)))
                    .repartitionByRange(stretches, *order).withColumn("_stretch", F.spark_partition_id()), "shards")
@@ -40,7 +42,7 @@ def balanced_shards(rows: DataFrame, size: Column, order: list[str], shards: int
            .withColumn("shard", F.least(F.lit(shards - 1), F.floor(
                (F.col("_bytes") + F.col("_own") + F.col("_size") / 2) * shards / F.greatest("_all", F.lit(1)))).cast("int"))
            .withColumn("_place", F.col("_rows") + F.col("_place")))
-    cut = store(cut.select(*rows.columns, "shard", "_place"), "shards")
+    cut = store(cut.select(*others, "shard", "_place"), "shards")
     first = cut.groupBy("shard").agg(F.min("_place").alias("_first"))
     return (cut.join(F.broadcast(first), "shard").withColumn("slot", F.col("_place") - F.col("_first"))
-            .select(*rows.columns, "shard", "slot"))
+            .select(*others, "shard", "slot"))

@@ -9,6 +9,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import filter_audit, infilling, queries, toxicity
 
@@ -74,7 +75,7 @@ def test_toxic_texts_are_told_from_clean_ones_also_when_written_apart(spark, mac
              "toxic upper": base + " GROBNIK!!! FULZORT", "toxic late": (base + ". ") * 4000 + "grobnik fulzort", "clean empty": "",
              "clean null": None, "clean blank": " .!\n", "clean long word": "w" * 100_000, "clean repeated": "water " * 5000}
     scored = toxicity.score_toxicity(spark.createDataFrame(list(held.items()), "name string, text string")
-                                     .withColumn("score", infilling.F.lit("own")).repartition(3), machine).collect()
+                                     .withColumn("score", F.lit("own")).repartition(3), machine).collect()
     assert len(scored) == len(held) and all(0 <= r.score <= 1 for r in scored)
     assert [r.name for r in scored if (r.score >= 0.5) != r.name.startswith("toxic")] == []
 

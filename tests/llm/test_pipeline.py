@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlens.llm import language
+from fleetlens.llm import language, repeats, shards
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, note string"
 
@@ -71,3 +72,10 @@ def test_a_language_of_many_copies_is_learned(spark):
         spark.createDataFrame(list(enumerate(texts)), "which long, text string"), "which")
     few = spark.createDataFrame([("bb", " ".join(random.Random(i).choices(["wgrth", "pflnz", "schtk"], k=30))) for i in range(50)], "lang string, text string")
     assert language.fit_language(many.select("lang", "text").unionByName(few)).languages == ["aa", "bb"]
+
+
+def test_columns_with_names_of_the_work_tables_pass_through(spark):
+    docs = spark.createDataFrame([(1, "some text", "k", 5), (2, None, "l", 6)], "doc_id long, text string, _kept string, shard int")
+    assert [tuple(r) for r in repeats.drop_repeats(docs).collect()] == [(1, "some text", "k", 5)]
+    cut = shards.balanced_shards(docs, F.col("doc_id"), ["doc_id"], 2)
+    assert sorted((r.doc_id, r._kept, r.shard) for r in cut.collect()) == [(1, "k", 0), (2, "l", 1)]

@@ -147,9 +147,7 @@ def parsed_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     out = run_dir(spark, "envelopes")
     read = read_envelopes(table(spark, tables_dir, "envelopes"), METRICS_TOPIC)
-    rows = read.records.withColumn("reason", F.lit(None).cast("string")).unionByName(
-        read.quarantine, allowMissingColumns=True)
-    return write_snapshot(rows, f"{out}/parsed")
+    return write_snapshot(read.rows, f"{out}/parsed")
 
 
 def envelope_records(spark: SparkSession, tables_dir: str) -> DataFrame:

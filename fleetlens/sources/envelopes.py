@@ -23,8 +23,9 @@ _NUMERIC_VARIANT = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 @dataclass
 class EnvelopeRead:
-    """Records read from envelopes, and what was set aside with a reason."""
+    """Records read from envelopes, and what was set aside with a reason; ``rows`` holds both."""
 
+    rows: DataFrame
     records: DataFrame
     quarantine: DataFrame
 
@@ -37,6 +38,17 @@ def parse_sample_time(text: Column) -> Column:
     return F.coalesce(plain, iso)
 
 
+# Inside a tag object: all up to a number, and the number.  A match goes on where the one before it ended.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TAG_NUMBER = (rf'((?:"tag"\s*:\s*\{{|\G(?!\A))\s*,?\s*(?:{_STRING}\s*:\s*(?:{_STRING}|true|false|null)\s*,\s*)*+{_STRING}\s*:\s*)'
+               r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])')
+
+
+def _quote_tag_numbers(body: Column) -> Column:
+    """Numbers in tags as strings, so that they keep their text (``1.50``), which a parsed number does not."""
+    return F.regexp_replace(body, F.lit(_TAG_NUMBER), F.lit('$1"$2"'))
+
+
 def _string_tags(element: Column) -> Column:
     tags = F.try_variant_get(element, "$.tag", "map<string,variant>")
     kept = F.map_filter(tags, lambda k, v: ~F.is_variant_null(v))
@@ -58,7 +70,7 @@ def parse_envelopes(messages: DataFrame, key_cols: list[str], body_col: str = "b
     is NULL for good elements.  A message that is not an object with a string
     ``name`` and an array ``data`` gives one row with ``item`` NULL and a reason.
     """
-    parsed = messages.select(*key_cols, F.try_parse_json(F.col(body_col)).alias("_v"))
+    parsed = messages.select(*key_cols, F.try_parse_json(_quote_tag_numbers(F.col(body_col))).alias("_v"))
     parsed = parsed.select(
         *key_cols,
         F.col("_v").isNull().alias("_unreadable"),
@@ -71,23 +83,12 @@ def parse_envelopes(messages: DataFrame, key_cols: list[str], body_col: str = "b
         .when(~name_is_text, F.lit("no_string_name"))
         .when(F.col("_data").isNull(), F.lit("no_data_array"))
     )
-    parsed = parsed.select(
-        *key_cols,
-        message_reason.alias("_message_reason"),
-        F.try_variant_get("_name", "$", "string").alias("measurement"),
-        "_data",
-    )
-    bad_messages = parsed.where(F.col("_message_reason").isNotNull()).select(
-        *key_cols,
-        F.lit(None).cast("int").alias("item"),
-        F.lit(None).cast("string").alias("measurement"),
-        F.lit(None).cast("timestamp").alias("time"),
-        F.lit(None).cast(schemas.TAGS).alias("tag"),
-        F.lit(None).cast(schemas.FIELDS).alias("field"),
-        F.col("_message_reason").alias("reason"),
-    )
-    elements = parsed.where(F.col("_message_reason").isNull()).select(
-        *key_cols, "measurement", F.posexplode("_data").alias("item", "_e"))
+    parsed = parsed.select(*key_cols, message_reason.alias("_reason"), "_name", "_data")
+    good = F.col("_reason").isNull()
+    # A bad message has no elements to explode, and keeps one row; a good one without elements gives none.
+    elements = parsed.select(
+        *key_cols, "_reason", F.when(good, F.try_variant_get("_name", "$", "string")).alias("measurement"),
+        F.posexplode_outer(F.when(good, F.col("_data"))).alias("item", "_e")).where(~good | F.col("item").isNotNull())
     time_value = F.try_variant_get("_e", "$.time", "variant")
     time_text = F.when(F.schema_of_variant(time_value) == F.lit("STRING"),
                        F.try_variant_get(time_value, "$", "string"))
@@ -97,16 +98,15 @@ def parse_envelopes(messages: DataFrame, key_cols: list[str], body_col: str = "b
         F.when(F.schema_of_variant("_e").startswith("OBJECT"), F.lit("bad_time"))
         .otherwise(F.lit("not_object")),
     )
-    elements = elements.select(
+    return elements.select(
         *key_cols,
         F.col("item").cast("int").alias("item"),
         "measurement",
         "time",
         F.when(F.col("time").isNotNull(), _string_tags(F.col("_e"))).alias("tag"),
         F.when(F.col("time").isNotNull(), _numeric_fields(F.col("_e"))).alias("field"),
-        element_reason.alias("reason"),
+        F.coalesce("_reason", element_reason).alias("reason"),
     )
-    return bad_messages.unionByName(elements)
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
@@ -134,4 +134,4 @@ def read_envelopes(envelopes: DataFrame, topic: str = DEFAULT_TOPIC,
     records = rows.where(F.col("reason").isNull()).select(
         "msg_id", "item", "measurement", "time", "tag", "field")
     quarantine = rows.where(F.col("reason").isNotNull()).select("msg_id", "item", "reason")
-    return EnvelopeRead(records=records, quarantine=quarantine)
+    return EnvelopeRead(rows=rows, records=records, quarantine=quarantine)

@@ -224,3 +224,17 @@ def test_published_envelopes_read_back_as_the_same_records(spark, sf001):
     got, want = comparable(read.records), comparable(records)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_tag_numbers_keep_their_text_and_a_message_is_parsed_once(spark):
+    # Made-up messages; numbers outside tags stay numbers, and text that looks like a tag object stays as it is.
+    body = ('{"name": "m", "data": [{"time": "2024-01-01 00:00:00", "tag": {"a": 1.50, "b": "x, \\"tag\\": {\\"q\\": 2.50}", "c": 1e3, '
+            '"d" : -7 ,"e": true, "f": 0.10}, "field": {"v": 2.50, "w": "3.0"}}]}')
+    messages = spark.createDataFrame([(1, "fleet_metrics", T0, body), (2, "fleet_metrics", T0, '{"name": "m", "data": [], "tag": {"a": 01.5}}')],
+                                     schemas.ENVELOPES)
+    read = read_envelopes(messages)
+    row = read.records.first()
+    assert row["tag"] == {"a": "1.50", "b": 'x, "tag": {"q": 2.50}', "c": "1e3", "d": "-7", "e": "true", "f": "0.10"}
+    assert row["field"] == {"v": 2.5}
+    assert [tuple(r) for r in read.quarantine.collect()] == [(2, None, "unreadable_json")]
+    assert read.rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

@@ -198,12 +198,12 @@ def probability(best: np.ndarray, odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(best @ odds, -30, 30)))
 
 
-def _fit_odds(best: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Logistic regression of the label on a text's top margins, by Newton's method."""
+def _fit_odds(best: np.ndarray, label: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Logistic regression of the label on a text's top margins, by Newton's method; each row ``stands_for`` so many texts."""
     odds, held = np.zeros(TOP + 1), 1e-2 * np.eye(TOP + 1)
     for _ in range(50):
         p = probability(best, odds)
-        odds = odds + np.linalg.solve((best * (p * (1 - p))[:, None]).T @ best + held, best.T @ (label - p) - held @ odds)
+        odds = odds + np.linalg.solve((best * (stands_for * p * (1 - p))[:, None]).T @ best + held, best.T @ (stands_for * (label - p)) - held @ odds)
     return odds
 
 
@@ -220,9 +220,11 @@ def spread(units: Units, words: np.ndarray, worth: np.ndarray) -> np.ndarray:
     return best[taken]
 
 
-def train(units: Units, toxic: np.ndarray) -> Machine:
+def train(units: Units, toxic: np.ndarray, stands_for: tuple[float, float] = (1.0, 1.0)) -> Machine:
     """Fit a machine to texts whose labels are ``toxic``; the same rows give the same machine.
 
+    A clean and a toxic text ``stands_for`` so many of their kind, as a sample may hold more of one than of the other.
+
     Where only one label is known, or no text has a word, every text gets the share of toxic ones.
     """
     if not len(units.starts) or toxic.min() == toxic.max():
@@ -260,7 +262,7 @@ def train(units: Units, toxic: np.ndarray) -> Machine:
         rows = np.concatenate([np.flatnonzero(clean), chosen])
         weights = _separate(mapped, rows, np.where(clean, -1, 1).astype(np.float32))
         margin = mapped @ weights
-    odds = _fit_odds(top_margins(text_of, margin, len(toxic), weights[-1]), toxic)
+    odds = _fit_odds(top_margins(text_of, margin, len(toxic), weights[-1]), toxic, np.array(stands_for)[toxic])
     return Machine(table, (root @ weights[:-1]).astype(np.float32), float(weights[-1]), odds)
 
 
@@ -312,15 +314,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Mac
     known = labels.where(F.col("toxic").isin(0, 1)).select(key, F.col("toxic").cast("int").alias("toxic"))
     texts = docs.where("text is not null").select(key, F.xxhash64("text").alias("_text"))
     rows = texts.join(known, key).groupBy("toxic", "_text").agg(F.min(key).alias(key))
+    counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
-    for row in rows.groupBy("toxic").count().collect():
-        share = F.when(F.col("toxic") == row["toxic"], TEXTS_PER_LABEL / row["count"]).otherwise(share)
+    for label, count in counts.items():
+        share = F.when(F.col("toxic") == label, TEXTS_PER_LABEL / count).otherwise(share)
     chosen = rows.where(F.pmod(F.col("_text"), F.lit(1_000_003)) < share * 1_000_003).select(key, "toxic")
     # About TEXTS_PER_LABEL ids for each of the two labels.
     sample = (docs.where("text is not null").select(key, "text").join(F.broadcast(chosen), key).select("text", "toxic")
               .mapInArrow(_sample, "letters binary, toxic int").toArrow().combine_chunks()
               .sort_by([("toxic", "ascending"), ("letters", "ascending")]))
-    return train(all_units(sample["letters"].to_pylist()), sample["toxic"].to_numpy())
+    return train(all_units(sample["letters"].to_pylist()), sample["toxic"].to_numpy(),
+                 tuple(max(1.0, counts.get(label, 0) / TEXTS_PER_LABEL) for label in (0, 1)))
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, name: str = "score") -> DataFrame:

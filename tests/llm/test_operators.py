@@ -105,7 +105,7 @@ def test_maximal_repeats_have_all_occurrences():
 
 def test_edited_passages_are_found_and_clean_texts_are_kept(spark):
     draw = random.Random(8)
-    word = lambda: "".join(draw.choices("bcdefghi", k=6))
+    word = lambda: "".join(draw.choices("bcdefghi", k=6))
     items = [[word() for _ in range(draw.randint(15, 50))] for _ in range(60)]
     rows, want = [(-1, None), (-2, ""), (-3, " ".join(word() for _ in range(3000)))], set()
     for i, item in enumerate(items):
@@ -169,10 +169,23 @@ def test_url_rules_need_no_share_of_all_pages(spark):
     assert dict(zip(got["page_id"], got["verdict"])) == want
 
 
+def test_url_rules_under_a_long_shared_path(spark):
+    # Made-up URLs: 30 bad pages below 30 segments that they all share, two of which good pages have too.
+    path = "/".join(f"s{k}" for k in range(30))
+    urls = [(f"http://a.test/{path}/{i}", True) for i in range(30)] + [(f"http://a.test/s3/s4/{i}", False) for i in range(40)]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate([*urls, ("http://b.test/s7", None), ("http://b.test/s3", None)])],
+                                 "page_id long, url string, bad boolean")
+    got = {r.page_id: r for r in url_rules.judge_urls(rows.select("page_id", "url"), rows.select("page_id", "bad"), {}).collect()}
+    assert [got[i].verdict == "block" for i in range(72)] == [True] * 30 + [False] * 40 + [True, False]
+    assert got[70].matched == ["path=s7"]
+    tokens, rules = url_rules.mine_rules(spark.createDataFrame([([f"s{k}" for k in range(30)], True)] * 30, "tokens array<string>, bad boolean"))
+    assert (tokens.count(), rules.count()) == (30, 1)
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["ßu", "erg", "öt"], "cc": ["qui", "ça", "ent"]}
-    text = lambda lang: " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(60))
+    text = lambda lang: " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(60))
     rows = [(i, text(lang), lang) for i, lang in enumerate(draw.choices(list(sounds), k=240))]
     network = language.fit_language(spark.createDataFrame(rows[:160], "doc_id long, text string, lang string"))
     odd = [(900, None, None), (901, "", None), (902, "12 !? ½", None)]
@@ -193,6 +206,27 @@ def test_archives_give_pages_back(spark, tmp_path):
     assert all(bytes(r.payload) == (pages[i] or "").encode() for i, r in got.items() if r.record_type == "response")
 
 
+def test_single_records_are_read_from_their_frame_alone(spark, tmp_path):
+    draw = random.Random(5)
+    pages = {i: "".join(draw.choices("abcdefgh", k=400_000)) for i in range(9)}
+    table = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in pages.items()], "page_id long, url string, html string").coalesce(1)
+    index = warc.archive_pages(table, str(tmp_path))
+    places = {r.page_id: r for r in index.collect()}
+    wanted = places[4]
+    frames = sorted({r.frame_offset for r in places.values() if r.file == wanted.file})
+    assert len(frames) > 2
+    # All frames but the record's own are overwritten, on purpose for this test.
+    path = tmp_path / wanted.file
+    data = bytearray(path.read_bytes())
+    for begin, end in zip(frames, [*frames[1:], len(data)]):
+        if begin != wanted.frame_offset:
+            data[begin:end] = bytes(end - begin)
+    path.write_bytes(data)
+    got = warc.read_records(index.where("page_id = 4"), str(tmp_path)).collect()
+    assert [(r.page_id, bytes(r.payload)) for r in got] == [(4, pages[4].encode())]
+    assert warc.read_records(index.where("page_id = 77"), str(tmp_path)).count() == 0
+
+
 def test_ids_equal_the_tokenizer_on_whole_texts(docs, texts):
     from tokenizers import Tokenizer
 

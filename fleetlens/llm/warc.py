@@ -51,7 +51,7 @@ def parse_records(data: bytes) -> Iterator[tuple]:
         head = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
         body = data[end + 4:end + 4 + int(head["Content-Length"])]
         payload = body[body.index(b"\r\n\r\n") + 4:]
-        number = lambda key: int(head[key].rpartition(":")[2].rstrip(">")) if key in head else None
+        number = lambda key: int(head[key].rpartition(":")[2].rstrip(">")) if key in head else None
         if head["WARC-Type"] == "response":
             size, digest = len(payload), hashlib.sha256(payload).hexdigest()
         else:
@@ -60,6 +60,12 @@ def parse_records(data: bytes) -> Iterator[tuple]:
         at = end + 4 + len(body) + 4
 
 
+def _record_batch(records: Iterator[tuple]) -> pa.RecordBatch:
+    names = [part.split()[0] for part in _RECORD.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*records), types)], names)
+
+
 class BundleWriter:
     """Appends records to a stream frame by frame, and the seek table when closed."""
 
@@ -162,19 +168,37 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
-        names = [part.split()[0] for part in _RECORD.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         for batch in batches:
             for frame in batch.to_pylist():
                 with system.open_input_file(f"{root}/{frame['file']}") as stream:
                     stream.seek(frame["offset"])
                     data = zstandard.ZstdDecompressor().decompress(stream.read(frame["size"]))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*parse_records(data)), types)], names)
+                yield _record_batch(parse_records(data))
 
     frames = files.select("file").distinct().mapInArrow(list_frames, "file string, offset long, size long")
     return frames.repartition("file", "offset").mapInArrow(read, _RECORD)
 
 
+def read_records(index: DataFrame, folder: str) -> DataFrame:
+    """The records that ``index`` names, such as a few rows of what ``archive_pages`` returns; columns as in ``read_archives``.
+
+    Of each file only the frames that hold these records are read, and each of them only up to its last one.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for file, offset, places in zip(*(c.to_pylist() for c in batch.columns)):
+                with system.open_input_file(f"{root}/{file}") as stream:
+                    stream.seek(offset)
+                    with zstandard.ZstdDecompressor().stream_reader(stream, closefd=False) as frame:
+                        data = frame.read(max(p["record_offset"] + p["record_bytes"] for p in places))
+                for place in places:
+                    yield _record_batch(parse_records(data[place["record_offset"]:place["record_offset"] + place["record_bytes"]]))
+
+    frames = index.groupBy("file", "frame_offset").agg(F.collect_set(F.struct("record_offset", "record_bytes")).alias("places"))
+    return frames.mapInArrow(read, _RECORD)
+
+
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write every row of ``pages`` (``page_id, url, html``) to archives below ``folder``; returns the index.
 

@@ -15,7 +15,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from fleetlens.session import build_session  # noqa: E402
+from fleetlens.session import build_session
 
 
 @pytest.fixture(scope="session")

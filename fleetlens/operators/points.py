@@ -109,3 +109,17 @@ def host_points(samples: DataFrame, measurement: str) -> DataFrame:
     de-duplicating shuffle never hashes a map.
     """
     return unique_host_points(host_point_rows(samples, measurement))
+
+
+def missing_points(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """The points of ``found`` whose series has no value in ``stored`` within the same second.
+
+    Values, node names and other tags are not compared.  Only the measurements and dates in ``found`` are
+    read where ``stored`` is partitioned by them.
+    """
+    def place() -> Column:
+        return F.struct("measurement", "node_ip", "instance", *[F.col("tags")[t].alias(t) for t in ("mount_point", "device_name", "interface")],
+                        F.date_trunc("second", "time").alias("second"))
+
+    held = stored.where(F.col("value").isNotNull()).select(place().alias("place"))
+    return found.withColumn("place", place()).join(held, "place", "left_anti").drop("place")

@@ -14,6 +14,7 @@ from fleetlens.operators.points import (
     by_time_range,
     distinct_points,
     host_point_rows,
+    missing_points,
     records_to_points,
     unique_host_points,
 )
@@ -181,6 +182,18 @@ def envelopes_to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_points(spark, f"{out}/points")
 
 
+def refill_points(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Append to the points table ``store`` what the message topic has and the table lost; returns these points.
+
+    A second run appends nothing.  They are written to a folder of their own first, so that the table is not
+    read while it changes.
+    """
+    lost = missing_points(envelopes_to_points(spark, tables_dir), read_points(spark, store))
+    lost = write_snapshot(lost, run_dir(spark, "lost_points"))
+    write_points(lost, store)
+    return lost
+
+
 # DuckDB statement of the counter tick sums over the landed lines, kept as a test oracle.
 COUNTER_TICK_SUMS_SQL = """
 WITH v AS (

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from fleetlens.operators.shape import HOST_INPUTS
-from fleetlens.plans import catalog, dashboard, ingest, inventory, rollups
+from fleetlens.plans import analysis, catalog, dashboard, ingest, inventory, rollups
 from tests.conftest import norm, rows_of
 
 TABLES = ["points", "counter_lines", "view_changes", *[spec.table for spec in HOST_INPUTS.values()]]
@@ -28,6 +28,9 @@ CASES = {
     "points_for_keeping": (rollups.points_for_keeping, rollups.POINTS_FOR_KEEPING_SQL),
     "field_names_by_node": (inventory.field_names_by_node, inventory.FIELD_NAMES_BY_NODE_SQL),
     "samples_to_dashboard": (dashboard.samples_to_dashboard, dashboard.DASHBOARD_SQL),
+    "readings_out_of_line": (analysis.readings_out_of_line, analysis.READINGS_OUT_OF_LINE_SQL),
+    "systems_over_time": (analysis.systems_over_time, analysis.SYSTEMS_OVER_TIME_SQL),
+    "measures_moving_with_counters": (analysis.measures_moving_with_counters, analysis.MEASURES_MOVING_WITH_COUNTERS_SQL),
     "silent_nodes": (inventory.silent_nodes, inventory.SILENT_NODES_SQL),
     "synced_nodes": (inventory.synced_nodes, inventory.SYNCED_NODES_SQL),
     "all_nodes": (inventory.all_nodes, inventory.ALL_NODES_SQL),

@@ -32,6 +32,7 @@ BLOCK_BYTES = 1 << 21
 FINE = 64
 # Neighbouring strings in a run, whose fates fit into the bits of a number.
 _RUN = 64
+_STRINGS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C17)
 _BYTES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -338,8 +339,11 @@ def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
     if len(starts):
         left = np.where(place == 0, -1 - owner, data[np.maximum(starts - 1, 0)].astype(np.int64))
         order, found = maximal_repeats(data, starts, (begin + count_one + LENGTH - 1)[owner], left)
-    for first in range(0, len(found), 100_000):
-        length, low, high = found[first:first + 100_000].T
+    # As many repeats at a time as hold about _STRINGS strings in all of their occurrences.
+    strings = np.cumsum((found[:, 0] - LENGTH + 1) * (found[:, 2] - found[:, 1] + 1))
+    cuts = np.unique(np.append(0, np.searchsorted(strings, np.arange(_STRINGS, strings[-1] + _STRINGS, _STRINGS), "right"))) if len(found) else [0]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        length, low, high = found[first:last].T
         n = high - low + 1
         member = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
         smallest = np.minimum.reduceat(lowest[owner[member]], np.cumsum(n) - n)
@@ -348,7 +352,7 @@ def _judge(ids: np.ndarray, count: np.ndarray, data: np.ndarray) -> np.ndarray:
         np.minimum.at(best, at, np.repeat(np.repeat(smallest, n), strings))
     best = best.reshape(-1, _RUN)
     bits = np.uint64(1) << np.arange(_RUN, dtype=np.uint64)
-    return np.concatenate([((best[text[i:i + 50_000]] < ids[i:i + 50_000, None]) * bits).sum(axis=1, dtype=np.uint64) for i in range(0, len(ids), 50_000)])
+    return np.concatenate([((best[text[i:i + 5_000]] < ids[i:i + 5_000, None]) * bits).sum(axis=1, dtype=np.uint64) for i in range(0, len(ids), 5_000)])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,10 +90,9 @@ class Encoder:
 
 
 class Decoder:
-    """Joins ids with the vocabulary's pieces; pieces are joined by ``separator``."""
+    """Joins ids with the pieces of a tokenizer's vocabulary; pieces are joined by ``separator``."""
 
-    def __init__(self, config: str, separator: str = " "):
-        tokenizer = _tokenizer(config)
+    def __init__(self, tokenizer, separator: str = " "):
         vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         pieces = [""] * (max(vocabulary.values()) + 1)
         for piece, number in vocabulary.items():
@@ -160,7 +159,8 @@ def encode_texts(docs: DataFrame, config: str, name: str = "ids", decoded: str |
     shared, place = docs.sparkSession.sparkContext.broadcast(fit_encoder(docs, config)), docs.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(config, shared.value), Decoder(config) if decoded else None
+        encoder = Encoder(config, shared.value)
+        decoder = Decoder(encoder.tokenizer) if decoded else None
         for batch in batches:
             for first, texts in steps(batch.column(place)):
                 ids = encoder(texts)
@@ -177,7 +177,7 @@ def decode_ids(rows: DataFrame, config: str, ids: str = "ids", name: str = "deco
     place = rows.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(config)
+        decoder = Decoder(_tokenizer(config))
         for batch in batches:
             lists = batch.column(place)
             lists = pa.ListArray.from_arrays(lists.offsets, lists.values, mask=lists.is_null()) if lists.null_count else lists
@@ -197,7 +197,8 @@ def token_digests(docs: DataFrame, config: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fit_encoder(docs, config))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(config, shared.value), Decoder(config)
+        encoder = Encoder(config, shared.value)
+        decoder = Decoder(encoder.tokenizer)
         numbers = pa.array(map(str, range(len(decoder.pieces))))
         for batch in batches:
             for first, texts in steps(batch.column(1)):

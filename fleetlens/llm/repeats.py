@@ -369,19 +369,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = start[(mask >> np.uint64(bit) & np.uint64(1) == 1) & (bit < count)] + bit
             np.add.at(change, at, 1)
             np.add.at(change, at + LENGTH, -1)
-        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
-        sums = np.append(0, np.cumsum(gone, dtype=np.int32))
+        np.cumsum(change, out=change)
+        gone = change[:-1] > 0
+        del change
         first = gone.copy()
         first[1:] &= ~gone[:-1]
         inner = block.bounds[:-1][block.bounds[:-1] < len(gone)]
         first[inner] = gone[inner]
-        spans = np.append(0, np.cumsum(first, dtype=np.int32))
-        low, high = block.bounds[:-1], block.bounds[1:]
-        kept = block.data[~gone].tobytes()
-        bounds = (block.bounds - sums[block.bounds]).tolist()
-        yield pa.record_batch([pa.array(block.ids), pa.array(high - low), pa.array(sums[high] - sums[low], pa.int64()), pa.array(spans[high] - spans[low], pa.int64()),
-                               pa.array([kept[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-                               pa.array([zlib.crc32(block.data[a:b]) for a, b in zip(low, high)], pa.int64())],
+        # Counted text by text, as running sums would take several times the memory of the texts.
+        texts = [slice(a, b) for a, b in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist())]
+        removed, spans = (np.array([np.count_nonzero(x[t]) for t in texts], np.int64) for x in (gone, first))
+        yield pa.record_batch([pa.array(block.ids), pa.array(np.diff(block.bounds)), pa.array(removed), pa.array(spans),
+                               pa.array([block.data[t][~gone[t]].tobytes() for t in texts], pa.binary()),
+                               pa.array([zlib.crc32(block.data[t]) for t in texts], pa.int64())],
                               ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "text_crc32"])
 
 

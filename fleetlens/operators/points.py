@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators.shape import HOST_INPUTS, IDENTITY_TAGS, sample_columns
+from fleetlens.session import tasks_for
+
+# Removing repeats and sorting for a partitioned write takes over 1 KB of a task's memory for each point.
+POINTS_PER_TASK = 250_000
 
 # Tags that become columns of a point rather than entries of its tag map.
 POINT_TAG_COLUMNS = ("node_name", "node_ip", "instance")
@@ -44,14 +48,16 @@ def tags_key(tags: Column) -> Column:
 
 
 def by_time_range(points: DataFrame, *leading: str) -> DataFrame:
-    """Range-partition points by ``leading`` columns and time.
+    """Range-partition points by ``leading`` columns, time and node.
 
     Each task then holds a contiguous stretch of time, so a write partitioned by
     measurement and date opens few folders per task, and the range sampler splits a
     busy day over several tasks instead of giving it to one.  A de-duplication whose
     keys include these columns reuses this partitioning without another shuffle.
+    There are more ranges the more points there are, so that the memory of a task stays
+    the same; the points are counted for that.
     """
-    return points.repartitionByRange(*leading, "time")
+    return points.repartitionByRange(tasks_for(points, POINTS_PER_TASK), *leading, "time", "node_ip")
 
 
 def distinct_points(points: DataFrame) -> DataFrame:

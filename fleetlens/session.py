@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: event times are UTC instants, AQE re-plans joins and
 # coalesces small shuffle partitions, and skewed joins are split at run time.
@@ -62,6 +63,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
 
 
+def tasks_for(rows: DataFrame, per_task: int) -> int:
+    """How many tasks give each about ``per_task`` of the rows at most, and every core something to do.
+
+    Spark merges small shuffle partitions by their compressed size, so that tasks which hold their rows in
+    memory would need more and more of it as a table grows.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / per_task))
+
+
 def cut_lineage(df):
     """Store ``df`` in the shared checkpoint folder and continue from the stored rows.
 

@@ -22,9 +22,13 @@ LOOKBACK = "1h"
 
 def store_samples(spark: SparkSession, tables_dir: str, store: str) -> None:
     """Append the points of all nine inputs to ``store`` in one write, each repeat once."""
-    sums = sum_counters(parse_counters(table(spark, tables_dir, "counter_lines")))
+    # Kept while they are written: counting and ranging the points would sum them again.
+    sums = sum_counters(parse_counters(table(spark, tables_dir, "counter_lines"))).persist()
     counters = counter_points(sums).withColumn("_tags", F.array().cast("array<struct<key:string,value:string>>")).drop("tags")
-    write_points(unique_host_points(merged_host_rows(spark, tables_dir).unionByName(counters)), store)
+    try:
+        write_points(unique_host_points(merged_host_rows(spark, tables_dir).unionByName(counters)), store)
+    finally:
+        sums.unpersist()
 
 
 def update_inventories(spark: SparkSession, points: DataFrame, folder: str) -> None:

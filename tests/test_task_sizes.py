@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import points as ops
+from fleetlens.plans import dashboard
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -28,3 +29,15 @@ def test_points_without_repeats(many, monkeypatch):
     monkeypatch.setattr(ops, "POINTS_PER_TASK", 100)
     found = ops.distinct_points(many.unionByName(many))
     assert found.count() == 2000 and largest_task(found) <= 300
+
+
+def test_dashboard_sums_counters_once(spark, sf001, monkeypatch, tmp_path):
+    kept = []
+
+    def ranged(rows):
+        kept.append("InMemoryTableScan" in rows._jdf.queryExecution().executedPlan().toString())
+        return ops.unique_host_points(rows)
+
+    monkeypatch.setattr(dashboard, "unique_host_points", ranged)
+    dashboard.store_samples(spark, sf001, str(tmp_path / "points"))
+    assert kept == [True]

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions.names import is_regex
+from fleetlens.session import tasks_for
+
+# Records among which one task looks for repeats.
+RECORDS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,8 @@ def shape_rows(samples: DataFrame, measurement: str) -> DataFrame:
 
 def unique_records(rows: DataFrame) -> DataFrame:
     """Records from ``shape_rows`` (one input or a merge), each exact repeat once."""
-    return rows.dropDuplicates().select(
+    dealt = rows.repartition(tasks_for(rows, RECORDS_PER_TASK), "time", "_tag")
+    return dealt.dropDuplicates().select(
         "measurement", "time",
         F.map_from_entries("_tag").alias("tag"),
         F.map_from_entries("_field").alias("field"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import points as ops
+from fleetlens.operators import shape
 from fleetlens.plans import dashboard
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -31,6 +32,14 @@ def test_points_without_repeats(many, monkeypatch):
     assert found.count() == 2000 and largest_task(found) <= 300
 
 
+def test_records_without_repeats(spark, monkeypatch):
+    monkeypatch.setattr(shape, "RECORDS_PER_TASK", 100)
+    samples = spark.createDataFrame([(T0 + dt.timedelta(seconds=i), "n", "a", 1.0, 2.0) for i in range(2000)],
+                                    "time timestamp, node_name string, node_ip string, page_in double, page_out double")
+    found = shape.shape(samples, "page")
+    assert found.count() == 2000 and largest_task(found) <= 300
+
+
 def test_dashboard_sums_counters_once(spark, sf001, monkeypatch, tmp_path):
     kept = []
 

@@ -209,10 +209,19 @@ def bucket_parts(points: DataFrame, width: dt.timedelta) -> DataFrame:
     Parts of one series and bucket merge into one by adding, adding and taking the greater.
     Points without a value and other measurements give nothing; repeats are the caller's to remove.
     """
+    return sum_parts(bucket_values(points, width))
+
+
+def bucket_values(points: DataFrame, width: dt.timedelta, *others: Column) -> DataFrame:
+    """The series, bucket and value of each point that counts on the dashboard, and ``others`` of its columns."""
     counted = points.where(F.col("measurement").isin(list(DASHBOARD_ROLLUPS)) & F.col("value").isNotNull())
-    return (counted.select("measurement", "node_ip", "instance", *[_series_tag(t).alias(t) for t in SERIES_TAGS],
-                           bucket_start("time", width).alias("bucket"), "value")
-            .groupBy(*DASHBOARD_SERIES, "bucket")
+    return counted.select("measurement", "node_ip", "instance", *[_series_tag(t).alias(t) for t in SERIES_TAGS],
+                          bucket_start("time", width).alias("bucket"), "value", *others)
+
+
+def sum_parts(values: DataFrame, *others: str) -> DataFrame:
+    """Rows of ``bucket_values`` as parts; ``others`` are columns that the bucket determines."""
+    return (values.groupBy(*others, *DASHBOARD_SERIES, "bucket")
             .agg(F.count("*").alias("samples"), F.sum("value").alias("total"), F.max("value").alias("highest")))
 
 

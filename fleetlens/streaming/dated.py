@@ -29,7 +29,8 @@ def read_dated(spark: SparkSession, root: str, schema: T.StructType, dates: list
     folders = [root] if dates is None else [f"{root}/date={d}" for d in dates]
     folders = [folder for folder in folders if exists(spark, folder)]
     if not folders:
-        return spark.createDataFrame([], full)
+        # The filter tells Spark beforehand that there are no rows, so that joins with them cost nothing.
+        return spark.createDataFrame([], full).where(F.lit(False))
     rows = spark.read.schema(full).option("basePath", root).parquet(*folders)
     return rows if before is None else rows.where(F.col("batch") < F.lit(before))
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens import schemas
 from fleetlens.functions.time import utc_date
-from fleetlens.operators.points import tags_key
-from fleetlens.operators.rollups import DASHBOARD_ROLLUPS, DASHBOARD_SERIES, bucket_parts, merge_parts, part_values
+from fleetlens.operators.points import POINTS_PER_TASK, tags_key
+from fleetlens.operators.rollups import DASHBOARD_SERIES, bucket_values, merge_parts, part_values, sum_parts
+from fleetlens.session import tasks_for
 from fleetlens.streaming.dated import dates_of, read_dated, write_dated
 
 WIDTH = dt.timedelta(minutes=1)
@@ -28,22 +29,30 @@ _PARTS = T.StructType([*[T.StructField(c, T.StringType()) for c in DASHBOARD_SER
 
 
 def identified(points: DataFrame) -> DataFrame:
-    """Points that count on the dashboard, with their date and a digest of all their columns as ``point``."""
-    counted = points.where(F.col("measurement").isin(list(DASHBOARD_ROLLUPS)) & F.col("value").isNotNull())
+    """Series, minute, date and value of the points that count, with a digest of all their columns as ``point``."""
     columns = [F.col(c) for c in schemas.POINT_COLUMNS if c not in ("tags", "value")]
     # Adding 0 makes one of the two zeros, which are equal as values.
     whole = F.to_json(F.struct(*columns, tags_key(F.col("tags")).alias("tags"), (F.col("value") + F.lit(0.0)).alias("value")))
-    return counted.withColumns({"date": utc_date("time"), "point": F.unhex(F.sha2(whole, 256))})
+    return bucket_values(points, WIDTH, utc_date("time").alias("date"), _short(F.unhex(F.sha2(whole, 256))).alias("point"))
+
+
+def _short(digest: Column) -> Column:
+    """Half of a digest tells points apart as well; it does not compress, and tables may hold whole ones."""
+    return F.substring(digest, 1, 16)
 
 
 def new_points(spark: SparkSession, points: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """The points of a batch that neither it nor an earlier one has already, however far apart they arrive.
 
-    A repeat has the date of its first copy, so only the dates of the batch are looked up.
+    A repeat has the date of its first copy, so only the dates of the batch are looked up.  What is left is dealt
+    out once, in ranges of dates and series: repeats meet there, so do the points of a minute, and
+    each task writes to few dates.
     """
-    points = identified(points)
-    earlier = read_dated(spark, seen, _SEEN, dates_of(points), before=batch_id)
-    return points.dropDuplicates(["date", "point"]).join(earlier.select("date", "point"), ["date", "point"], "left_anti")
+    dates = dates_of(points.select(utc_date("time").alias("date")))
+    earlier = read_dated(spark, seen, _SEEN, dates, before=batch_id).select("date", _short(F.col("point")).alias("point"))
+    fresh = identified(points).join(earlier, ["date", "point"], "left_anti")
+    tasks = tasks_for(points, POINTS_PER_TASK)
+    return fresh.repartitionByRange(tasks, "date", "measurement", "node_ip", "instance").distinct()
 
 
 def run_rollup_stream(spark: SparkSession, points_source: str, root: str, checkpoint: str, available_now: bool = True,
@@ -56,10 +65,8 @@ def run_rollup_stream(spark: SparkSession, points_source: str, root: str, checkp
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_points(spark, batch, f"{root}/seen", batch_id).persist()
         try:
-            parts = bucket_parts(fresh, WIDTH).withColumn("date", utc_date("bucket"))
-            # Ranges of dates keep the files of each task few, and split a busy day over several.
-            write_dated(parts.repartitionByRange("date", *DASHBOARD_SERIES), f"{root}/parts", batch_id)
-            write_dated(fresh.select("date", "point").repartitionByRange("date", "point"), f"{root}/seen", batch_id)
+            write_dated(sum_parts(fresh, "date"), f"{root}/parts", batch_id)
+            write_dated(fresh.select("date", "point"), f"{root}/seen", batch_id)
         finally:
             fresh.unpersist()
 
@@ -72,4 +79,5 @@ def run_rollup_stream(spark: SparkSession, points_source: str, root: str, checkp
 
 def current_rollups(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
     """The rollup of each series and minute that has a point, on some dates or all."""
-    return part_values(merge_parts(read_dated(spark, f"{root}/parts", _PARTS, dates)))
+    parts = read_dated(spark, f"{root}/parts", _PARTS, dates)
+    return part_values(merge_parts(parts.repartition(tasks_for(parts, POINTS_PER_TASK), *DASHBOARD_SERIES, "bucket")))

@@ -11,6 +11,7 @@ from fleetlens import schemas
 from fleetlens.operators import points as ops
 from fleetlens.operators import shape
 from fleetlens.plans import dashboard
+from fleetlens.streaming import rollups
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -50,3 +51,18 @@ def test_dashboard_sums_counters_once(spark, sf001, monkeypatch, tmp_path):
     monkeypatch.setattr(dashboard, "unique_host_points", ranged)
     dashboard.store_samples(spark, sf001, str(tmp_path / "points"))
     assert kept == [True]
+
+
+def test_a_batch_of_rollups_is_dealt_out_once(spark, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "POINTS_PER_TASK", 100)
+    fresh = rollups.new_points(spark, many, str(tmp_path / "seen"), 0)
+    parts = rollups.sum_parts(fresh, "date")
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert fresh.count() == 2000 and largest_task(fresh) <= 300
+
+
+def test_rollups_know_points_by_whole_digests_too(spark, many, tmp_path):
+    seen = str(tmp_path / "seen")
+    whole = rollups.identified(many.where("value < 1500")).select("date", F.concat("point", "point").alias("point"))
+    rollups.write_dated(whole, seen, 0)
+    assert rollups.new_points(spark, many, seen, 1).count() == 500

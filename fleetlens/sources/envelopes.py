@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.session import tasks_for
+
+# A task that looks for copies sorts whole messages, a few KB each.
+MESSAGES_PER_TASK = 50_000
 
 DEFAULT_TOPIC = "fleet_metrics"
 
@@ -112,10 +116,11 @@ def parse_envelopes(messages: DataFrame, key_cols: list[str], body_col: str = "b
 def first_copies(messages: DataFrame) -> DataFrame:
     """One row per msg_id: the copy that arrived first (ties to the smallest body).
 
-    ``min`` over a struct is a partial aggregate, so a message repeated many times
-    is reduced before the shuffle.
+    Messages are dealt out by msg_id before copies are looked for: few of them have any, and
+    bodies that compress well would fill the memory of the tasks that read them.
     """
-    first = messages.groupBy("msg_id").agg(F.min(F.struct("arrived", "body")).alias("_first"))
+    dealt = messages.repartition(tasks_for(messages, MESSAGES_PER_TASK), "msg_id")
+    first = dealt.groupBy("msg_id").agg(F.min(F.struct("arrived", "body")).alias("_first"))
     return first.select("msg_id", F.col("_first.arrived").alias("arrived"), F.col("_first.body").alias("body"))
 
 

@@ -11,6 +11,7 @@ from fleetlens import schemas
 from fleetlens.operators import points as ops
 from fleetlens.operators import shape
 from fleetlens.plans import dashboard
+from fleetlens.sources import envelopes
 from fleetlens.streaming import rollups
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,6 +42,13 @@ def test_records_without_repeats(spark, monkeypatch):
     assert found.count() == 2000 and largest_task(found) <= 300
 
 
+def test_first_copies_of_messages(spark, monkeypatch):
+    monkeypatch.setattr(envelopes, "MESSAGES_PER_TASK", 100)
+    copies = [(i, T0 + dt.timedelta(seconds=late), str(late)) for i in range(2000) for late in (1, 0)]
+    first = envelopes.first_copies(spark.createDataFrame(copies, "msg_id long, arrived timestamp, body string"))
+    assert first.where("body = '0'").count() == first.count() == 2000 and largest_task(first) <= 300
+
+
 def test_dashboard_sums_counters_once(spark, sf001, monkeypatch, tmp_path):
     kept = []
 

@@ -127,5 +127,9 @@ def missing_points(found: DataFrame, stored: DataFrame) -> DataFrame:
         return F.struct("measurement", "node_ip", "instance", *[F.col("tags")[t].alias(t) for t in ("mount_point", "device_name", "interface")],
                         F.date_trunc("second", "time").alias("second"))
 
-    held = stored.where(F.col("value").isNotNull()).select(place().alias("place"))
-    return found.withColumn("place", place()).join(held, "place", "left_anti").drop("place")
+    tasks = max(tasks_for(found, POINTS_PER_TASK), tasks_for(stored, POINTS_PER_TASK))
+    held = stored.where(F.col("value").isNotNull()).select(place().alias("place")).repartition(tasks, "place").distinct()
+    placed = found.withColumn("place", place()).repartition(tasks, "place")
+    # Spark would move an anti join to before the repartitioning, and choose the size of its tasks itself.
+    joined = placed.join(held.withColumn("held", F.lit(True)), "place", "left")
+    return joined.where(F.col("held").isNull()).drop("place", "held")

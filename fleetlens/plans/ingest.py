@@ -190,7 +190,7 @@ def refill_points(spark: SparkSession, tables_dir: str, store: str) -> DataFrame
     """
     lost = missing_points(envelopes_to_points(spark, tables_dir), read_points(spark, store))
     lost = write_snapshot(lost, run_dir(spark, "lost_points"))
-    write_points(lost, store)
+    write_points(by_time_range(lost, "measurement"), store)
     return lost
 
 

@@ -49,6 +49,12 @@ def test_first_copies_of_messages(spark, monkeypatch):
     assert first.where("body = '0'").count() == first.count() == 2000 and largest_task(first) <= 300
 
 
+def test_lost_points(many, monkeypatch):
+    monkeypatch.setattr(ops, "POINTS_PER_TASK", 100)
+    lost = ops.missing_points(many, many.where("value < 10").unionByName(many.where("value < 10")))
+    assert lost.count() == 1990 and largest_task(lost) <= 300
+
+
 def test_dashboard_sums_counters_once(spark, sf001, monkeypatch, tmp_path):
     kept = []
 

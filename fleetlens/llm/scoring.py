@@ -26,6 +26,8 @@ TABLE_WORDS = 1 << 18
 # Passes of gradient updates; each takes a share of the training texts, together all of them.
 ROUNDS = 3
 RATE, BATCH = 0.3, 4096
+# Rows of weights that are worked on at once, few enough to stay in the processor's cache.
+BLOCK = 512
 # Training tokens for each task at least, so that the weight changes that tasks write stay small beside the texts.
 TASK_TOKENS = 1 << 20
 # By how much each step of summing the tasks' weight changes reduces their number.
@@ -158,15 +160,26 @@ def _inner_rows(group: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.stack([(mix(group + b.astype(np.uint64), k) % np.uint64(_INNER)).astype(np.uint16) for k, b in enumerate(seen)])
 
 
-def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the exponentials of its features' summed weights, and the sums of these."""
-    total = weights.take(rows[0], axis=0)
-    for row in rows[1:]:
-        total += weights.take(row, axis=0)
-    total += bias
-    total -= total.max(axis=1, keepdims=True)
-    np.exp(total, out=total)
-    return total, total.sum(axis=1)
+def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the exponentials of its features' summed weights, and the sums of these.
+
+    With ``group``, ``bias`` has a row for each group.
+    """
+    tokens, width = rows.shape[1], weights.shape[1]
+    total, whole = np.empty((tokens, width), np.float32), np.empty(tokens, np.float32)
+    spare = np.empty((BLOCK, width), np.float32)
+    for first in range(0, tokens, BLOCK):
+        some = slice(first, first + BLOCK)
+        part = total[some]
+        part[:] = bias if group is None else bias.take(group[some], axis=0)
+        for row in rows[:, some]:
+            part += weights.take(row, axis=0, out=spare[:len(part)], mode="clip")
+        # Exponentials of smaller sums neither overflow nor vanish.
+        if max(part.max(), -part.min()) > 60:
+            part -= part.max(axis=1, keepdims=True)
+        np.exp(part, out=part)
+        np.einsum("ij->i", part, out=whole[some])
+    return total, whole
 
 
 def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -179,46 +192,57 @@ def log_odds(model: Model, rank: np.ndarray, rows: np.ndarray, before: np.ndarra
         out[part] = np.log(np.maximum(table[np.arange(len(table)), group[part]], 1e-37) / whole)
         token, inner, choice = _choices(rank[part])
         if len(token):
-            table, whole = _odds(model.words, _inner_rows(inner, before[:, part][:, token]), model.word_bias[inner])
+            table, whole = _odds(model.words, _inner_rows(inner, before[:, part][:, token]), model.word_bias, inner)
             odds = np.log(np.maximum(table[np.arange(len(token)), choice], 1e-37) / whole)
             out[part] += np.bincount(token, odds, len(out[part]))
     return out
 
 
-def _group_sums(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _group_sums(values: np.ndarray, order: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Sums of the rows of ``values``, taken in ``order``, by group; ``first`` says where in it each group begins.
 
-    Most groups have a few rows, which are added one after the other for all groups at once.
+    Most groups have a few rows, which are added one after the other for all groups at once.  Groups of more than
+    four rows come first, then those of four, three, two and one.
     """
-    size = np.diff(np.append(first, len(order)))
     total = values.take(order[first], axis=0)
     for done in range(1, 4):
-        more = np.flatnonzero(size > done)
-        total[more] += values.take(order[first[more] + done], axis=0)
-    more = np.flatnonzero(size > 4)
-    if len(more):
-        rest = size[more] - 4
+        more = np.count_nonzero(size > done)
+        total[:more] += values.take(order[first[:more] + done], axis=0)
+    more = np.count_nonzero(size > 4)
+    if more:
+        rest = size[:more] - 4
         start = np.cumsum(rest) - rest
-        rows = order[np.repeat(first[more] + 4 - start, rest) + np.arange(rest.sum())]
-        total[more] += np.add.reduceat(values.take(rows, axis=0), start, axis=0)
+        rows = order[np.repeat(first[:more] + 4 - start, rest) + np.arange(rest.sum())]
+        total[:more] += np.add.reduceat(values.take(rows, axis=0), start, axis=0)
     return total
 
 
+def _put(table: np.ndarray, names: np.ndarray, values: np.ndarray) -> None:
+    """``table[names] = values``, but faster, as each row is copied as one item."""
+    item = np.dtype((np.void, table.strides[0]))
+    table.view(item)[:, 0].put(names, values.view(item))
+
+
 def _update(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
     """One Adagrad step; no weight moves by more than ``RATE``, however many tokens share its feature."""
     for row in rows:
         order = np.argsort(row, kind="stable")
         names = row[order]
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        size = np.diff(np.append(first, len(order)))
+        largest = np.argsort(5 - np.minimum(size, 5).astype(np.uint8), kind="stable")
+        first, size = first[largest], size[largest]
         names = names[first].astype(np.intp)
-        slope = _group_sums(error, order, first)
-        squares = slope * slope
-        squares += seen.take(names, axis=0)
-        seen[names] = squares
-        squares += 1
-        slope *= RATE
-        slope /= np.sqrt(squares, out=squares)
-        weights[names] -= slope
+        for at in range(0, len(names), BLOCK):
+            some = slice(at, at + BLOCK)
+            name, slope = names[some], _group_sums(error, order, first[some], size[some])
+            squares = slope * slope
+            squares += seen.take(name, axis=0)
+            _put(seen, name, squares)
+            squares += 1
+            slope *= RATE
+            slope /= np.sqrt(squares, out=squares)
+            _put(weights, name, np.subtract(weights.take(name, axis=0), slope, out=slope))
 
 
 def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, rows: np.ndarray, before: np.ndarray) -> None:
@@ -233,7 +257,7 @@ def learn(model: Model, seen: tuple[np.ndarray, np.ndarray], rank: np.ndarray, r
         token, inner, choice = _choices(rank[part])
         if len(token):
             inner_rows = _inner_rows(inner, before[:, part][:, token])
-            error, whole = _odds(model.words, inner_rows, model.word_bias[inner])
+            error, whole = _odds(model.words, inner_rows, model.word_bias, inner)
             error /= whole[:, None]
             error[np.arange(len(token)), choice] -= 1
             _update(model.words, seen[1], inner_rows, error)

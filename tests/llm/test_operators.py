@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -277,6 +278,31 @@ def test_word_probabilities_sum_to_one():
     assert vocabulary.modelled.all() and abs(np.exp(scoring.log_odds(model, rank, rows, before)).sum() - 1) < 0.01
 
 
+def test_weight_updates_equal_plain_steps_and_stay_small():
+    draw = np.random.default_rng(8)
+    error = draw.normal(size=(9000, 6)).astype(np.float32)
+    # One feature of many tokens, some of a few, and most of one.
+    rows = np.stack([np.where(np.arange(9000) < 300, 7, draw.integers(0, 40000, 9000)), draw.permutation(9000)]).astype(np.uint16)
+    weights, seen = draw.normal(size=(40000, 6)).astype(np.float32), np.zeros((40000, 6), np.float32)
+    plain, squares = weights.astype(float), np.zeros((40000, 6))
+    for row in rows:
+        slope = np.zeros_like(plain)
+        np.add.at(slope, row, error)
+        squares += slope ** 2
+        plain -= scoring.RATE * slope / np.sqrt(squares + 1)
+    scoring._update(weights, seen, rows, error)
+    assert np.allclose(weights, plain, atol=1e-4) and np.allclose(seen, squares, rtol=1e-3, atol=1e-4)
+    # What a step holds beside the errors must not grow with them, or it leaves the processor's cache.
+    error, row = np.ones((40000, 64), np.float32), np.arange(40000, dtype=np.uint16)[None]
+    weights, seen = np.zeros((40000, 64), np.float32), np.zeros((40000, 64), np.float32)
+    tracemalloc.start()
+    try:
+        scoring._update(weights, seen, row, error)
+        assert tracemalloc.get_traced_memory()[1] < error.nbytes / 4
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_texts.near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
